@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.clean import NUMBER_TEXT, TypedFields, lenient_date
+from larder.functions.clean import TypedFields, lenient_date
+from larder.plans.star import LENIENT_DATE_SQL
 from larder.schemas import ARRIVAL_COLUMN, ENTITIES, FILE_COLUMN, Entity
 from larder.sources.stage import Stage, business_columns
 
@@ -249,3 +250,53 @@ def customer_id_case_collisions(customer_rows: DataFrame, order_rows: DataFrame)
         )
         .filter(F.col("n_spellings") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) over the delivered tables.
+_ALL_FEEDS_SQL = """
+  SELECT src_file, landed_at, 'customers' AS entity FROM customer_feed
+  UNION ALL SELECT src_file, landed_at, 'products' FROM product_feed
+  UNION ALL SELECT src_file, landed_at, 'products' FROM product_feed_legacy
+  UNION ALL SELECT src_file, landed_at, 'orders' FROM order_feed
+  UNION ALL SELECT src_file, landed_at, 'order_details' FROM order_detail_feed
+"""
+
+STAGE_FILE_INVENTORY_SQL = """
+SELECT src_file, max(entity) AS entity, max(landed_at) AS landed_at, count(*) AS n_rows
+FROM (""" + _ALL_FEEDS_SQL + """) GROUP BY 1
+"""
+
+DATA_FRESHNESS_SQL = """
+SELECT entity, count(DISTINCT src_file) AS n_files, count(*) AS n_rows, max(landed_at) AS last_landed_at,
+       CAST(floor(epoch(TIMESTAMP '2024-08-01 00:00:00' - max(landed_at)) / 3600) AS BIGINT) AS hours_behind
+FROM (""" + _ALL_FEEDS_SQL + """) GROUP BY 1
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_distinct_rows,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS same_file_repeats,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (src_file, landed_at) FROM {t})) AS cross_file_repeats"""
+    for t in ("customer_feed", "product_feed", "product_feed_legacy", "order_feed", "order_detail_feed")
+)
+
+LATE_ARRIVING_ORDERS_SQL = """
+SELECT order_id, order_day AS order_date, landed_at, src_file, CAST(CAST(landed_at AS DATE) - order_day AS INTEGER) AS days_late
+FROM (SELECT *, {order_date} AS order_day FROM order_feed)
+WHERE order_day IS NOT NULL AND CAST(landed_at AS DATE) - order_day > 7
+""".format(order_date=LENIENT_DATE_SQL.format(t="order_date"))
+
+ORDER_DATE_PARSE_AUDIT_SQL = """
+SELECT field, raw_text, {raw_text} AS parsed, count(*) AS n_rows FROM (
+  SELECT 'order_date' AS field, order_date AS raw_text FROM order_feed
+  UNION ALL SELECT 'required_date', required_date FROM order_feed
+  UNION ALL SELECT 'shipped_date', shipped_date FROM order_feed
+) WHERE raw_text IS NOT NULL GROUP BY 1, 2
+""".format(raw_text=LENIENT_DATE_SQL.format(t="raw_text"))
+
+CUSTOMER_ID_CASE_COLLISIONS_SQL = """
+SELECT upper(customer_id) AS customer_id_upper, count(DISTINCT customer_id) AS n_spellings,
+       CAST(sum(f) AS BIGINT) AS feed_rows, CAST(sum(o) AS BIGINT) AS order_rows
+FROM (SELECT customer_id, 1 AS f, 0 AS o FROM customer_feed UNION ALL SELECT customer_id, 0, 1 FROM order_feed)
+WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT customer_id) >= 2
+"""

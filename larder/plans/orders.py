@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.clean import TypedFields, clean_field, lenient_date
-from larder.plans.star import current_headers
+from larder.plans.star import LENIENT_DATE_SQL, current_headers
 
 
 def orders_latest_version(order_rows: DataFrame) -> DataFrame:
@@ -147,3 +147,50 @@ def late_shipment_risk(order_rows: DataFrame, lines: DataFrame) -> DataFrame:
         "required_date",
         vector_to_array("_p")[1].alias("late_probability"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the delivered ``order_feed``: the
+# common table ``cur`` holds one current header per order with dates read.
+CURRENT_HEADERS_CTE_SQL = ("""
+WITH h AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, src_file DESC) AS rn
+    FROM order_feed WHERE order_id IS NOT NULL
+  ) WHERE rn = 1
+), cur AS (
+  SELECT order_id, customer_id, freight, src_file, landed_at, coalesce(CAST(ship_via AS VARCHAR), 'N/A') AS ship_via,
+         {order_date} AS order_day, {required_date} AS required_day, {shipped_date} AS shipped_day
+  FROM h
+)
+""").format(**{f: LENIENT_DATE_SQL.format(t=f) for f in ("order_date", "required_date", "shipped_date")})
+
+LATE_SHIPMENTS_SQL = """
+SELECT order_id, customer_id, required_day AS required_date, shipped_day AS shipped_date,
+       CAST(shipped_day - required_day AS INTEGER) AS days_late
+FROM cur WHERE shipped_day > required_day
+"""
+
+UNSHIPPED_ORDERS_SQL = """
+SELECT order_id, order_day AS order_date, CAST(DATE '2024-08-01' - order_day AS INTEGER) AS days_open, freight
+FROM cur WHERE shipped_day IS NULL AND order_day IS NOT NULL
+"""
+
+FREIGHT_BY_SHIPPER_SQL = """
+SELECT ship_via, count(*) AS n_orders, sum(coalesce(freight, 0.0)) AS total_freight,
+       sum(coalesce(freight, 0.0)) / count(*) AS avg_freight, max(coalesce(freight, 0.0)) AS max_freight
+FROM cur GROUP BY 1
+"""
+
+SHIPPING_LEAD_TIME_SQL = """
+SELECT ship_via,
+       count(*) FILTER (WHERE order_day IS NOT NULL AND shipped_day IS NOT NULL) AS n_shipped,
+       avg(shipped_day - order_day) FILTER (WHERE order_day IS NOT NULL AND shipped_day IS NOT NULL) AS avg_days,
+       CAST(max(shipped_day - order_day) FILTER (WHERE order_day IS NOT NULL AND shipped_day IS NOT NULL) AS INTEGER) AS max_days,
+       count(*) FILTER (WHERE order_day IS NULL OR shipped_day IS NULL) AS n_unreadable
+FROM cur GROUP BY 1
+"""
+
+ORDERS_LATEST_VERSION_SQL = """
+SELECT c.order_id, c.customer_id, c.order_day AS order_date, c.freight, c.src_file, c.landed_at, n.n_deliveries
+FROM cur c JOIN (SELECT order_id, count(*) AS n_deliveries FROM order_feed GROUP BY 1) n USING (order_id)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.clean import NOT_AVAILABLE
 from larder.operators.ranking import running_totals
+from larder.plans.star import LENIENT_DATE_SQL
 
 def dated():
     """Lines whose order date could be read."""
@@ -341,3 +342,130 @@ def product_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:
             (F.col("n_orders").cast("double") * total_orders / (F.col("support_a") * F.col("support_b"))).alias("lift"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) for the sales reports, over the ``fact``
+# common table of ``star.FACT_CTE_SQL``.
+SALES_BY_MONTH_SQL = """
+SELECT date_key // 100 AS month, count(DISTINCT order_id) AS n_orders, count(*) AS n_lines,
+       CAST(sum(quantity) AS BIGINT) AS units, sum(gross_amount) AS gross_amount, sum(net_amount) AS net_amount
+FROM fact WHERE date_key IS NOT NULL GROUP BY 1
+"""
+
+SALES_BY_PRODUCT_SQL = """
+SELECT product_id, count(*) AS n_lines, count(DISTINCT order_id) AS n_orders, CAST(sum(quantity) AS BIGINT) AS units,
+       sum(gross_amount) AS gross_amount, sum(net_amount) AS net_amount
+FROM fact GROUP BY 1
+"""
+
+SALES_BY_CUSTOMER_SQL = """
+SELECT customer_id, count(DISTINCT order_id) AS n_orders, count(*) AS n_lines, sum(gross_amount) AS gross_amount,
+       sum(net_amount) AS net_amount, min(date_key) AS first_date_key, max(date_key) AS last_date_key
+FROM fact GROUP BY 1
+"""
+
+SALES_BY_SHIP_COUNTRY_SQL = """
+SELECT ship_country, count(DISTINCT order_id) AS n_orders, count(*) AS n_lines, sum(net_amount) AS net_amount
+FROM fact GROUP BY 1
+"""
+
+SALES_BY_EMPLOYEE_YEAR_SQL = """
+SELECT employee_id, date_key // 10000 AS year, count(DISTINCT order_id) AS n_orders, sum(net_amount) AS net_amount
+FROM fact WHERE date_key IS NOT NULL GROUP BY 1, 2
+"""
+
+DISCOUNT_IMPACT_SQL = """
+SELECT discount, count(*) AS n_lines, sum(gross_amount) AS gross_amount, sum(net_amount) AS net_amount,
+       sum(gross_amount) - sum(net_amount) AS discount_amount
+FROM fact GROUP BY 1
+"""
+
+SALES_ROLLUP_COUNTRY_YEAR_SQL = """
+SELECT ship_country, date_key // 10000 AS year,
+       CAST(grouping(ship_country) + grouping(date_key // 10000) AS INTEGER) AS level,
+       count(DISTINCT order_id) AS n_orders, sum(net_amount) AS net_amount
+FROM fact WHERE date_key IS NOT NULL
+GROUP BY ROLLUP (ship_country, date_key // 10000)
+"""
+
+TOP_PRODUCTS_PER_MONTH_SQL = """
+SELECT month, CAST(rank AS INTEGER) AS rank, product_id, net_amount FROM (
+  SELECT month, product_id, net_amount,
+         row_number() OVER (PARTITION BY month ORDER BY round(net_amount, 2) DESC, product_id ASC) AS rank
+  FROM (SELECT date_key // 100 AS month, product_id, sum(net_amount) AS net_amount
+        FROM fact WHERE date_key IS NOT NULL GROUP BY 1, 2)
+) WHERE rank <= 10
+"""
+
+TOP_CUSTOMERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY round(net_amount, 2) DESC, customer_id ASC) AS INTEGER) AS rank,
+       customer_id, n_orders, net_amount
+FROM (SELECT customer_id, count(DISTINCT order_id) AS n_orders, sum(net_amount) AS net_amount
+      FROM fact WHERE customer_id <> 'N/A' GROUP BY 1)
+ORDER BY rank LIMIT 100
+"""
+
+TOP_PRODUCTS_PER_CUSTOMER_SQL = """
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_id, units, n_orders FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY units DESC, product_id ASC) AS rank
+  FROM (SELECT customer_id, product_id, CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT order_id) AS n_orders
+        FROM fact WHERE customer_id <> 'N/A' GROUP BY 1, 2)
+) WHERE rank <= 3
+"""
+
+ABC_PRODUCT_CLASSES_SQL = """
+SELECT product_id, net_amount, position, cumulative_share,
+       CASE WHEN cumulative_share <= 0.80 THEN 'A' WHEN cumulative_share <= 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM (
+  SELECT product_id, net_amount,
+         row_number() OVER (ORDER BY round(net_amount, 2) DESC, product_id ASC) AS position,
+         sum(net_amount) OVER (ORDER BY round(net_amount, 2) DESC, product_id ASC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(net_amount) OVER () AS cumulative_share
+  FROM (SELECT product_id, sum(net_amount) AS net_amount FROM fact GROUP BY 1)
+)
+"""
+
+RUNNING_NET_BY_PRODUCT_SQL = """
+SELECT product_id, month, net_amount,
+       sum(net_amount) OVER (PARTITION BY product_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_net
+FROM (SELECT product_id, date_key // 100 AS month, sum(net_amount) AS net_amount
+      FROM fact WHERE date_key IS NOT NULL GROUP BY 1, 2)
+"""
+
+YOY_MONTHLY_GROWTH_SQL = """
+, monthly AS (SELECT date_key // 100 AS month, sum(net_amount) AS net_amount FROM fact WHERE date_key IS NOT NULL GROUP BY 1)
+SELECT m.month, m.net_amount, p.net_amount AS prior_net,
+       CASE WHEN p.net_amount IS NOT NULL AND p.net_amount <> 0 THEN m.net_amount / p.net_amount - 1 END AS growth
+FROM monthly m LEFT JOIN monthly p ON p.month = m.month - 100
+"""
+
+BASKET_SIZE_BY_MONTH_SQL = """
+SELECT date_key // 100 AS month, count(DISTINCT order_id) AS n_orders,
+       count(*) / count(DISTINCT order_id) AS lines_per_order,
+       sum(quantity) / count(DISTINCT order_id) AS units_per_order,
+       sum(net_amount) / count(DISTINCT order_id) AS net_per_order
+FROM fact WHERE date_key IS NOT NULL AND order_id <> 'N/A' GROUP BY 1
+"""
+
+PRODUCT_PAIRS_SQL = """
+, baskets AS (SELECT DISTINCT order_id, product_id FROM fact WHERE order_id <> 'N/A' AND product_id <> 'N/A'),
+support AS (SELECT product_id, count(*) AS support FROM baskets GROUP BY 1),
+total AS (SELECT count(DISTINCT order_id) AS n FROM baskets)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders,
+       any_value(sa.support) AS support_a, any_value(sb.support) AS support_b,
+       count(*) * any_value(total.n) / (any_value(sa.support) * any_value(sb.support)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN support sa ON sa.product_id = a.product_id JOIN support sb ON sb.product_id = b.product_id, total
+GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
+MOVING_AVG_DAILY_NET_SQL = """
+, days AS (SELECT unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE AS d
+           FROM (SELECT """ + LENIENT_DATE_SQL.format(t="order_date") + """ AS order_day FROM order_feed)),
+daily AS (SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key, d,
+                 coalesce((SELECT sum(net_amount) FROM fact f WHERE f.date_key = CAST(strftime(d, '%Y%m%d') AS BIGINT)), 0.0) AS net_amount
+          FROM days)
+SELECT date_key, net_amount,
+       avg(net_amount) OVER (ORDER BY d ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
+FROM daily
+"""

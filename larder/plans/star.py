@@ -129,3 +129,60 @@ def dim_calendar(order_rows: DataFrame) -> DataFrame:
     """Calendar over the span of leniently read order dates."""
     fields = TypedFields(order_rows)
     return calendar_from_dates(order_rows.select(lenient_date(fields.text("order_date")).alias("order_date")))
+
+
+# Reference SQL (DuckDB dialect) over the delivered tables, used by the tests
+# as an independent statement of the same results.  ``FACT_CTE_SQL`` defines
+# the common table ``fact``: every delivered line with its current header.
+LENIENT_DATE_SQL = """CASE
+  WHEN regexp_matches({t}, '^(\\d{{4}})-(\\d{{1,2}})-(\\d{{1,2}})([ T]\\d{{1,2}}:\\d{{2}}.*)?$')
+    THEN try_strptime(regexp_extract({t}, '^(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}})', 1), '%Y-%m-%d')::DATE
+  WHEN regexp_matches({t}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}$') THEN try_strptime({t}, '%m/%d/%Y')::DATE
+  WHEN regexp_matches({t}, '^\\d{{1,2}}-[A-Za-z]{{3}}-\\d{{4}}$') THEN try_strptime({t}, '%d-%b-%Y')::DATE
+END"""
+
+FACT_CTE_SQL = """
+WITH header AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, src_file DESC) AS rn
+    FROM order_feed WHERE order_id IS NOT NULL
+  ) WHERE rn = 1
+), dated AS (
+  SELECT *, """ + LENIENT_DATE_SQL.format(t="order_date") + """ AS order_day FROM header
+), fact AS (
+  SELECT coalesce(CAST(l.order_id AS VARCHAR), 'N/A') AS order_id,
+         coalesce(h.customer_id, 'N/A') AS customer_id,
+         coalesce(CAST(l.product_id AS VARCHAR), 'N/A') AS product_id,
+         CAST(year(h.order_day) * 10000 + month(h.order_day) * 100 + day(h.order_day) AS BIGINT) AS date_key,
+         coalesce(l.unit_price, 0.0) AS unit_price,
+         CAST(coalesce(l.quantity, 0) AS BIGINT) AS quantity,
+         coalesce(CAST(l.discount AS DOUBLE), 0.0) AS discount,
+         coalesce(l.unit_price, 0.0) * coalesce(l.quantity, 0) AS gross_amount,
+         coalesce(l.unit_price, 0.0) * coalesce(l.quantity, 0) * (1 - coalesce(CAST(l.discount AS DOUBLE), 0.0)) AS net_amount,
+         h.order_day AS order_date,
+         coalesce(CAST(h.employee_id AS VARCHAR), 'N/A') AS employee_id,
+         coalesce(upper(h.ship_country), 'N/A') AS ship_country,
+         l.landed_at AS landed_at
+  FROM order_detail_feed l LEFT JOIN dated h ON l.order_id = h.order_id
+)
+"""
+
+FACT_ORDERS_SQL = FACT_CTE_SQL + """
+SELECT order_id, customer_id, product_id, date_key, unit_price, quantity, discount,
+       gross_amount, net_amount, TIMESTAMP '2024-08-01 00:00:00' AS created_at
+FROM fact
+"""
+
+DIM_CALENDAR_SQL = """
+WITH days AS (
+  SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS full_date
+  FROM (SELECT """ + LENIENT_DATE_SQL.format(t="order_date") + """ AS d FROM order_feed)
+)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS BIGINT) AS date_key, full_date,
+       CAST(year(full_date) AS BIGINT) AS year, CAST(quarter(full_date) AS BIGINT) AS quarter,
+       CAST(month(full_date) AS BIGINT) AS month, strftime(full_date, '%B') AS month_name,
+       CAST(weekofyear(full_date) AS BIGINT) AS week, CAST(day(full_date) AS BIGINT) AS day_of_month,
+       CAST(isodow(full_date) AS BIGINT) AS day_of_week, strftime(full_date, '%A') AS day_name,
+       isodow(full_date) >= 6 AS is_weekend
+FROM days
+"""

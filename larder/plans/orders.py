@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.clean import TypedFields, clean_field, lenient_date
-from larder.plans.star import LENIENT_DATE_SQL, current_headers
+from larder.plans.star import HEADER_ORDER_SQL, LENIENT_DATE_SQL, current_headers
 
 
 def orders_latest_version(order_rows: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def late_shipment_risk(order_rows: DataFrame, lines: DataFrame) -> DataFrame:
 CURRENT_HEADERS_CTE_SQL = ("""
 WITH h AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, src_file DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {header_order}) AS rn
     FROM order_feed WHERE order_id IS NOT NULL
   ) WHERE rn = 1
 ), cur AS (
@@ -162,7 +162,9 @@ WITH h AS (
          {order_date} AS order_day, {required_date} AS required_day, {shipped_date} AS shipped_day
   FROM h
 )
-""").format(**{f: LENIENT_DATE_SQL.format(t=f) for f in ("order_date", "required_date", "shipped_date")})
+""").format(
+    header_order=HEADER_ORDER_SQL, **{f: LENIENT_DATE_SQL.format(t=f) for f in ("order_date", "required_date", "shipped_date")}
+)
 
 LATE_SHIPMENTS_SQL = """
 SELECT order_id, customer_id, required_day AS required_date, shipped_day AS shipped_date,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.clean import TypedFields, lenient_date
+from larder.operators.latest import latest_per_key
 from larder.plans.sales import sales_by_month
 from larder.schemas import ARRIVAL_COLUMN, FILE_COLUMN
 
@@ -27,17 +28,17 @@ def _month_key(d) -> F.Column:
 def header_versions_at_close(order_rows: DataFrame) -> DataFrame:
     """(order_id text, month, close) for every header version that is the
     current one at the close of its own order month."""
-    fields = TypedFields(order_rows)
-    versions = (
-        order_rows.filter(F.col("order_id").isNotNull())
-        .select(
-            F.col("order_id").cast("string").alias("order_id"),
-            F.col(ARRIVAL_COLUMN),
-            F.col(FILE_COLUMN),
-            fields.text("order_date").alias("order_date_text"),
-        )
-        .groupBy("order_id", ARRIVAL_COLUMN, FILE_COLUMN)
-        .agg(F.min("order_date_text").alias("order_date_text"))
+    keyed = order_rows.filter(F.col("order_id").isNotNull())
+    others = [c for c in order_rows.columns if c not in ("order_id", ARRIVAL_COLUMN, FILE_COLUMN)]
+    # Same tie rule as the current header: equal arrival and file resolve by
+    # the remaining columns in table order.
+    per_file = latest_per_key(keyed, ["order_id", ARRIVAL_COLUMN, FILE_COLUMN], others, ["order_date"])
+    fields = TypedFields(per_file)
+    versions = per_file.select(
+        F.col("order_id").cast("string").alias("order_id"),
+        F.col(ARRIVAL_COLUMN),
+        F.col(FILE_COLUMN),
+        fields.text("order_date").alias("order_date_text"),
     )
     w = Window.partitionBy("order_id").orderBy(ARRIVAL_COLUMN, FILE_COLUMN)
     d = lenient_date(F.col("order_date_text"))

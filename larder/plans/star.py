@@ -25,10 +25,15 @@ HEADER_ORDER = (ARRIVAL_COLUMN, FILE_COLUMN)
 
 def current_headers(order_rows: DataFrame, with_count: bool = False) -> DataFrame:
     """One header per non-NULL order id: the latest delivered (arrival time,
-    then file name).  Columns are the delivered ones, unchanged."""
+    then file name).  Columns are the delivered ones, unchanged.
+
+    Rows equal on arrival time and file name but different elsewhere are
+    resolved by the remaining columns in table order (greatest first), so
+    every rerun picks the same header."""
     rows = order_rows.filter(F.col("order_id").isNotNull())
     values = [c for c in order_rows.columns if c != "order_id"]
-    return latest_per_key(rows, ["order_id"], HEADER_ORDER, values, count_as="n_deliveries" if with_count else None)
+    order = list(HEADER_ORDER) + [c for c in values if c not in HEADER_ORDER]
+    return latest_per_key(rows, ["order_id"], order, values, count_as="n_deliveries" if with_count else None)
 
 
 def header_attributes(headers: DataFrame) -> DataFrame:
@@ -141,10 +146,16 @@ LENIENT_DATE_SQL = """CASE
   WHEN regexp_matches({t}, '^\\d{{1,2}}-[A-Za-z]{{3}}-\\d{{4}}$') THEN try_strptime({t}, '%d-%b-%Y')::DATE
 END"""
 
+HEADER_ORDER_SQL = (
+    "landed_at DESC, src_file DESC, customer_id DESC, employee_id DESC, order_date DESC, required_date DESC, "
+    "shipped_date DESC, ship_via DESC, freight DESC, ship_name DESC, ship_address DESC, ship_city DESC, "
+    "ship_postal_code DESC, ship_country DESC"
+)
+
 FACT_CTE_SQL = """
 WITH header AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, src_file DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY """ + HEADER_ORDER_SQL + """) AS rn
     FROM order_feed WHERE order_id IS NOT NULL
   ) WHERE rn = 1
 ), dated AS (

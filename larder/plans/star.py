@@ -48,9 +48,10 @@ def header_attributes(headers: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(line_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
+def order_lines(line_rows: DataFrame, order_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every delivered line with its cleaned measures, amounts and the
-    attributes of its current header (NULL where it has none).
+    attributes of its current header (NULL where it has none).  ``keep``
+    names line columns to carry through unchanged.
 
     The fact is a projection of this; reports that need a header attribute
     the fact does not carry read it from here, so every report sees the
@@ -62,6 +63,7 @@ def order_lines(line_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
         *[clean_field(fields, name, rule).alias(name) for name, rule in ORDER_DETAILS.fields],
         F.col(FILE_COLUMN),
         F.col(ARRIVAL_COLUMN),
+        *[F.col(c) for c in keep],
     )
     headers = header_attributes(current_headers(order_rows))
     same_type = isinstance(line_rows.schema["order_id"].dataType, IntegralType) and isinstance(
@@ -93,6 +95,7 @@ def order_lines(line_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
         F.coalesce(F.col("ship_country"), F.lit(NOT_AVAILABLE)).alias("ship_country"),
         F.col(FILE_COLUMN),
         F.col(ARRIVAL_COLUMN),
+        *[F.col(c) for c in keep],
     )
 
 

@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DoubleType,
+    FloatType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -190,3 +192,53 @@ FACT_SCHEMA = StructType(
         StructField("created_at", TimestampNTZType()),
     ]
 )
+
+
+# Delivered file schemas, declared for streams (a stream never infers one).
+_TYPE_NAMES = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "float": FloatType(),
+    "boolean": BooleanType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _delivered(fields: str) -> StructType:
+    pairs = [f.split() for f in (fields + ", src_file string, landed_at timestamp_ntz").split(",")]
+    return StructType([StructField(name, _TYPE_NAMES[type_name]) for name, type_name in pairs])
+
+
+DELIVERED_SCHEMAS = {
+    "customer_feed": _delivered(
+        "customer_id string, company_name string, contact_name string, contact_title string, address string, "
+        "city string, postal_code string, country string, phone string, fax string"
+    ),
+    "product_feed": _delivered(
+        "product_id bigint, product_name string, supplier_id bigint, category_id bigint, quantity_per_unit string, "
+        "unit_price double, units_in_stock int, units_on_order int, reorder_level int, discontinued boolean"
+    ),
+    "product_feed_legacy": _delivered(
+        "product_id string, product_name string, supplier_id string, category_id string, quantity_per_unit string, "
+        "unit_price string, units_in_stock string, units_on_order string, reorder_level string, discontinued string"
+    ),
+    "order_feed": _delivered(
+        "order_id bigint, customer_id string, employee_id bigint, order_date string, required_date string, "
+        "shipped_date string, ship_via bigint, freight double, ship_name string, ship_address string, "
+        "ship_city string, ship_postal_code string, ship_country string"
+    ),
+    "order_detail_feed": _delivered(
+        "order_id bigint, product_id bigint, unit_price double, quantity int, discount float"
+    ),
+}
+
+# The stage folder each exporter lands its files under.
+STAGE_FOLDERS = {
+    "customer_feed": "customers",
+    "product_feed": "products",
+    "product_feed_legacy": "products_legacy",
+    "order_feed": "orders",
+    "order_detail_feed": "order_details",
+}

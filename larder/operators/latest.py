@@ -17,19 +17,21 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per ``keys``: the one with the greatest ``order_by`` tuple.
 
-    Rows equal on the whole ordering are interchangeable; any one is kept.
-    Written as a grouped ``max_by`` rather than a window, so each task
-    reduces its own rows before the shuffle and a key holding a large share
-    of the input costs no more than any other.  ``count_as`` adds the number
-    of input rows per key.
+    Rows equal on the whole ordering are then told apart by ``values`` in
+    the given order (greatest first), so the pick never depends on task
+    order.  Written as a grouped maximum of one struct rather than a
+    window, so each task reduces its own rows before the shuffle and a key
+    holding a large share of the input costs no more than any other; the
+    shuffle carries each column once.  ``count_as`` adds the number of input
+    rows per key.
     """
     keys = list(keys)
+    order_by = list(order_by)
     if values is None:
         values = [c for c in df.columns if c not in keys]
-    values = list(values)
-    order = F.struct(*[F.col(f"`{c}`") for c in order_by])
-    payload = F.struct(*[F.col(f"`{c}`") for c in values])
-    aggs = [F.max_by(payload, order).alias("_latest")]
+    extra = [c for c in values if c not in order_by]
+    latest = F.max(F.struct(*[F.col(f"`{c}`") for c in order_by + extra]))
+    aggs = [latest.alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)

@@ -15,7 +15,7 @@ from larder.plans.star import HEADER_ORDER_SQL, LENIENT_DATE_SQL, current_header
 
 def orders_latest_version(order_rows: DataFrame) -> DataFrame:
     """One current header per order with the number of rows delivered for it."""
-    headers = current_headers(order_rows, with_count=True)
+    headers = current_headers(order_rows, ("customer_id", "order_date", "freight", "src_file", "landed_at"), with_count=True)
     fields = TypedFields(headers)
     return headers.select(
         "order_id",
@@ -29,7 +29,9 @@ def orders_latest_version(order_rows: DataFrame) -> DataFrame:
 
 
 def _dated_headers(order_rows: DataFrame) -> DataFrame:
-    headers = current_headers(order_rows)
+    headers = current_headers(
+        order_rows, ("customer_id", "freight", "ship_via", "order_date", "required_date", "shipped_date")
+    )
     fields = TypedFields(headers)
     return headers.select(
         "order_id",
@@ -84,7 +86,7 @@ def order_features(order_rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Current headers with their shipper, employee, freight and size
     (lines and units per order, from the fact), and whether they shipped
     late."""
-    h = current_headers(order_rows)
+    h = current_headers(order_rows, ("ship_via", "employee_id", "freight", "required_date", "shipped_date"))
     fields = TypedFields(h)
     headers = h.select(
         F.col("order_id").cast("string").alias("order_id"),

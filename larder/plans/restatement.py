@@ -29,10 +29,9 @@ def header_versions_at_close(order_rows: DataFrame) -> DataFrame:
     """(order_id text, month, close) for every header version that is the
     current one at the close of its own order month."""
     keyed = order_rows.filter(F.col("order_id").isNotNull())
-    others = [c for c in order_rows.columns if c not in ("order_id", ARRIVAL_COLUMN, FILE_COLUMN)]
     # Same tie rule as the current header: equal arrival and file resolve by
-    # the remaining columns in table order.
-    per_file = latest_per_key(keyed, ["order_id", ARRIVAL_COLUMN, FILE_COLUMN], others, ["order_date"])
+    # the header tie order, of which the order date needs only the prefix.
+    per_file = latest_per_key(keyed, ["order_id", ARRIVAL_COLUMN, FILE_COLUMN], ["customer_id", "order_date"], ["order_date"])
     fields = TypedFields(per_file)
     versions = per_file.select(
         F.col("order_id").cast("string").alias("order_id"),

@@ -20,20 +20,34 @@ from larder.schemas import ARRIVAL_COLUMN, CALENDAR_SCHEMA, FACT_SCHEMA, FILE_CO
 from larder.sources.bronze import load_timestamp
 from larder.sources.tables import conform_to_schema
 
-HEADER_ORDER = (ARRIVAL_COLUMN, FILE_COLUMN)
+# Which delivered header is an order's current one: the latest arrival, then
+# the greatest file name.  Headers equal on both are told apart by the
+# remaining columns, greatest first, in this order -- the columns reports
+# read come first, so a report only carries the prefix it needs.
+HEADER_TIE_ORDER = (
+    ARRIVAL_COLUMN, FILE_COLUMN, "customer_id", "order_date", "employee_id", "ship_country",
+    "required_date", "shipped_date", "ship_via", "freight", "ship_name", "ship_address",
+    "ship_city", "ship_postal_code",
+)
 
 
-def current_headers(order_rows: DataFrame, with_count: bool = False) -> DataFrame:
+def current_headers(order_rows: DataFrame, values: tuple[str, ...] | None = None, with_count: bool = False) -> DataFrame:
     """One header per non-NULL order id: the latest delivered (arrival time,
-    then file name).  Columns are the delivered ones, unchanged.
-
-    Rows equal on arrival time and file name but different elsewhere are
-    resolved by the remaining columns in table order (greatest first), so
-    every rerun picks the same header."""
+    then file name, then the tie order above), with the ``values`` columns
+    as delivered (all columns when not given)."""
     rows = order_rows.filter(F.col("order_id").isNotNull())
-    values = [c for c in order_rows.columns if c != "order_id"]
-    order = list(HEADER_ORDER) + [c for c in values if c not in HEADER_ORDER]
-    return latest_per_key(rows, ["order_id"], order, values, count_as="n_deliveries" if with_count else None)
+    if values is None:
+        values = tuple(c for c in order_rows.columns if c != "order_id")
+    values = tuple(v for v in values if v in order_rows.columns)
+    ranked = [c for c in HEADER_TIE_ORDER if c in order_rows.columns]
+    last = max([ranked.index(v) for v in values if v in ranked], default=1)
+    order = ranked[: max(last, 1) + 1]
+    return latest_per_key(rows, ["order_id"], order, list(values), count_as="n_deliveries" if with_count else None)
+
+
+NULL_KEY_SALTS = 512
+
+HEADER_COLUMNS = ("customer_id", "order_date", "employee_id", "ship_country")
 
 
 def header_attributes(headers: DataFrame) -> DataFrame:
@@ -65,20 +79,27 @@ def order_lines(line_rows: DataFrame, order_rows: DataFrame, keep: tuple[str, ..
         F.col(ARRIVAL_COLUMN),
         *[F.col(c) for c in keep],
     )
-    headers = header_attributes(current_headers(order_rows))
+    headers = header_attributes(current_headers(order_rows, HEADER_COLUMNS))
     same_type = isinstance(line_rows.schema["order_id"].dataType, IntegralType) and isinstance(
         order_rows.schema["order_id"].dataType, IntegralType
     )
     if not same_type:
         lines = lines.withColumn("_line_order_id", F.col("_line_order_id").cast("string"))
         headers = headers.withColumn("_header_order_id", F.col("_header_order_id").cast("string"))
-    keyed = lines.filter(F.col("_line_order_id").isNotNull()).join(
-        headers, F.col("_line_order_id") == F.col("_header_order_id"), "left"
+    # Lines without an order id can match no header.  They get a salt in
+    # 1..NULL_KEY_SALTS as a second join key (headers carry 0), so they are
+    # spread over many tasks instead of all hashing to one.
+    salt = F.when(
+        F.col("_line_order_id").isNull(),
+        F.pmod(F.xxhash64(FILE_COLUMN, ARRIVAL_COLUMN, "product_id", "unit_price", "quantity"), F.lit(NULL_KEY_SALTS)) + 1,
+    ).otherwise(F.lit(0))
+    lines = lines.withColumn("_null_salt", salt.cast("int"))
+    headers = headers.withColumn("_header_salt", F.lit(0))
+    joined = lines.join(
+        headers,
+        (F.col("_line_order_id") == F.col("_header_order_id")) & (F.col("_null_salt") == F.col("_header_salt")),
+        "left",
     )
-    unkeyed = lines.filter(F.col("_line_order_id").isNull())
-    for f in headers.schema.fields:
-        unkeyed = unkeyed.withColumn(f.name, F.lit(None).cast(f.dataType))
-    joined = keyed.unionByName(unkeyed)
     gross = F.col("unit_price") * F.col("quantity")
     return joined.select(
         "order_id",
@@ -149,11 +170,7 @@ LENIENT_DATE_SQL = """CASE
   WHEN regexp_matches({t}, '^\\d{{1,2}}-[A-Za-z]{{3}}-\\d{{4}}$') THEN try_strptime({t}, '%d-%b-%Y')::DATE
 END"""
 
-HEADER_ORDER_SQL = (
-    "landed_at DESC, src_file DESC, customer_id DESC, employee_id DESC, order_date DESC, required_date DESC, "
-    "shipped_date DESC, ship_via DESC, freight DESC, ship_name DESC, ship_address DESC, ship_city DESC, "
-    "ship_postal_code DESC, ship_country DESC"
-)
+HEADER_ORDER_SQL = ", ".join(f"{c} DESC" for c in HEADER_TIE_ORDER)
 
 FACT_CTE_SQL = """
 WITH header AS (

@@ -24,7 +24,7 @@ NUMBER_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 #   and a time (the date is kept as written);
 #   month/day/4-digit year;
 #   day-three-letter month-year, month name in any case.
-ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})([ T]\d{1,2}:\d{2}.*)?\z"
+ISO_DATE = r"^(\d{4}-\d{1,2}-\d{1,2})([ T]\d{1,2}:\d{2}.*)?\z"
 US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 DAY_MONTH_NAME_DATE = r"^\d{1,2}-[A-Za-z]{3}-\d{4}\z"
 
@@ -37,14 +37,12 @@ def lenient_date(text: Column) -> Column:
     Dates that do not exist (2024-02-30), all-digit strings, empty text and
     anything else give NULL.  Nothing is trimmed.
     """
-    iso_text = F.concat_ws(
-        "-",
-        F.regexp_extract(text, ISO_DATE, 1),
-        F.regexp_extract(text, ISO_DATE, 2),
-        F.regexp_extract(text, ISO_DATE, 3),
-    )
+    # The three layouts cannot match the same text, so the ISO date part is
+    # extracted once ('' when the text has another shape) and the other
+    # layouts are tried only when it is empty.
+    iso_text = F.regexp_extract(text, ISO_DATE, 1)
     return (
-        F.when(text.rlike(ISO_DATE), F.try_to_date(iso_text, "yyyy-M-d"))
+        F.when(iso_text != "", F.try_to_date(iso_text, "yyyy-M-d"))
         .when(text.rlike(US_DATE), F.try_to_date(text, "M/d/yyyy"))
         .when(text.rlike(DAY_MONTH_NAME_DATE), F.try_to_date(F.initcap(text), "d-MMM-yyyy"))
     )
@@ -75,15 +73,22 @@ def _not_a_number(field: str, text: Column) -> Column:
 
 
 class VariantFields:
-    """Reads delivered fields from a bronze ``raw`` variant, by exact name."""
+    """Reads delivered fields from a bronze ``raw`` variant, by exact name.
+
+    ``texts`` maps fields to columns already holding their text, so a field
+    read by several rules is extracted from the variant only once.
+    """
 
-    def __init__(self, raw: Column | str = "raw"):
+    def __init__(self, raw: Column | str = "raw", texts: dict[str, Column] | None = None):
         self.raw = F.col(raw) if isinstance(raw, str) else raw
+        self.texts = texts or {}
 
     def _path(self, field: str) -> str:
         return f"$['{field}']"
 
     def text(self, field: str) -> Column:
+        if field in self.texts:
+            return self.texts[field]
         return F.variant_get(self.raw, self._path(field), "string")
 
     def rejected(self, field: str) -> Column:

@@ -22,14 +22,20 @@ from larder.sources.stage import Stage
 def bronze(stage: Stage, entity: str | Entity, run_ts=None) -> DataFrame:
     """Bronze rows of an entity: every delivered row of every file group."""
     spec = ENTITIES[entity] if isinstance(entity, str) else entity
-    return land(stage.groups(spec), run_ts)
+    return land(stage.groups(spec, spread=True), run_ts)
 
 
 def silver(bronze_rows: DataFrame, entity: str | Entity, run_ts=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver rows of an entity from its bronze rows, one per bronze row."""
     spec = ENTITIES[entity] if isinstance(entity, str) else entity
-    fields = VariantFields("raw")
-    return bronze_rows.select(
+    # Each field's text is extracted from the variant once, in its own
+    # projection; the rules then read the extracted column.
+    names = spec.field_names
+    extracted = bronze_rows.select(
+        "raw", *[c for c in keep], *[VariantFields("raw").text(n).alias(f"_text_{i}") for i, n in enumerate(names)]
+    )
+    fields = VariantFields("raw", {n: F.col(f"_text_{i}") for i, n in enumerate(names)})
+    return extracted.select(
         *clean_columns(fields, spec),
         load_timestamp(run_ts).alias("created_at"),
         *[F.col(c) for c in keep],

@@ -91,7 +91,7 @@ def order_lines(line_rows: DataFrame, order_rows: DataFrame, keep: tuple[str, ..
     # spread over many tasks instead of all hashing to one.
     salt = F.when(
         F.col("_line_order_id").isNull(),
-        F.pmod(F.xxhash64(FILE_COLUMN, ARRIVAL_COLUMN, "product_id", "unit_price", "quantity"), F.lit(NULL_KEY_SALTS)) + 1,
+        F.pmod(F.xxhash64("product_id", "unit_price", "quantity", "discount"), F.lit(NULL_KEY_SALTS)) + 1,
     ).otherwise(F.lit(0))
     lines = lines.withColumn("_null_salt", salt.cast("int"))
     headers = headers.withColumn("_header_salt", F.lit(0))

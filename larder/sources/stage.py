@@ -24,20 +24,39 @@ class Stage:
     def path(self, group: str) -> str:
         return f"{self.root}/{group}.parquet"
 
-    def group(self, name: str) -> DataFrame:
-        """One file group, read with the schema its own files declare."""
-        return self.spark.read.parquet(self.path(name))
+    def group(self, name: str, spread: bool = False) -> DataFrame:
+        """One file group, read with the schema its own files declare.
+
+        ``spread`` balances a scan of few files over all cores, for loads
+        whose per-row work outweighs a shuffle (see ``spread_small_input``).
+        """
+        df = self.spark.read.parquet(self.path(name))
+        return spread_small_input(df) if spread else df
 
-    def groups(self, entity: str | Entity) -> list[DataFrame]:
+    def groups(self, entity: str | Entity, spread: bool = False) -> list[DataFrame]:
         """Every file group of an entity, each with its own schema."""
         spec = ENTITIES[entity] if isinstance(entity, str) else entity
-        return [self.group(name) for name in spec.feeds]
+        return [self.group(name, spread) for name in spec.feeds]
 
     def table(self, name: str) -> DataFrame:
         """Any other table kept at the stage root, such as an inherited dimension."""
         return self.spark.read.parquet(self.path(name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    A real stage holds many delivery files, so its scans already run as many
+    tasks and this changes nothing.  A group held in a few large-row-group
+    files would otherwise be cleaned by one task per file; a round-robin
+    repartition lets every core share the per-row work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def business_columns(df: DataFrame) -> list[str]:
     """The delivered fields of a file group: all but file name and arrival time."""
     return [c for c in df.columns if c not in DELIVERY_COLUMNS]

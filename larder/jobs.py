@@ -145,7 +145,7 @@ def dim_customers(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFr
     write the result as a new snapshot."""
     target, source = _customer_sides(spark, stage_root)
     store = _warehouse(spark, "gold_dim_customers").snapshots("gold_dim_customers", gold.CUSTOMER_DIM_SCHEMA)
-    return store.commit(gold.merge_dimension(target, source, CUSTOMERS, run_ts))
+    return gold.commit_merge(store, target, source, CUSTOMERS, run_ts)
 
 
 def dim_products(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFrame:
@@ -153,7 +153,7 @@ def dim_products(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFra
     stage = Stage(spark, stage_root)
     source = gold.merge_source(layers.hashed_deliveries(stage, PRODUCTS), PRODUCTS)
     store = _warehouse(spark, "gold_dim_products").snapshots("gold_dim_products", gold.PRODUCT_DIM_SCHEMA)
-    return store.commit(gold.merge_dimension(store.current(), source, PRODUCTS, run_ts))
+    return gold.commit_merge(store, store.current(), source, PRODUCTS, run_ts)
 
 
 def dim_customers_replay(spark: SparkSession, stage_root: str) -> DataFrame:

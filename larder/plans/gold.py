@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from larder.operators.merge import change_detect, scd1_merge
 from larder.operators.replay import replay_scd1
 from larder.plans.layers import MERGE_SOURCE_ORDER
 from larder.schemas import ARRIVAL_COLUMN, CUSTOMERS, FILE_COLUMN, PRODUCTS, Entity
+from larder.sources.tables import SnapshotStore
 
 CUSTOMER_DIM_SCHEMA = CUSTOMERS.dimension_schema()
 PRODUCT_DIM_SCHEMA = PRODUCTS.dimension_schema()
@@ -29,6 +31,21 @@ def merge_dimension(target: DataFrame, source: DataFrame, entity: Entity, run_ts
     return scd1_merge(target, source, entity.key, entity.dimension_schema(), run_ts)
 
 
+def commit_merge(store: SnapshotStore, target: DataFrame, source: DataFrame, entity: Entity, run_ts=None) -> DataFrame:
+    """Merge ``source`` into ``target`` and write the result as the store's
+    next snapshot.
+
+    The source is computed once and kept (memory, spilling to disk) for
+    both the key check and the merge; a lost executor recomputes its part
+    from lineage.
+    """
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return store.commit(merge_dimension(target, source, entity, run_ts))
+    finally:
+        source.unpersist()
+
+
 def classify_keys(target: DataFrame, source: DataFrame, entity: Entity) -> DataFrame:
     """insert / update / unchanged / retained for every key of either side."""
     return change_detect(target, source, entity.key)

@@ -54,7 +54,7 @@ def _dimension(wh: Warehouse, stage: Stage, entity: Entity, run_ts, start: DataF
     if store.current_path() is None and start is not None:
         store.commit(conform_to_schema(start, entity.dimension_schema()))
     source = gold.merge_source(layers.hashed_deliveries(stage, entity), entity)
-    written = store.commit(gold.merge_dimension(store.current(), source, entity, run_ts))
+    written = gold.commit_merge(store, store.current(), source, entity, run_ts)
     return {name: _count(written)}
 
 

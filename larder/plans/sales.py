@@ -469,3 +469,9 @@ SELECT date_key, net_amount,
        avg(net_amount) OVER (ORDER BY d ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
 FROM daily
 """
+
+SALES_BY_WEEKDAY_SQL = """
+SELECT CAST(isodow(order_date) AS BIGINT) AS day_of_week, strftime(order_date, '%A') AS day_name,
+       isodow(order_date) >= 6 AS is_weekend, count(*) AS n_lines, sum(net_amount) AS net_amount
+FROM fact WHERE date_key IS NOT NULL GROUP BY 1, 2, 3
+"""

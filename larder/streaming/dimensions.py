@@ -29,7 +29,7 @@ def _cleaned(stream: DataFrame, entity: Entity) -> DataFrame:
 def merge_batch(store: SnapshotStore, batch: DataFrame, entity: Entity) -> None:
     """Merge one micro-batch of cleaned rows into the dimension snapshot."""
     source = gold.merge_source(layers.with_hash(batch, entity), entity)
-    store.commit(gold.merge_dimension(store.current(), source, entity, run_ts=None))
+    gold.commit_merge(store, store.current(), source, entity, run_ts=None)
 
 
 def stream_dimension(

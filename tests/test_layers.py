@@ -154,3 +154,29 @@ def test_products_schema_drift(spark, small):
     assert got[("product_name", "string")][0] == new.filter(F.col("product_name").isNotNull()).count() + old.filter(
         F.col("product_name").isNotNull()
     ).count()
+
+
+@pytest.mark.parametrize("entity", sorted(ENTITIES))
+def test_silver_from_bronze_equals_cleaning_the_delivered_columns(spark, data_dir, entity):
+    stage = Stage(spark, os.path.join(data_dir, "odd"))
+    spec = ENTITIES[entity]
+    via_variant = layers.silver(layers.bronze(stage, spec, "2024-08-01 00:00:00"), spec).drop("created_at")
+    typed = layers.cleaned_deliveries(stage, spec).drop("src_file", "landed_at")
+    assert via_variant.count() == typed.count()
+    assert via_variant.exceptAll(typed).count() == 0 and typed.exceptAll(via_variant).count() == 0
+
+
+@pytest.mark.parametrize("entity", sorted(ENTITIES))
+def test_bronze_round_trips_every_delivered_value(spark, data_dir, entity):
+    stage = Stage(spark, os.path.join(data_dir, "odd"))
+    spec = ENTITIES[entity]
+    bronze = layers.bronze(stage, spec, "2024-08-01 00:00:00")
+    for group_name in spec.feeds:
+        group = stage.group(group_name)
+        fields = [c for c in group.columns if c not in ("src_file", "landed_at")]
+        prefix = group.select("src_file").first()[0].split("/")[0] + "/"
+        mine = bronze.filter(F.col("filename").startswith(prefix)).select(
+            "filename", *[F.variant_get("raw", f"$['{c}']", group.schema[c].dataType.simpleString()).alias(c) for c in fields]
+        )
+        want = group.select(F.col("src_file").alias("filename"), *fields)
+        assert sorted(mine.collect(), key=repr) == sorted(want.collect(), key=repr)

@@ -17,7 +17,9 @@ def _feeds(spark, stage):
     )
 
 
-def test_restated_monthly_net_equals_recomputation_at_each_close(spark, small):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_restated_monthly_net_equals_recomputation_at_each_close(spark, data_dir, folder):
+    small = os.path.join(data_dir, folder)
     got = {r.month: r for r in jobs.restated_monthly_net(spark, small).collect()}
     lines, headers = _feeds(spark, small)
     for month, row in got.items():

@@ -58,5 +58,5 @@ def stream_dimension(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(store, batch, spec)
 
-    run_available(rows.writeStream.foreachBatch(each_batch), checkpoint)
+    run_available(rows.writeStream.foreachBatch(each_batch), checkpoint, spark)
     return store.current()

@@ -42,8 +42,10 @@ def stream_bronze_order_details(
     ``created_at`` is the processing time of the micro-batch that landed the
     row.  The file sink's own log commits each batch exactly once.
     """
-    rows = pack_group(stage_stream(spark, stage_root, "order_detail_feed", max_files))
-    run_available(rows.writeStream.format("parquet").option("path", table_root).outputMode("append"), checkpoint)
+    rows = pack_group(stage_stream(spark, stage_root, "order_detail_feed", max_files)).coalesce(
+        spark.sparkContext.defaultParallelism
+    )
+    run_available(rows.writeStream.format("parquet").option("path", table_root).outputMode("append"), checkpoint, spark)
     return spark.read.parquet(table_root)
 
 
@@ -98,7 +100,9 @@ class OrderStreamStore:
 def process_order_batch(store: OrderStreamStore, batch: DataFrame, batch_id: int, bucket_width: int) -> None:
     """Store one micro-batch of lines and headers and rebuild touched buckets."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    # A batch of many small files arrives as many small splits; one split
+    # per core keeps every core busy and writes one file per bucket and core.
+    batch = batch.coalesce(spark.sparkContext.defaultParallelism).persist()
     line_schema = DELIVERED_SCHEMAS["order_detail_feed"]
     header_schema = DELIVERED_SCHEMAS["order_feed"]
     integral = isinstance(header_schema["order_id"].dataType, IntegralType)
@@ -156,7 +160,7 @@ def run_order_stream(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         process_order_batch(store, batch, batch_id, bucket_width)
 
-    run_available(lines.unionByName(headers).writeStream.foreachBatch(each_batch), checkpoint)
+    run_available(lines.unionByName(headers).writeStream.foreachBatch(each_batch), checkpoint, spark)
     return store
 
 

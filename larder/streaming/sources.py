@@ -20,9 +20,31 @@ def stage_stream(spark: SparkSession, stage_root: str, group: str, max_files: in
     return reader.parquet(f"{stage_root.rstrip('/')}/{STAGE_FOLDERS[group]}")
 
 
-def run_available(writer, checkpoint: str) -> None:
-    """Process every file available now, in micro-batches, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS_PER_CORE = 4
+
+
+def run_available(writer, checkpoint: str, spark: SparkSession | None = None) -> None:
+    """Process every file available now, in micro-batches, then stop.
+
+    Every micro-batch lists the files it takes.  Spark lists many paths
+    with a job of up to 10 000 tasks; with batches of thousands of small
+    delivery files that job costs far more than the listing itself, so
+    while the stream runs the listing uses at most four tasks per core.
+    """
+    previous = None
+    if spark is not None:
+        previous = spark.conf.get(LISTING_PARALLELISM, None)
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(LISTING_PARALLELISM, str(min(10000, LISTING_TASKS_PER_CORE * cores)))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    finally:
+        if spark is not None:
+            if previous is None:
+                spark.conf.unset(LISTING_PARALLELISM)
+            else:
+                spark.conf.set(LISTING_PARALLELISM, previous)

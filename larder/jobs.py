@@ -516,3 +516,16 @@ def hourly_refresh(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataF
     return refresh.hourly_refresh(
         spark, stage_root, fresh_folder(spark, "refresh"), run_ts, customer_start=legacy_customer_dimension(stage)
     )
+
+
+# --- further checks ---------------------------------------------------------------------
+
+def customer_attribute_changes(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Attributes the customer merge overwrites, with old and new values."""
+    target, source = _customer_sides(spark, stage_root)
+    return gold.attribute_changes(target, source, CUSTOMERS)
+
+
+def order_header_conflicts(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Orders whose delivered header versions disagree, and on which fields."""
+    return audits.order_header_conflicts(Stage(spark, stage_root).group("order_feed"))

@@ -300,3 +300,27 @@ SELECT upper(customer_id) AS customer_id_upper, count(DISTINCT customer_id) AS n
 FROM (SELECT customer_id, 1 AS f, 0 AS o FROM customer_feed UNION ALL SELECT customer_id, 0, 1 FROM order_feed)
 WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT customer_id) >= 2
 """
+
+
+def order_header_conflicts(order_rows: DataFrame) -> DataFrame:
+    """Orders whose delivered headers disagree: more than one distinct
+    version of the business fields among the rows delivered for one order
+    id.  ``n_rows`` counts all its header rows, ``n_versions`` the distinct
+    versions, and ``differing_fields`` names the fields that take more than
+    one value (NULL counts as a value).
+
+    Versions are first reduced per (order, version), so an order re-sent
+    many times unchanged costs one row per version in the shuffle.
+    """
+    fields = [c for c in business_columns(order_rows) if c != "order_id"]
+    keyed = order_rows.filter(F.col("order_id").isNotNull())
+    versions = keyed.groupBy("order_id", *fields).agg(F.count(F.lit(1)).alias("_n"))
+    per_order = versions.groupBy("order_id").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_versions"),
+        *[F.count_distinct(F.struct(F.col(f))).alias(f"_d_{i}") for i, f in enumerate(fields)],
+    )
+    differing = F.filter(
+        F.array(*[F.when(F.col(f"_d_{i}") > 1, F.lit(f)) for i, f in enumerate(fields)]), lambda x: x.isNotNull()
+    )
+    return per_order.filter(F.col("n_versions") > 1).select("order_id", "n_rows", "n_versions", differing.alias("differing_fields"))

@@ -67,3 +67,24 @@ def dimension_as_of(start: DataFrame | None, hashed: DataFrame, entity: Entity,
     """The replayed dimension using only deliveries that arrived by ``instant``."""
     cutoff = F.lit(str(instant)).cast("timestamp_ntz")
     return replay_dimension(start, hashed.filter(F.col(ARRIVAL_COLUMN) <= cutoff), entity)
+
+
+def attribute_changes(target: DataFrame, source: DataFrame, entity: Entity) -> DataFrame:
+    """One row per (key, attribute) the merge's update branch overwrites with
+    a different value: ``column_name``, ``old_value``, ``new_value`` as text.
+
+    Only keys whose hash differs are updated; a key whose hash changed while
+    an attribute kept its value lists only the attributes that did change.
+    """
+    key = entity.key
+    t = target.select(key, "hash_diff", *[F.col(a).cast("string").alias(f"t_{a}") for a in entity.attributes])
+    s = source.select(
+        key, F.col("hash_diff").alias("s_hash"), *[F.col(a).cast("string").alias(f"s_{a}") for a in entity.attributes]
+    )
+    updated = t.join(s, key).filter(F.col("hash_diff") != F.col("s_hash"))
+    pairs = F.array(*[
+        F.struct(F.lit(a).alias("column_name"), F.col(f"t_{a}").alias("old_value"), F.col(f"s_{a}").alias("new_value"))
+        for a in entity.attributes
+    ])
+    changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+    return updated.select(key, F.inline(changed))

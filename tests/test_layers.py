@@ -180,3 +180,34 @@ def test_bronze_round_trips_every_delivered_value(spark, data_dir, entity):
         )
         want = group.select(F.col("src_file").alias("filename"), *fields)
         assert sorted(mine.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_order_header_conflicts_match_python(spark, data_dir):
+    stage = os.path.join(data_dir, "odd")
+    got = {r.order_id: (r.n_rows, r.n_versions, r.differing_fields) for r in jobs.order_header_conflicts(spark, stage).collect()}
+    rows = _feed(spark, stage, "order_feed").filter(F.col("order_id").isNotNull()).collect()
+    fields = [c for c in rows[0].__fields__ if c not in ("order_id", "src_file", "landed_at")]
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.order_id, []).append(tuple(r[f] for f in fields))
+    want = {}
+    for oid, versions in groups.items():
+        distinct = set(versions)
+        if len(distinct) > 1:
+            differing = [f for i, f in enumerate(fields) if len({v[i] for v in distinct}) > 1]
+            want[oid] = (len(versions), len(distinct), differing)
+    assert got == want
+
+
+def test_customer_attribute_changes_match_python(spark, data_dir):
+    stage = os.path.join(data_dir, "odd")
+    got = sorted(tuple(r) for r in jobs.customer_attribute_changes(spark, stage).collect())
+    target = {r.customer_id: r for r in _feed(spark, stage, "customer_dim_legacy").collect()}
+    updates = {r.customer_id: r for r in jobs.customer_updates(spark, stage).collect()}
+    want = sorted(
+        (k, a, target[k][a], new[a])
+        for k, new in updates.items()
+        for a in CUSTOMERS.attributes
+        if target[k][a] != new[a]
+    )
+    assert got == want

@@ -91,18 +91,26 @@ def hourly_refresh(
             except Exception as exc:
                 failures[name] = exc
 
+    def calendar():
+        return {"gold_dim_calendar": _count(wh.overwrite(star.dim_calendar(stage.group("order_feed")), "gold_dim_calendar"))}
+
+    def fact():
+        rows = star.fact_orders(stage.group("order_detail_feed"), stage.group("order_feed"), run_ts)
+        return {"gold_fact_orders": _count(wh.overwrite(rows, "gold_fact_orders"))}
+
+    # Calendar and fact need only the order branches; they run side by side.
+    star_tables = {}
     if ORDERS.name not in failures:
-        try:
-            cal = wh.overwrite(star.dim_calendar(stage.group("order_feed")), "gold_dim_calendar")
-            counts["gold_dim_calendar"] = _count(cal)
-        except Exception as exc:
-            failures["gold_dim_calendar"] = exc
-    if ORDERS.name not in failures and ORDER_DETAILS.name not in failures:
-        try:
-            fact = star.fact_orders(stage.group("order_detail_feed"), stage.group("order_feed"), run_ts)
-            counts["gold_fact_orders"] = _count(wh.overwrite(fact, "gold_fact_orders"))
-        except Exception as exc:
-            failures["gold_fact_orders"] = exc
+        star_tables["gold_dim_calendar"] = calendar
+        if ORDER_DETAILS.name not in failures:
+            star_tables["gold_fact_orders"] = fact
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = {name: pool.submit(job) for name, job in star_tables.items()}
+        for name, fut in futures.items():
+            try:
+                counts.update(fut.result())
+            except Exception as exc:
+                failures[name] = exc
 
     if failures:
         raise RefreshFailed(failures, counts)

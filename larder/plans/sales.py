@@ -197,17 +197,36 @@ def top_products_per_customer(lines: DataFrame, k: int = 3) -> DataFrame:
 
 
 def product_rank_in_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Dense rank of every sold product within its category by net rounded
+    to cents (descending), and its share of the category's net.
+
+    A dense rank is the place of a product's rounded net among the distinct
+    rounded nets of its category.  Distinct (category, level) pairs are put
+    in one global order and numbered by a parallel prefix sum; a level's
+    rank is its number minus its category's first number, plus one.  No
+    category is ever gathered into one task.
+    """
     per = lines.groupBy("product_id").agg(F.sum("net_amount").alias("net_amount"))
-    per = _with_product_attribute(per, products, "category_id")
-    ranked = Window.partitionBy("category_id").orderBy(F.round(F.col("net_amount"), 2).desc())
-    whole = Window.partitionBy("category_id")
-    total = F.sum("net_amount").over(whole)
-    return per.select(
-        "category_id",
-        "product_id",
-        "net_amount",
-        F.dense_rank().over(ranked).cast("int").alias("category_rank"),
-        F.when(total != 0, F.col("net_amount") / total).alias("category_share"),
+    per = _with_product_attribute(per, products, "category_id").withColumn("_level", F.round(F.col("net_amount"), 2))
+    levels = per.select("category_id", "_level").distinct().withColumn("_one", F.lit(1))
+    numbered = running_totals(
+        levels, [F.col("category_id").asc(), F.col("_level").desc()], "_one", position_as="_pos", running_as="_run"
+    )
+    first = numbered.groupBy("category_id").agg(F.min("_pos").alias("_first"))
+    ranks = numbered.join(first, "category_id").select(
+        "category_id", "_level", (F.col("_pos") - F.col("_first") + 1).cast("int").alias("category_rank")
+    )
+    totals = per.groupBy("category_id").agg(F.sum("net_amount").alias("_total"))
+    return (
+        per.join(ranks, ["category_id", "_level"])
+        .join(totals, "category_id")
+        .select(
+            "category_id",
+            "product_id",
+            "net_amount",
+            "category_rank",
+            F.when(F.col("_total") != 0, F.col("net_amount") / F.col("_total")).alias("category_share"),
+        )
     )
 
 

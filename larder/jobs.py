@@ -17,7 +17,7 @@ from larder.operators.merge import merge_insert_new, merge_update_changed
 from larder.plans import approx, audits, customers, gold, layers, orders, products, refresh, restatement, sales, star
 from larder.schemas import ARRIVAL_COLUMN, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
 from larder.session import fresh_folder
-from larder.sources.stage import Stage
+from larder.sources.stage import Stage, open_stage
 from larder.sources.tables import Warehouse, conform_to_schema
 
 RUN_TS = "2024-08-01 00:00:00"
@@ -39,7 +39,7 @@ def legacy_customer_dimension(stage: Stage) -> DataFrame:
 
 def _bronze_job(spark, stage_root, entity, run_ts):
     table = f"bronze_{entity.name}"
-    return _warehouse(spark, table).overwrite(layers.bronze(Stage(spark, stage_root), entity, run_ts), table)
+    return _warehouse(spark, table).overwrite(layers.bronze(open_stage(spark, stage_root), entity, run_ts), table)
 
 
 def bronze_customers(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFrame:
@@ -66,7 +66,7 @@ def bronze_order_details(spark: SparkSession, stage_root: str, run_ts=RUN_TS) ->
 
 def _silver_job(spark, stage_root, entity, run_ts):
     table = f"silver_{entity.name}"
-    rows = layers.silver(layers.bronze(Stage(spark, stage_root), entity, run_ts), entity, run_ts)
+    rows = layers.silver(layers.bronze(open_stage(spark, stage_root), entity, run_ts), entity, run_ts)
     return _warehouse(spark, table).overwrite(rows, table)
 
 
@@ -94,18 +94,18 @@ def silver_order_details(spark: SparkSession, stage_root: str, run_ts=RUN_TS) ->
 
 def customer_hash_diff(spark: SparkSession, stage_root: str) -> DataFrame:
     """Change hash of every cleaned customer row."""
-    rows = layers.hashed_deliveries(Stage(spark, stage_root), CUSTOMERS)
+    rows = layers.hashed_deliveries(open_stage(spark, stage_root), CUSTOMERS)
     return rows.select("customer_id", "src_file", "landed_at", "hash_diff")
 
 
 def product_hash_diff(spark: SparkSession, stage_root: str) -> DataFrame:
     """Change hash of every cleaned product row over the five tracked fields."""
-    rows = layers.hashed_deliveries(Stage(spark, stage_root), PRODUCTS)
+    rows = layers.hashed_deliveries(open_stage(spark, stage_root), PRODUCTS)
     return rows.select("product_id", "src_file", "landed_at", "hash_diff")
 
 
 def _customer_sides(spark, stage_root):
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     target = legacy_customer_dimension(stage)
     source = gold.merge_source(layers.hashed_deliveries(stage, CUSTOMERS), CUSTOMERS)
     return target, source
@@ -119,7 +119,7 @@ def customer_change_actions(spark: SparkSession, stage_root: str) -> DataFrame:
 
 def product_change_actions(spark: SparkSession, stage_root: str) -> DataFrame:
     """Classify product keys between deliveries before 2024 and those of 2024."""
-    rows = layers.hashed_deliveries(Stage(spark, stage_root), PRODUCTS)
+    rows = layers.hashed_deliveries(open_stage(spark, stage_root), PRODUCTS)
     split = F.lit(PRODUCT_SPLIT_INSTANT).cast("timestamp_ntz")
     target = gold.merge_source(rows.filter(F.col(ARRIVAL_COLUMN) < split), PRODUCTS)
     source = gold.merge_source(rows.filter(F.col(ARRIVAL_COLUMN) >= split), PRODUCTS)
@@ -150,7 +150,7 @@ def dim_customers(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFr
 
 def dim_products(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFrame:
     """Build the product dimension from all deliveries into an empty target."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     source = gold.merge_source(layers.hashed_deliveries(stage, PRODUCTS), PRODUCTS)
     store = _warehouse(spark, "gold_dim_products").snapshots("gold_dim_products", gold.PRODUCT_DIM_SCHEMA)
     return gold.commit_merge(store, store.current(), source, PRODUCTS, run_ts)
@@ -158,19 +158,19 @@ def dim_products(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFra
 
 def dim_customers_replay(spark: SparkSession, stage_root: str) -> DataFrame:
     """The customer dimension as hourly merges from the inherited one kept it."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return gold.replay_dimension(legacy_customer_dimension(stage), layers.hashed_deliveries(stage, CUSTOMERS), CUSTOMERS)
 
 
 def dim_products_replay(spark: SparkSession, stage_root: str) -> DataFrame:
     """The product dimension as hourly merges kept it; stock-only changes stay stale."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return gold.replay_dimension(None, layers.hashed_deliveries(stage, PRODUCTS), PRODUCTS)
 
 
 def dim_customers_as_of(spark: SparkSession, stage_root: str, instant=AS_OF_INSTANT) -> DataFrame:
     """The customer dimension as it stood at ``instant``."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return gold.dimension_as_of(
         legacy_customer_dimension(stage), layers.hashed_deliveries(stage, CUSTOMERS), CUSTOMERS, instant
     )
@@ -178,7 +178,7 @@ def dim_customers_as_of(spark: SparkSession, stage_root: str, instant=AS_OF_INST
 
 def key_violations(spark: SparkSession, stage_root: str) -> DataFrame:
     """Cleaned customer and product keys delivered more than once."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     customers = _key_violations(layers.hashed_deliveries(stage, CUSTOMERS), CUSTOMERS.key, "customers")
     products = _key_violations(layers.hashed_deliveries(stage, PRODUCTS), PRODUCTS.key, "products")
     return customers.unionByName(products)
@@ -188,14 +188,14 @@ def key_violations(spark: SparkSession, stage_root: str) -> DataFrame:
 
 def dim_calendar(spark: SparkSession, stage_root: str) -> DataFrame:
     """One row per day over the span of order dates; overwrites the calendar."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     cal = star.dim_calendar(stage.group("order_feed"))
     return _warehouse(spark, "gold_dim_calendar").overwrite(cal, "gold_dim_calendar")
 
 
 def fact_orders(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFrame:
     """Every delivered order line once, with customer, date key and amounts."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     fact = star.fact_orders(stage.group("order_detail_feed"), stage.group("order_feed"), run_ts)
     return _warehouse(spark, "gold_fact_orders").overwrite(fact, "gold_fact_orders")
 
@@ -217,7 +217,7 @@ def _calendar(stage: Stage) -> DataFrame:
 
 def fact_orphans(spark: SparkSession, stage_root: str) -> DataFrame:
     """Fact customer, product and date keys with no row in their dimension."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     target, source = _customer_sides(spark, stage_root)
     customers = gold.merge_dimension(target, source, CUSTOMERS, RUN_TS)
     return _fact_orphans(
@@ -234,80 +234,80 @@ def fact_orphans(spark: SparkSession, stage_root: str) -> DataFrame:
 
 def stage_file_inventory(spark: SparkSession, stage_root: str) -> DataFrame:
     """Every delivered file with its entity, arrival time and row count."""
-    return audits.stage_file_inventory(Stage(spark, stage_root))
+    return audits.stage_file_inventory(open_stage(spark, stage_root))
 
 
 def products_schema_drift(spark: SparkSession, stage_root: str) -> DataFrame:
     """Delivered type of each product field, with rows and files per type."""
-    return audits.schema_drift(Stage(spark, stage_root), PRODUCTS)
+    return audits.schema_drift(open_stage(spark, stage_root), PRODUCTS)
 
 
 def strict_cast_failures(spark: SparkSession, stage_root: str) -> DataFrame:
     """Delivered numeric values a strict cast rejects (the quarantine list)."""
-    return audits.strict_cast_failures(Stage(spark, stage_root))
+    return audits.strict_cast_failures(open_stage(spark, stage_root))
 
 
 def order_date_parse_audit(spark: SparkSession, stage_root: str) -> DataFrame:
     """Each distinct delivered date text with its lenient reading and count."""
-    return audits.date_parse_audit(Stage(spark, stage_root).group("order_feed"))
+    return audits.date_parse_audit(open_stage(spark, stage_root).group("order_feed"))
 
 
 def duplicate_delivery_report(spark: SparkSession, stage_root: str) -> DataFrame:
     """Exact repeated rows per feed, within a file and across files."""
-    return audits.duplicate_delivery_report(Stage(spark, stage_root))
+    return audits.duplicate_delivery_report(open_stage(spark, stage_root))
 
 
 def default_fill_audit(spark: SparkSession, stage_root: str) -> DataFrame:
     """Delivered values replaced by a default, per silver table and column."""
-    return audits.default_fill_audit(Stage(spark, stage_root))
+    return audits.default_fill_audit(open_stage(spark, stage_root))
 
 
 def data_freshness(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFrame:
     """Files, rows, last arrival and hours behind the run time, per entity."""
-    return audits.data_freshness(Stage(spark, stage_root), run_ts)
+    return audits.data_freshness(open_stage(spark, stage_root), run_ts)
 
 
 def late_arriving_orders(spark: SparkSession, stage_root: str) -> DataFrame:
     """Header rows that landed more than seven days after their order date."""
-    return audits.late_arriving_orders(Stage(spark, stage_root).group("order_feed"))
+    return audits.late_arriving_orders(open_stage(spark, stage_root).group("order_feed"))
 
 
 def customer_id_case_collisions(spark: SparkSession, stage_root: str) -> DataFrame:
     """Customer ids spelt in different letter case across customers and orders."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return audits.customer_id_case_collisions(stage.group("customer_feed"), stage.group("order_feed"))
 
 
 def orders_latest_version(spark: SparkSession, stage_root: str) -> DataFrame:
     """One current header per order, with its number of deliveries."""
-    return orders.orders_latest_version(Stage(spark, stage_root).group("order_feed"))
+    return orders.orders_latest_version(open_stage(spark, stage_root).group("order_feed"))
 
 
 # --- order header reports -------------------------------------------------------
 
 def late_shipments(spark: SparkSession, stage_root: str) -> DataFrame:
     """Current orders shipped after their required date."""
-    return orders.late_shipments(Stage(spark, stage_root).group("order_feed"))
+    return orders.late_shipments(open_stage(spark, stage_root).group("order_feed"))
 
 
 def unshipped_orders(spark: SparkSession, stage_root: str, run_date=RUN_TS[:10]) -> DataFrame:
     """Current orders without a readable shipment date, with days open."""
-    return orders.unshipped_orders(Stage(spark, stage_root).group("order_feed"), run_date)
+    return orders.unshipped_orders(open_stage(spark, stage_root).group("order_feed"), run_date)
 
 
 def freight_by_shipper(spark: SparkSession, stage_root: str) -> DataFrame:
     """Orders and freight per shipper over current headers."""
-    return orders.freight_by_shipper(Stage(spark, stage_root).group("order_feed"))
+    return orders.freight_by_shipper(open_stage(spark, stage_root).group("order_feed"))
 
 
 def shipping_lead_time(spark: SparkSession, stage_root: str) -> DataFrame:
     """Days from order to shipment per shipper."""
-    return orders.shipping_lead_time(Stage(spark, stage_root).group("order_feed"))
+    return orders.shipping_lead_time(open_stage(spark, stage_root).group("order_feed"))
 
 
 def late_shipment_risk(spark: SparkSession, stage_root: str) -> DataFrame:
     """Chance each open order ships late, from a model of past orders."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return orders.late_shipment_risk(stage.group("order_feed"), _lines(stage))
 
 
@@ -315,118 +315,118 @@ def late_shipment_risk(spark: SparkSession, stage_root: str) -> DataFrame:
 
 def sales_by_month(spark: SparkSession, stage_root: str) -> DataFrame:
     """Orders, lines, units, gross and net per month of order date."""
-    return sales.sales_by_month(_lines(Stage(spark, stage_root)))
+    return sales.sales_by_month(_lines(open_stage(spark, stage_root)))
 
 
 def sales_by_product(spark: SparkSession, stage_root: str) -> DataFrame:
     """Lines, orders, units, gross and net per product."""
-    return sales.sales_by_product(_lines(Stage(spark, stage_root)))
+    return sales.sales_by_product(_lines(open_stage(spark, stage_root)))
 
 
 def sales_by_customer(spark: SparkSession, stage_root: str) -> DataFrame:
     """Orders, lines, amounts and first/last date key per ordering customer."""
-    return sales.sales_by_customer(_lines(Stage(spark, stage_root)))
+    return sales.sales_by_customer(_lines(open_stage(spark, stage_root)))
 
 
 def sales_by_ship_country(spark: SparkSession, stage_root: str) -> DataFrame:
     """Orders, lines and net per destination country."""
-    return sales.sales_by_ship_country(_lines(Stage(spark, stage_root)))
+    return sales.sales_by_ship_country(_lines(open_stage(spark, stage_root)))
 
 
 def sales_by_category(spark: SparkSession, stage_root: str) -> DataFrame:
     """Sales per product category from the product dimension."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return sales.sales_by_category(_lines(stage), _product_dimension(stage))
 
 
 def sales_by_supplier(spark: SparkSession, stage_root: str) -> DataFrame:
     """Sales per supplier from the product dimension."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return sales.sales_by_supplier(_lines(stage), _product_dimension(stage))
 
 
 def sales_by_employee_year(spark: SparkSession, stage_root: str) -> DataFrame:
     """Orders and net per sales employee and year."""
-    return sales.sales_by_employee_year(_lines(Stage(spark, stage_root)))
+    return sales.sales_by_employee_year(_lines(open_stage(spark, stage_root)))
 
 
 def sales_by_weekday(spark: SparkSession, stage_root: str) -> DataFrame:
     """Lines and net per day of week, from the calendar dimension."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return sales.sales_by_weekday(_lines(stage), _calendar(stage))
 
 
 def discount_impact(spark: SparkSession, stage_root: str) -> DataFrame:
     """Lines, gross, net and discount given away per discount level."""
-    return sales.discount_impact(_lines(Stage(spark, stage_root)))
+    return sales.discount_impact(_lines(open_stage(spark, stage_root)))
 
 
 def sales_rollup_country_year(spark: SparkSession, stage_root: str) -> DataFrame:
     """Net per country and year with country subtotals and a grand total."""
-    return sales.sales_rollup_country_year(_lines(Stage(spark, stage_root)))
+    return sales.sales_rollup_country_year(_lines(open_stage(spark, stage_root)))
 
 
 def top_products_per_month(spark: SparkSession, stage_root: str) -> DataFrame:
     """Ten best-selling products by net per month."""
-    return sales.top_products_per_month(_lines(Stage(spark, stage_root)))
+    return sales.top_products_per_month(_lines(open_stage(spark, stage_root)))
 
 
 def top_customers(spark: SparkSession, stage_root: str) -> DataFrame:
     """The hundred customers with the highest net."""
-    return sales.top_customers(_lines(Stage(spark, stage_root)))
+    return sales.top_customers(_lines(open_stage(spark, stage_root)))
 
 
 def top_products_per_customer(spark: SparkSession, stage_root: str) -> DataFrame:
     """Each customer's three most-bought products by units."""
-    return sales.top_products_per_customer(_lines(Stage(spark, stage_root)))
+    return sales.top_products_per_customer(_lines(open_stage(spark, stage_root)))
 
 
 def product_rank_in_category(spark: SparkSession, stage_root: str) -> DataFrame:
     """Dense rank and share of each product within its category."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return sales.product_rank_in_category(_lines(stage), _product_dimension(stage))
 
 
 def abc_product_classes(spark: SparkSession, stage_root: str) -> DataFrame:
     """A, B and C classes by cumulative share of net sales."""
-    return sales.abc_product_classes(_lines(Stage(spark, stage_root)))
+    return sales.abc_product_classes(_lines(open_stage(spark, stage_root)))
 
 
 def running_net_by_product(spark: SparkSession, stage_root: str) -> DataFrame:
     """Monthly net per product and its running total."""
-    return sales.running_net_by_product(_lines(Stage(spark, stage_root)))
+    return sales.running_net_by_product(_lines(open_stage(spark, stage_root)))
 
 
 def moving_avg_daily_net(spark: SparkSession, stage_root: str) -> DataFrame:
     """Daily net over every calendar day with a seven-day trailing mean."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return sales.moving_avg_daily_net(_lines(stage), _calendar(stage))
 
 
 def yoy_monthly_growth(spark: SparkSession, stage_root: str) -> DataFrame:
     """Each month's net against the same month a year earlier."""
-    return sales.yoy_monthly_growth(_lines(Stage(spark, stage_root)))
+    return sales.yoy_monthly_growth(_lines(open_stage(spark, stage_root)))
 
 
 def basket_size_by_month(spark: SparkSession, stage_root: str) -> DataFrame:
     """Lines, units and net per order, per month."""
-    return sales.basket_size_by_month(_lines(Stage(spark, stage_root)))
+    return sales.basket_size_by_month(_lines(open_stage(spark, stage_root)))
 
 
 def price_deviation_lines(spark: SparkSession, stage_root: str) -> DataFrame:
     """Lines charged more than 5% away from the list price."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return sales.price_deviation_lines(_lines(stage), _product_dimension(stage))
 
 
 def product_pairs(spark: SparkSession, stage_root: str) -> DataFrame:
     """Product pairs bought together in at least five orders, with lift."""
-    return sales.product_pairs(_lines(Stage(spark, stage_root)))
+    return sales.product_pairs(_lines(open_stage(spark, stage_root)))
 
 
 def restated_monthly_net(spark: SparkSession, stage_root: str) -> DataFrame:
     """How late lines and headers restate each month's net after its close."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return restatement.restated_monthly_net(_lines(stage), stage.group("order_feed"))
 
 
@@ -434,44 +434,44 @@ def restated_monthly_net(spark: SparkSession, stage_root: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, stage_root: str, run_date=RUN_TS[:10]) -> DataFrame:
     """Recency, frequency and monetary value per customer."""
-    return customers.customer_rfm(_lines(Stage(spark, stage_root)), run_date)
+    return customers.customer_rfm(_lines(open_stage(spark, stage_root)), run_date)
 
 
 def customer_cohort_retention(spark: SparkSession, stage_root: str) -> DataFrame:
     """Active customers per first-order cohort and months since."""
-    return customers.customer_cohort_retention(_lines(Stage(spark, stage_root)))
+    return customers.customer_cohort_retention(_lines(open_stage(spark, stage_root)))
 
 
 def new_vs_returning_customers(spark: SparkSession, stage_root: str) -> DataFrame:
     """First-time and returning customers and their net per month."""
-    return customers.new_vs_returning_customers(_lines(Stage(spark, stage_root)))
+    return customers.new_vs_returning_customers(_lines(open_stage(spark, stage_root)))
 
 
 def lapsed_customers(spark: SparkSession, stage_root: str) -> DataFrame:
     """Customers with no order in the 180 days before the latest order date."""
-    return customers.lapsed_customers(_lines(Stage(spark, stage_root)))
+    return customers.lapsed_customers(_lines(open_stage(spark, stage_root)))
 
 
 def customer_order_gaps(spark: SparkSession, stage_root: str) -> DataFrame:
     """Mean and longest gap between a customer's consecutive order dates."""
-    return customers.customer_order_gaps(_lines(Stage(spark, stage_root)))
+    return customers.customer_order_gaps(_lines(open_stage(spark, stage_root)))
 
 
 def customer_segments(spark: SparkSession, stage_root: str, run_date=RUN_TS[:10]) -> DataFrame:
     """Behaviour segments from k-means over recency, frequency and monetary value."""
-    return customers.customer_segments(_lines(Stage(spark, stage_root)), run_date)
+    return customers.customer_segments(_lines(open_stage(spark, stage_root)), run_date)
 
 
 def customer_identity_clusters(spark: SparkSession, stage_root: str) -> DataFrame:
     """Customer ids linked by a shared phone or fax number, transitively."""
-    return customers.customer_identity_clusters(Stage(spark, stage_root).group("customer_feed"))
+    return customers.customer_identity_clusters(open_stage(spark, stage_root).group("customer_feed"))
 
 
 # --- products -------------------------------------------------------------------------
 
 def reorder_alerts(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFrame:
     """Active products whose stock plus units on order is at or below reorder level."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     source = _product_dimension(stage)
     dim = gold.merge_dimension(gold.empty_dimension(spark, PRODUCTS), source, PRODUCTS, run_ts)
     return products.reorder_alerts(dim)
@@ -479,14 +479,14 @@ def reorder_alerts(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataF
 
 def stale_product_stock(spark: SparkSession, stage_root: str) -> DataFrame:
     """Products whose dimension stock lags the latest delivery."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     hashed = layers.hashed_deliveries(stage, PRODUCTS)
     return products.stale_product_stock(gold.replay_dimension(None, hashed, PRODUCTS), hashed)
 
 
 def product_demand_forecast(spark: SparkSession, stage_root: str) -> DataFrame:
     """Weekly units per product for the coming four weeks."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return products.product_demand_forecast(_lines(stage), _product_dimension(stage))
 
 
@@ -494,17 +494,17 @@ def product_demand_forecast(spark: SparkSession, stage_root: str) -> DataFrame:
 
 def approx_distinct_customers_per_month(spark: SparkSession, stage_root: str) -> DataFrame:
     """Estimated distinct ordering customers per month (HyperLogLog++)."""
-    return approx.approx_distinct_customers_per_month(_lines(Stage(spark, stage_root)))
+    return approx.approx_distinct_customers_per_month(_lines(open_stage(spark, stage_root)))
 
 
 def order_value_quantiles_approx(spark: SparkSession, stage_root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order net value."""
-    return approx.order_value_quantiles_approx(_lines(Stage(spark, stage_root)))
+    return approx.order_value_quantiles_approx(_lines(open_stage(spark, stage_root)))
 
 
 def approx_top_products(spark: SparkSession, stage_root: str) -> DataFrame:
     """Products on at least 1% of all order lines, with their line share."""
-    return approx.approx_top_products(Stage(spark, stage_root).group("order_detail_feed"))
+    return approx.approx_top_products(open_stage(spark, stage_root).group("order_detail_feed"))
 
 
 # --- whole refresh --------------------------------------------------------------------
@@ -512,7 +512,7 @@ def approx_top_products(spark: SparkSession, stage_root: str) -> DataFrame:
 def hourly_refresh(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFrame:
     """One whole refresh into a fresh folder, starting from the inherited
     customer dimension; returns each written table's row count."""
-    stage = Stage(spark, stage_root)
+    stage = open_stage(spark, stage_root)
     return refresh.hourly_refresh(
         spark, stage_root, fresh_folder(spark, "refresh"), run_ts, customer_start=legacy_customer_dimension(stage)
     )
@@ -528,4 +528,4 @@ def customer_attribute_changes(spark: SparkSession, stage_root: str) -> DataFram
 
 def order_header_conflicts(spark: SparkSession, stage_root: str) -> DataFrame:
     """Orders whose delivered header versions disagree, and on which fields."""
-    return audits.order_header_conflicts(Stage(spark, stage_root).group("order_feed"))
+    return audits.order_header_conflicts(open_stage(spark, stage_root).group("order_feed"))

@@ -9,9 +9,14 @@ is read on its own, with the schema its files declare, never a merged one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
 
-from larder.schemas import DELIVERY_COLUMNS, ENTITIES, Entity
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from pyspark.sql import functions as F
+
+from larder.schemas import ARRIVAL_COLUMN, DELIVERED_SCHEMAS, DELIVERY_COLUMNS, ENTITIES, FILE_COLUMN, STAGE_FOLDERS, Entity
+from larder.sources.tables import path_exists
 
 
 class Stage:
@@ -43,6 +48,59 @@ class Stage:
         return self.spark.read.parquet(self.path(name))
 
 
+class FileStage(Stage):
+    """A stage laid out as delivery files: one folder per exporter
+    (``customers``, ``products``, ``products_legacy``, ``orders``,
+    ``order_details``) holding Parquet files at any depth.
+
+    Rows that do not carry their file name and arrival time get them from
+    Spark's file metadata: the path relative to the stage root and the
+    file's modification time.  An exporter folder without files reads as an
+    empty table with the exporter's declared schema; a missing stage root is
+    an error.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        if not path_exists(spark, self.root):
+            raise FileNotFoundError(f"stage root {self.root} does not exist")
+
+    def path(self, group: str) -> str:
+        return f"{self.root}/{STAGE_FOLDERS.get(group, group)}"
+
+    def group(self, name: str, spread: bool = False) -> DataFrame:
+        folder = self.path(name)
+        if not _has_files(self.spark, folder):
+            return self.spark.createDataFrame([], DELIVERED_SCHEMAS[name])
+        df = self.spark.read.option("recursiveFileLookup", "true").parquet(folder)
+        if FILE_COLUMN not in df.columns:
+            df = df.withColumn(FILE_COLUMN, file_lineage_from_metadata(self.root))
+        if ARRIVAL_COLUMN not in df.columns:
+            df = df.withColumn(ARRIVAL_COLUMN, F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+        return spread_small_input(df) if spread else df
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    if not path_exists(spark, folder):
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.listFiles(hpath, True).hasNext())
+
+
+def file_lineage_from_metadata(root: str) -> Column:
+    """The path of each row's file relative to ``root``."""
+    path = F.col("_metadata.file_path")
+    prefix = root.rstrip("/")
+    local = prefix.removeprefix("file:")
+    rel = F.regexp_replace(path, "^(file:)?" + re.escape(local) + "/", "")
+    return rel
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it has fewer splits than cores.
 
@@ -62,6 +120,14 @@ def business_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in DELIVERY_COLUMNS]
 
 
+def open_stage(spark: SparkSession, root: str) -> Stage:
+    """The stage at ``root``: one table per exporter when the customer
+    exporter's table is there, else folders of delivery files."""
+    if path_exists(spark, f"{root.rstrip('/')}/customer_feed.parquet"):
+        return Stage(spark, root)
+    return FileStage(spark, root)
+
+
 def stage_scan(spark: SparkSession, root: str, entity: str) -> list[DataFrame]:
     """Read every file group of ``entity`` under ``root``, no schema declared."""
-    return Stage(spark, root).groups(entity)
+    return open_stage(spark, root).groups(entity)

@@ -211,3 +211,36 @@ def test_customer_attribute_changes_match_python(spark, data_dir):
         if target[k][a] != new[a]
     )
     assert got == want
+
+
+def test_file_stage_takes_lineage_from_file_metadata(spark, out_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from larder.sources.stage import FileStage, open_stage
+
+    # Made-up delivery files without file or arrival columns, as an exporter
+    # would land them; the products folder exists but is empty.
+    rows = [
+        ("customers/2024/01/a.parquet", {"customer_id": ["ab1", None], "city": ["Lyon", "Köln"]}),
+        ("customers/2024/02/b.parquet", {"customer_id": ["AB1"], "city": [None]}),
+    ]
+    for rel, cols in rows:
+        path = os.path.join(out_dir, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        pq.write_table(pa.table(cols, schema=pa.schema([("customer_id", pa.string()), ("city", pa.string())])), path)
+        stamp = dt.datetime(2024, 1, 1).timestamp()
+        os.utime(path, (stamp, stamp))
+    os.makedirs(os.path.join(out_dir, "products"))
+    stage = open_stage(spark, out_dir)
+    assert isinstance(stage, FileStage)
+    bronze = layers.bronze(stage, CUSTOMERS, "2024-08-01 00:00:00")
+    assert sorted(r.filename for r in bronze.collect()) == sorted(["customers/2024/01/a.parquet"] * 2 + ["customers/2024/02/b.parquet"])
+    silver = {(r.customer_id, r.city, r.company_name) for r in layers.silver(bronze, CUSTOMERS).collect()}
+    assert silver == {("AB1", "LYON", "N/A"), ("N/A", "KÖLN", "N/A"), ("AB1", "N/A", "N/A")}
+    assert stage.group("customer_feed").select("landed_at").distinct().count() == 1
+    assert layers.bronze(stage, PRODUCTS).count() == 0
+    with pytest.raises(FileNotFoundError):
+        FileStage(spark, os.path.join(out_dir, "missing"))

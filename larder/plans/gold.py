@@ -88,3 +88,41 @@ def attribute_changes(target: DataFrame, source: DataFrame, entity: Entity) -> D
     ])
     changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
     return updated.select(key, F.inline(changed))
+
+
+# Reference SQL (DuckDB dialect) over the delivered tables: ``product_dim``
+# holds the product dimension built from all deliveries of both exporters.
+# DuckDB upper-cases ß to ẞ; full Unicode case mapping (Spark's) gives SS,
+# hence the replace.
+PRODUCT_DIM_CTE_SQL = """
+WITH product_rows AS (
+  SELECT coalesce(CAST(product_id AS VARCHAR), 'N/A') AS product_id,
+         coalesce(replace(upper(product_name), 'ẞ', 'SS'), 'N/A') AS product_name,
+         coalesce(CAST(supplier_id AS VARCHAR), 'N/A') AS supplier_id,
+         coalesce(CAST(category_id AS VARCHAR), 'N/A') AS category_id,
+         coalesce(quantity_per_unit, 'N/A') AS quantity_per_unit,
+         coalesce(CAST(unit_price AS DOUBLE), 0.0) AS unit_price,
+         CAST(coalesce(units_in_stock, 0) AS BIGINT) AS units_in_stock,
+         CAST(coalesce(units_on_order, 0) AS BIGINT) AS units_on_order,
+         CAST(coalesce(reorder_level, 0) AS BIGINT) AS reorder_level,
+         coalesce(upper(CAST(discontinued AS VARCHAR)), 'N/A') AS discontinued,
+         src_file, landed_at
+  FROM product_feed
+  UNION ALL
+  SELECT coalesce(product_id, 'N/A'), coalesce(replace(upper(product_name), 'ẞ', 'SS'), 'N/A'),
+         coalesce(supplier_id, 'N/A'), coalesce(category_id, 'N/A'), coalesce(quantity_per_unit, 'N/A'),
+         coalesce(CAST(unit_price AS DOUBLE), 0.0), CAST(round(coalesce(CAST(units_in_stock AS DECIMAL(38, 10)), 0)) AS BIGINT),
+         CAST(round(coalesce(CAST(units_on_order AS DECIMAL(38, 10)), 0)) AS BIGINT),
+         CAST(round(coalesce(CAST(reorder_level AS DECIMAL(38, 10)), 0)) AS BIGINT),
+         coalesce(upper(discontinued), 'N/A'), src_file, landed_at
+  FROM product_feed_legacy
+), product_hashed AS (
+  SELECT *, md5(concat_ws('|', product_name, supplier_id, category_id, CAST(unit_price AS VARCHAR), discontinued)) AS hash_diff
+  FROM product_rows
+), product_dim AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY landed_at DESC, src_file DESC, hash_diff DESC) AS rn
+    FROM product_hashed
+  ) WHERE rn = 1
+)
+"""

@@ -92,3 +92,12 @@ def product_demand_forecast(lines: DataFrame, products: DataFrame, history_weeks
     out = out.withColumn("suggested_reorder_level", F.ceil(F.sum("forecast_units").over(per_key)).cast("bigint"))
     names = products.select("product_id", "product_name", F.col("reorder_level").alias("current_reorder_level"))
     return out.join(names, "product_id", "left")
+
+
+# Reference SQL (DuckDB dialect) over ``product_dim`` (``gold.PRODUCT_DIM_CTE_SQL``).
+REORDER_ALERTS_SQL = """
+SELECT product_id, product_name, units_in_stock, units_on_order, reorder_level,
+       reorder_level - units_in_stock - units_on_order AS shortfall
+FROM product_dim
+WHERE discontinued NOT IN ('TRUE', '1') AND reorder_level > 0 AND units_in_stock + units_on_order <= reorder_level
+"""

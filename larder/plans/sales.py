@@ -494,3 +494,35 @@ SELECT CAST(isodow(order_date) AS BIGINT) AS day_of_week, strftime(order_date, '
        isodow(order_date) >= 6 AS is_weekend, count(*) AS n_lines, sum(net_amount) AS net_amount
 FROM fact WHERE date_key IS NOT NULL GROUP BY 1, 2, 3
 """
+
+# Reports over ``fact`` and ``product_dim`` (``gold.PRODUCT_DIM_CTE_SQL``),
+# the two common tables joined into one WITH clause.
+SALES_BY_CATEGORY_SQL = """
+, per AS (SELECT product_id, count(*) AS n_lines, sum(quantity) AS units, sum(net_amount) AS net_amount FROM fact GROUP BY 1)
+SELECT coalesce(d.category_id, 'N/A') AS category_id, count(*) AS n_products, CAST(sum(n_lines) AS BIGINT) AS n_lines,
+       CAST(sum(units) AS BIGINT) AS units, sum(p.net_amount) AS net_amount
+FROM per p LEFT JOIN product_dim d USING (product_id) GROUP BY 1
+"""
+
+SALES_BY_SUPPLIER_SQL = """
+, per AS (SELECT product_id, count(*) AS n_lines, sum(gross_amount) AS gross_amount, sum(net_amount) AS net_amount FROM fact GROUP BY 1)
+SELECT coalesce(d.supplier_id, 'N/A') AS supplier_id, count(*) AS n_products, CAST(sum(n_lines) AS BIGINT) AS n_lines,
+       sum(p.gross_amount) AS gross_amount, sum(p.net_amount) AS net_amount
+FROM per p LEFT JOIN product_dim d USING (product_id) GROUP BY 1
+"""
+
+PRODUCT_RANK_IN_CATEGORY_SQL = """
+, per AS (SELECT f.product_id, coalesce(any_value(d.category_id), 'N/A') AS category_id, sum(f.net_amount) AS net_amount
+          FROM fact f LEFT JOIN product_dim d USING (product_id) GROUP BY 1)
+SELECT category_id, product_id, net_amount,
+       CAST(dense_rank() OVER (PARTITION BY category_id ORDER BY round(net_amount, 2) DESC) AS INTEGER) AS category_rank,
+       CASE WHEN sum(net_amount) OVER (PARTITION BY category_id) <> 0
+            THEN net_amount / sum(net_amount) OVER (PARTITION BY category_id) END AS category_share
+FROM per
+"""
+
+PRICE_DEVIATION_LINES_SQL = """
+SELECT f.order_id, f.product_id, f.unit_price, d.unit_price AS list_price, f.unit_price / d.unit_price AS ratio
+FROM fact f JOIN product_dim d USING (product_id)
+WHERE d.unit_price > 0 AND f.unit_price > 0 AND abs(f.unit_price - d.unit_price) > 0.05 * d.unit_price
+"""

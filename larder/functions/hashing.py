@@ -26,14 +26,3 @@ def delimited_concat(cols: Sequence[Column], sep: str = HASH_SEPARATOR) -> Colum
 def hash_diff(cols: Sequence[Column]) -> Column:
     """Lower-case hex MD5 of the UTF-8 text of ``delimited_concat(cols)``."""
     return F.md5(delimited_concat(cols))
-
-
-def tracked_columns(df_cols: Sequence[str], tracked: Sequence[str], types: dict | None = None) -> list[Column]:
-    """Tracked columns in order, doubles rendered with ``number_text``."""
-    out = []
-    for name in tracked:
-        c = F.col(name)
-        if types and types.get(name) == "double":
-            c = number_text(c)
-        out.append(c)
-    return out

@@ -24,9 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from larder.functions.clean import TypedFields, clean_field
 from larder.plans import star
-from larder.schemas import ARRIVAL_COLUMN, DELIVERED_SCHEMAS, FACT_SCHEMA, FILE_COLUMN, ORDER_DETAILS
+from larder.schemas import DELIVERED_SCHEMAS, FACT_SCHEMA
 from larder.sources.bronze import pack_group
 from larder.sources.tables import conform_to_schema, path_exists
 from larder.streaming.sources import run_available, stage_stream

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from larder.jobs import RUN_TS, legacy_customer_dimension
 from larder.plans.refresh import RefreshFailed, hourly_refresh
-from larder.schemas import CUSTOMERS
+from larder.schemas import CUSTOMERS, PRODUCTS
 from larder.sources.stage import Stage
 from larder.sources.tables import Warehouse
 
@@ -54,3 +54,39 @@ def test_failed_branch_does_not_stop_the_others(spark, small, out_dir):
     assert "gold_dim_products" not in raised.counts
     wh = Warehouse(spark, out)
     assert not wh.exists("silver_products")
+
+
+def _lay_out_as_files(table_stage, file_stage):
+    """Write each delivered table as one Parquet file per delivery file."""
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    for name in ("customer_feed", "product_feed", "product_feed_legacy", "order_feed", "order_detail_feed"):
+        table = pq.read_table(os.path.join(table_stage, f"{name}.parquet"))
+        for src in pc.unique(table.column("src_file")).to_pylist():
+            part = table.filter(pc.equal(table.column("src_file"), src))
+            path = os.path.join(file_stage, src)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            pq.write_table(part, path)
+    legacy = pq.read_table(os.path.join(table_stage, "customer_dim_legacy.parquet"))
+    os.makedirs(os.path.join(file_stage, "customer_dim_legacy"))
+    pq.write_table(legacy, os.path.join(file_stage, "customer_dim_legacy", "part-0.parquet"))
+
+
+def test_refresh_over_delivery_files_equals_refresh_over_tables(spark, small, out_dir):
+    files = os.path.join(out_dir, "files")
+    _lay_out_as_files(small, files)
+    from larder.sources.stage import FileStage, open_stage
+
+    assert isinstance(open_stage(spark, files), FileStage)
+    by_tables = _run(spark, small, os.path.join(out_dir, "from-tables"))
+    start = legacy_customer_dimension(open_stage(spark, files))
+    by_files = {
+        r.table_name: r.n_rows
+        for r in hourly_refresh(spark, files, os.path.join(out_dir, "from-files"), RUN_TS, customer_start=start).collect()
+    }
+    assert by_files == by_tables
+    for name, entity in (("gold_dim_customers", CUSTOMERS), ("gold_dim_products", PRODUCTS)):
+        a = Warehouse(spark, os.path.join(out_dir, "from-tables")).snapshots(name, entity.dimension_schema()).current()
+        b = Warehouse(spark, os.path.join(out_dir, "from-files")).snapshots(name, entity.dimension_schema()).current()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

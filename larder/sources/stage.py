@@ -69,10 +69,41 @@ class FileStage(Stage):
         return f"{self.root}/{STAGE_FOLDERS.get(group, group)}"
 
     def group(self, name: str, spread: bool = False) -> DataFrame:
+        """One exporter's files as one table.  Files may add or lack columns
+        (merged schema); files whose column types clash need ``groups``."""
         folder = self.path(name)
         if not _has_files(self.spark, folder):
             return self.spark.createDataFrame([], DELIVERED_SCHEMAS[name])
-        df = self.spark.read.option("recursiveFileLookup", "true").parquet(folder)
+        df = self.spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(folder)
+        return self._with_lineage(df, spread)
+
+    def groups(self, entity: str | Entity, spread: bool = False) -> list[DataFrame]:
+        """Every exporter's files of an entity, as one table per schema.
+
+        An exporter whose files disagree on a column's type is split into
+        groups of files with one schema each, read and returned separately,
+        so packing them never needs a common type.  The split reads each
+        file's footer, so it is only done when the merged read fails.
+        """
+        spec = ENTITIES[entity] if isinstance(entity, str) else entity
+        out = []
+        for name in spec.feeds:
+            try:
+                out.append(self.group(name, spread))
+            except Exception as exc:
+                if "CANNOT_MERGE_SCHEMAS" not in str(exc):
+                    raise
+                out.extend(self._schema_groups(name, spread))
+        return out
+
+    def _schema_groups(self, name: str, spread: bool) -> list[DataFrame]:
+        by_schema: dict[str, list[str]] = {}
+        for path in _list_files(self.spark, self.path(name)):
+            schema = self.spark.read.parquet(path).schema
+            by_schema.setdefault(schema.json(), []).append(path)
+        return [self._with_lineage(self.spark.read.parquet(*paths), spread) for paths in by_schema.values()]
+
+    def _with_lineage(self, df: DataFrame, spread: bool) -> DataFrame:
         if FILE_COLUMN not in df.columns:
             df = df.withColumn(FILE_COLUMN, file_lineage_from_metadata(self.root))
         if ARRIVAL_COLUMN not in df.columns:
@@ -83,6 +114,21 @@ class FileStage(Stage):
         return self.spark.read.parquet(f"{self.root}/{name}")
 
 
+def _list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Data files under ``folder`` (names starting with '_' or '.' skipped)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(hpath, True)
+    out = []
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            out.append(status.getPath().toString())
+    return sorted(out)
+
+
 def _has_files(spark: SparkSession, folder: str) -> bool:
     if not path_exists(spark, folder):
         return False

@@ -244,3 +244,25 @@ def test_file_stage_takes_lineage_from_file_metadata(spark, out_dir):
     assert layers.bronze(stage, PRODUCTS).count() == 0
     with pytest.raises(FileNotFoundError):
         FileStage(spark, os.path.join(out_dir, "missing"))
+
+
+def test_file_stage_lands_files_whose_types_clash(spark, out_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from larder.sources.stage import open_stage
+
+    # Made-up exporter files: the second delivers the price as text and adds a column.
+    folder = os.path.join(out_dir, "products", "2024")
+    os.makedirs(folder)
+    pq.write_table(pa.table({"product_id": pa.array([1, 2], pa.int64()), "unit_price": pa.array([1.5, None])}),
+                   os.path.join(folder, "a.parquet"))
+    pq.write_table(pa.table({"product_id": pa.array([3], pa.int64()), "unit_price": ["7"], "note": ["x"]}),
+                   os.path.join(folder, "b.parquet"))
+    stage = open_stage(spark, out_dir)
+    bronze = layers.bronze(stage, PRODUCTS, "2024-08-01 00:00:00")
+    assert bronze.count() == 3
+    silver = {r.product_id: r.unit_price for r in layers.silver(bronze, PRODUCTS).collect()}
+    assert silver == {"1": 1.5, "2": 0.0, "3": 7.0}
+    types = {r.t for r in bronze.select(F.schema_of_variant(F.variant_get("raw", "$.unit_price", "variant")).alias("t")).collect()}
+    assert {"DOUBLE", "STRING"} <= types

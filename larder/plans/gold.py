@@ -31,17 +31,20 @@ def merge_dimension(target: DataFrame, source: DataFrame, entity: Entity, run_ts
     return scd1_merge(target, source, entity.key, entity.dimension_schema(), run_ts)
 
 
-def commit_merge(store: SnapshotStore, target: DataFrame, source: DataFrame, entity: Entity, run_ts=None) -> DataFrame:
+def commit_merge(
+    store: SnapshotStore, target: DataFrame, source: DataFrame, entity: Entity, run_ts=None, with_count: bool = False
+):
     """Merge ``source`` into ``target`` and write the result as the store's
     next snapshot.
 
     The source is computed once and kept (memory, spilling to disk) for
     both the key check and the merge; a lost executor recomputes its part
-    from lineage.
+    from lineage.  ``with_count`` also returns the rows written.
     """
     source = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return store.commit(merge_dimension(target, source, entity, run_ts))
+        written, n = store.commit_counted(merge_dimension(target, source, entity, run_ts))
+        return (written, n) if with_count else written
     finally:
         source.unpersist()
 

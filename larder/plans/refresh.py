@@ -34,17 +34,11 @@ class RefreshFailed(RuntimeError):
         super().__init__(f"refresh failed in {sorted(failures)} ({detail})")
 
 
-def _count(df: DataFrame) -> int:
-    return df.count()
-
-
 def _layers(wh: Warehouse, stage: Stage, entity: Entity, run_ts) -> dict[str, int]:
     counts = {}
     bronze_name, silver_name = f"bronze_{entity.name}", f"silver_{entity.name}"
-    bronze = wh.overwrite(layers.bronze(stage, entity, run_ts), bronze_name)
-    counts[bronze_name] = _count(bronze)
-    silver = wh.overwrite(layers.silver(bronze, entity, run_ts), silver_name)
-    counts[silver_name] = _count(silver)
+    bronze, counts[bronze_name] = wh.overwrite_counted(layers.bronze(stage, entity, run_ts), bronze_name)
+    _, counts[silver_name] = wh.overwrite_counted(layers.silver(bronze, entity, run_ts), silver_name)
     return counts
 
 
@@ -54,8 +48,8 @@ def _dimension(wh: Warehouse, stage: Stage, entity: Entity, run_ts, start: DataF
     if store.current_path() is None and start is not None:
         store.commit(conform_to_schema(start, entity.dimension_schema()))
     source = gold.merge_source(layers.hashed_deliveries(stage, entity), entity)
-    written = gold.commit_merge(store, store.current(), source, entity, run_ts)
-    return {name: _count(written)}
+    _, n = gold.commit_merge(store, store.current(), source, entity, run_ts, with_count=True)
+    return {name: n}
 
 
 def hourly_refresh(
@@ -92,11 +86,11 @@ def hourly_refresh(
                 failures[name] = exc
 
     def calendar():
-        return {"gold_dim_calendar": _count(wh.overwrite(star.dim_calendar(stage.group("order_feed")), "gold_dim_calendar"))}
+        return {"gold_dim_calendar": wh.overwrite_counted(star.dim_calendar(stage.group("order_feed")), "gold_dim_calendar")[1]}
 
     def fact():
         rows = star.fact_orders(stage.group("order_detail_feed"), stage.group("order_feed"), run_ts)
-        return {"gold_fact_orders": _count(wh.overwrite(rows, "gold_fact_orders"))}
+        return {"gold_fact_orders": wh.overwrite_counted(rows, "gold_fact_orders")[1]}
 
     # Calendar and fact need only the order branches; they run side by side.
     star_tables = {}

@@ -10,9 +10,10 @@ A failed run leaves the previous snapshot as the current one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,6 +67,13 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
+    def overwrite_counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
+        """Replace a table and return it with its row count, counted while
+        writing (an observed metric), so no second pass reads it back."""
+        seen = Observation(f"rows_{uuid.uuid4().hex}")
+        self.overwrite(df.observe(seen, F.count(F.lit(1)).alias("n")), name)
+        return self.read(name), int(seen.get["n"])
+
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
@@ -116,7 +124,13 @@ class SnapshotStore:
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next snapshot and return it as written."""
+        return self.commit_counted(df)[0]
+
+    def commit_counted(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """Write ``df`` as the next snapshot; return it and its row count,
+        counted while writing."""
         numbers = self._numbers(finished_only=False)
         path = self._folder((numbers[-1] + 1) if numbers else 1)
-        conform_to_schema(df, self.schema).write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
+        seen = Observation(f"rows_{uuid.uuid4().hex}")
+        conform_to_schema(df, self.schema).observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path), int(seen.get["n"])

@@ -127,7 +127,9 @@ def test_late_shipment_model_beats_guessing_on_held_out_orders(spark, medium):
     feats = _with_log_freight(order_features(headers, star.order_lines(lines_feed, headers))).filter(
         F.col("shipped_late").isNotNull()
     )
-    train, test = feats.randomSplit([0.7, 0.3], seed=11)
+    # A hash of the order id splits the same way on every run, whatever the row order.
+    held_out = F.pmod(F.xxhash64("order_id"), F.lit(10)) < 3
+    train, test = feats.filter(~held_out), feats.filter(held_out)
     model = risk_pipeline().fit(train)
     scored = model.transform(test).withColumn("hit", (F.col("prediction") == F.col("shipped_late")).cast("double"))
     accuracy = scored.agg(F.avg("hit")).first()[0]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import mixing, topk, warc
+from larder.llm import decontaminate, licenses, mixing, topk, warc
 from larder.session import fresh_folder
 
 
@@ -37,3 +37,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     takes, with sources weighing 3, 1, 2 in turn and no document taken more
     than twice."""
     return mixing.mix(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, how many
+    of their words that concerns, and which items."""
+    return decontaminate.benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document states or nearly quotes."""
+    return licenses.license_notices(_table(spark, folder, "documents"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontaminate, licenses, mixing, topk, warc
+from larder.llm import decontaminate, jaccard, licenses, mixing, topk, warc
 from larder.session import fresh_folder
 
 
@@ -48,3 +48,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document states or nearly quotes."""
     return licenses.license_notices(_table(spark, folder, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents whose three-word shingles overlap by nine tenths."""
+    return jaccard.near_duplicates(_table(spark, folder, "documents"), k=3, num=90, den=100)

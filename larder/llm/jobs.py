@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontaminate, jaccard, licenses, mixing, topk, warc
+from larder.llm import decontaminate, jaccard, language, licenses, mixing, topk, toxicity, warc
 from larder.session import fresh_folder
 
 
@@ -53,3 +53,13 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents whose three-word shingles overlap by nine tenths."""
     return jaccard.near_duplicates(_table(spark, folder, "documents"), k=3, num=90, den=100)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document."""
+    return language.languages(_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones."""
+    return toxicity.toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

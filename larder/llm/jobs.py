@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontaminate, jaccard, language, licenses, mixing, topk, toxicity, warc
+from larder.llm import content, decontaminate, jaccard, language, licenses, mixing, templates, topk, toxicity, warc
 from larder.session import fresh_folder
 
 
@@ -63,3 +63,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labelled ones."""
     return toxicity.toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return content.main_texts(_table(spark, folder, "pages"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    docs = templates.without_boilerplate(_table(spark, folder, "documents"))
+    return docs.select("doc_id", "text", "lines", "dropped_lines")

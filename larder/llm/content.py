@@ -73,24 +73,33 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
     return begin, end
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    tokens = _tokens(page or "")
-    begin, end = best_stretch([weights.get(tag, 0.0) if tag else float(len(text.split())) for tag, _, text in tokens])
-    blocks, line, closed = [], [], []
-    for tag, attributes, text in tokens[begin:end]:
+def _shown(tokens: list[tuple[str, str, str]]) -> list[bool]:
+    """Whether each token stands outside menus, notices, adverts and the like."""
+    out, closed = [], []
+    for tag, attributes, _ in tokens:
         name = tag.lstrip("/")
-        if closed:  # inside an element that is no main text: wait for its end
-            if name == closed[0] and name not in EMPTY:
+        if closed:  # inside such an element: wait for its end
+            out.append(False)
+            if name == closed[0]:
                 closed.append(name) if tag == name else closed.pop()
-            continue
-        if not tag:
+        else:
+            if tag and tag == name and name not in EMPTY and not attributes.rstrip().endswith("/") and _aside(tag, attributes):
+                closed = [name]
+            out.append(not closed)
+    return out
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    tokens = _tokens(page or "")
+    shown = _shown(tokens)
+    begin, end = best_stretch([weights.get(t[0], 0.0) if t[0] else float(s and len(t[2].split())) for t, s in zip(tokens, shown)])
+    blocks, line = [], []
+    for (tag, _, text), s in zip(tokens[begin:end], shown[begin:end]):
+        if not tag and s:
             line.append(text)
-            continue
-        if name not in INLINE:
+        elif tag and tag.lstrip("/") not in INLINE:
             blocks.append("".join(line))
             line = []
-        if tag == name and name not in EMPTY and not attributes.rstrip().endswith("/") and _aside(tag, attributes):
-            closed = [name]
     blocks.append("".join(line))
     return " ".join(x for b in blocks if (x := " ".join(html.unescape(b).split())))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from larder.llm.decontaminate import benchmark_hits
 from larder.llm.jaccard import near_duplicates
 from larder.llm.mixing import mixed_documents
-from larder.llm.storage import saved
+from larder.llm.storage import saved, sent_if_small
 from larder.llm.templates import without_boilerplate
 from larder.llm.toxicity import toxicity
 
@@ -23,7 +23,7 @@ from larder.llm.toxicity import toxicity
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` but those whose ``doc_id`` is in ``rejected``.  Documents
     without an id cannot be named there and stay."""
-    return docs.join(saved(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sent_if_small(saved(rejected.select("doc_id").distinct(), "rejected")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,6 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     found = saved(near_duplicates(docs), "near-duplicates")
     kept = _without(docs, found.filter("component_id <> doc_id"))
     repeated = saved(found.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    repeated = sent_if_small(repeated)
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
 

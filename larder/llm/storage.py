@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.session import fresh_folder
 
@@ -16,3 +17,10 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(stored: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """A stored table for a join with much text: sent to every task when it has
+    at most ``most_rows`` rows, so the text need not move; beyond that the
+    planner joins the two sides by shuffling them."""
+    return F.broadcast(stored) if stored.count() <= most_rows else stored

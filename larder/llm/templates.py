@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.bits import hash_filter, may_hold
-from larder.llm.storage import saved
+from larder.llm.storage import saved, sent_if_small
 from larder.llm.words import SPACED, STEP, Words, mixed, words
 
 LEADING = 3  # words on the way down the tree
@@ -117,7 +117,7 @@ def without_boilerplate(docs: DataFrame, least_docs: int = 10, least_words: int
     all_lines = F.split("text", "\n", -1)
     kept = F.filter(all_lines, lambda x, i: ~F.array_contains("_drop", i))
     text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(hit, text_print == F.col("_print"), "left").select(
+    return docs.join(sent_if_small(hit), text_print == F.col("_print"), "left").select(
         *[text.alias("text") if c == "text" else docs[c] for c in docs.columns],
         F.coalesce(F.size(all_lines), F.lit(0)).alias("lines"), F.coalesce(F.size("_drop"), F.lit(0)).alias("dropped_lines"),
     )

@@ -30,12 +30,16 @@ def _leaves(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of each line with words: its row, first word, number of words, and its
     leaves, one for each stretch that may vary and one where none does."""
     digit = np.concatenate(([0], np.cumsum((w.data >= 48) & (w.data <= 57))))
-    h = np.where(digit[w.end] > digit[w.start], np.uint64(1), w.hash)
+    field = digit[w.end] > digit[w.start]
+    h = w.hash
     line = np.concatenate(([0], np.cumsum(w.data == 10)))[w.start]
     first = np.flatnonzero(np.concatenate(([True], (line[1:] != line[:-1]) | (w.row[1:] != w.row[:-1])))) if len(h) else np.zeros(0, np.int64)
     n = np.diff(np.append(first, len(h)))
     place = np.arange(len(h)) - np.repeat(first, n)
     of = np.repeat(np.arange(len(first)), n)
+    # A line that is mostly numbers has no wording to recognise it by.
+    worded = 2 * np.bincount(of, field, minlength=len(first)) <= n
+    h = np.where(field & worded[of], np.uint64(1), h)
     h = mixed(h + mixed(place.astype(np.uint64) * np.uint64(STEP)))
     rest = np.maximum(1, n[of] - LEADING)
     stretch = np.where(place < LEADING, STRETCHES, (place - LEADING) * STRETCHES // rest)
@@ -44,7 +48,7 @@ def _leaves(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         if len(first):
             sums[s] = np.add.reduceat(np.where(stretch == s, h, np.uint64(0)), first)
     total = sums.sum(axis=0) + n.astype(np.uint64)
-    leaves = np.stack([mixed(total), *(mixed(total - sums[s] + np.uint64(s + 1) * np.uint64(STEP)) for s in range(STRETCHES))])
+    leaves = np.stack([mixed(total), *(mixed(total - sums[s] + np.uint64((s + 1) * STEP % 2**64)) for s in range(STRETCHES))])
     # In a short line a varying stretch would leave too little that is fixed.
     leaves[1:, n < LEADING + 2 * STRETCHES] = leaves[0, n < LEADING + 2 * STRETCHES]
     return w.row[first], first, n, leaves

@@ -47,12 +47,13 @@ def stale_product_stock(replayed: DataFrame, hashed: DataFrame) -> DataFrame:
     )
 
 
-def product_demand_forecast(lines: DataFrame, products: DataFrame, history_weeks: int = 12, horizon: int = 4) -> DataFrame:
+def product_demand_forecast(lines: DataFrame, products: DataFrame, horizon: int = 4) -> DataFrame:
     """Weekly units per product for the next ``horizon`` weeks.
 
-    A least-squares line is fitted to each product's weekly units over the
-    last ``history_weeks`` weeks before the latest week with sales (weeks
-    without sales count as 0) and extended forward, never below 0.  The
+    A least-squares line is fitted to each product's weekly units over all
+    weeks from the first to the latest week with any sales (weeks without
+    sales count as 0) and extended forward, never below 0.  Every product with
+    a dated sale gets a forecast.  The
     zero weeks enter the sums in closed form, so only weeks with sales are
     ever materialised.  ``suggested_reorder_level`` is the forecast units of
     the whole horizon.
@@ -64,22 +65,22 @@ def product_demand_forecast(lines: DataFrame, products: DataFrame, history_weeks
         .agg(F.sum("quantity").cast("double").alias("units"))
     )
     last_week = weekly.select(F.max("week_start")).scalar()
-    n = float(history_weeks)
-    x = (F.lit(history_weeks - 1) - F.floor(F.datediff(last_week, F.col("week_start")) / 7)).cast("double")
-    recent = weekly.withColumn("x", x).filter(F.col("x") >= 0)
+    first_week = weekly.select(F.min("week_start")).scalar()
+    n = (F.floor(F.datediff(last_week, first_week) / 7) + 1).cast("double")
+    x = F.floor(F.datediff(F.col("week_start"), first_week) / 7).cast("double")
     sum_x = n * (n - 1) / 2
     sum_xx = (n - 1) * n * (2 * n - 1) / 6
-    fitted = recent.groupBy("product_id").agg(F.sum("units").alias("sy"), F.sum(F.col("x") * F.col("units")).alias("sxy"))
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sum_x) * F.col("sy")) / F.lit(n * sum_xx - sum_x * sum_x)
-    intercept = (F.col("sy") - slope * F.lit(sum_x)) / F.lit(n)
+    fitted = weekly.withColumn("x", x).groupBy("product_id").agg(F.sum("units").alias("sy"), F.sum(F.col("x") * F.col("units")).alias("sxy"))
+    slope = F.coalesce(F.try_divide(n * F.col("sxy") - sum_x * F.col("sy"), n * sum_xx - sum_x * sum_x), F.lit(0.0))
+    intercept = (F.col("sy") - slope * sum_x) / n
     per_product = fitted.select(
         "product_id",
-        (F.col("sy") / F.lit(n)).alias("avg_weekly_units"),
+        (F.col("sy") / n).alias("avg_weekly_units"),
         slope.alias("trend_per_week"),
         intercept.alias("_intercept"),
     )
     steps = per_product.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    forecast = F.greatest(F.col("_intercept") + F.col("trend_per_week") * (F.lit(history_weeks - 1) + F.col("horizon")), F.lit(0.0))
+    forecast = F.greatest(F.col("_intercept") + F.col("trend_per_week") * (n - 1 + F.col("horizon")), F.lit(0.0))
     out = steps.select(
         "product_id",
         F.date_add(last_week, F.col("horizon") * 7).alias("week_start"),

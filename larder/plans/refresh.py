@@ -98,19 +98,17 @@ def hourly_refresh(
         rows = star.fact_orders(stage.group("order_detail_feed"), stage.group("order_feed"), run_ts)
         return {"gold_fact_orders": _count(wh.overwrite(rows, "gold_fact_orders"))}
 
-    # Calendar and fact need only the order branches; they run side by side.
-    star_tables = {}
-    if ORDERS.name not in failures:
-        star_tables["gold_dim_calendar"] = calendar
-        if ORDER_DETAILS.name not in failures:
-            star_tables["gold_fact_orders"] = fact
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        futures = {name: pool.submit(job) for name, job in star_tables.items()}
-        for name, fut in futures.items():
-            try:
-                counts.update(fut.result())
-            except Exception as exc:
-                failures[name] = exc
+    # The calendar needs the orders; the fact needs every entity and the calendar.
+    for name, job, needs in (
+        ("gold_dim_calendar", calendar, {ORDERS.name}),
+        ("gold_fact_orders", fact, {CUSTOMERS.name, PRODUCTS.name, ORDERS.name, ORDER_DETAILS.name, "gold_dim_calendar"}),
+    ):
+        if needs & set(failures):
+            continue
+        try:
+            counts.update(job())
+        except Exception as exc:
+            failures[name] = exc
 
     if failures:
         raise RefreshFailed(failures, counts)

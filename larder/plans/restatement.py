@@ -62,6 +62,7 @@ def restated_monthly_net(lines: DataFrame, order_rows: DataFrame) -> DataFrame:
     candidates = header_versions_at_close(order_rows)
     at_close = (
         lines.select("order_id", "net_amount", F.col(ARRIVAL_COLUMN).alias("_line_at"))
+        .filter(F.col("order_id") != "N/A")  # these match no header and would all meet in one task
         .join(candidates, "order_id")
         .filter(F.col("_line_at") <= F.col("close"))
         .groupBy("month")

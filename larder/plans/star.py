@@ -94,7 +94,8 @@ def order_lines(line_rows: DataFrame, order_rows: DataFrame, keep: tuple[str, ..
         F.pmod(F.xxhash64("product_id", "unit_price", "quantity", "discount"), F.lit(NULL_KEY_SALTS)) + 1,
     ).otherwise(F.lit(0))
     lines = lines.withColumn("_null_salt", salt.cast("int"))
-    headers = headers.withColumn("_header_salt", F.lit(0))
+    # Always 0, but not a constant: the optimiser would drop a constant key.
+    headers = headers.withColumn("_header_salt", F.pmod(F.xxhash64("_header_order_id"), F.lit(1)).cast("int"))
     joined = lines.join(
         headers,
         (F.col("_line_order_id") == F.col("_header_order_id")) & (F.col("_null_salt") == F.col("_header_salt")),

@@ -29,19 +29,14 @@ class Stage:
     def path(self, group: str) -> str:
         return f"{self.root}/{group}.parquet"
 
-    def group(self, name: str, spread: bool = False) -> DataFrame:
-        """One file group, read with the schema its own files declare.
-
-        ``spread`` balances a scan of few files over all cores, for loads
-        whose per-row work outweighs a shuffle (see ``spread_small_input``).
-        """
-        df = self.spark.read.parquet(self.path(name))
-        return spread_small_input(df) if spread else df
+    def group(self, name: str) -> DataFrame:
+        """One file group, read with the schema its own files declare."""
+        return self.spark.read.parquet(self.path(name))
 
-    def groups(self, entity: str | Entity, spread: bool = False) -> list[DataFrame]:
+    def groups(self, entity: str | Entity) -> list[DataFrame]:
         """Every file group of an entity, each with its own schema."""
         spec = ENTITIES[entity] if isinstance(entity, str) else entity
-        return [self.group(name, spread) for name in spec.feeds]
+        return [self.group(name) for name in spec.feeds]
 
     def table(self, name: str) -> DataFrame:
         """Any other table kept at the stage root, such as an inherited dimension."""
@@ -68,16 +63,16 @@ class FileStage(Stage):
     def path(self, group: str) -> str:
         return f"{self.root}/{STAGE_FOLDERS.get(group, group)}"
 
-    def group(self, name: str, spread: bool = False) -> DataFrame:
+    def group(self, name: str) -> DataFrame:
         """One exporter's files as one table.  Files may add or lack columns
         (merged schema); files whose column types clash need ``groups``."""
         folder = self.path(name)
         if not _has_files(self.spark, folder):
             return self.spark.createDataFrame([], DELIVERED_SCHEMAS[name])
         df = self.spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(folder)
-        return self._with_lineage(df, spread)
+        return self._with_lineage(df)
 
-    def groups(self, entity: str | Entity, spread: bool = False) -> list[DataFrame]:
+    def groups(self, entity: str | Entity) -> list[DataFrame]:
         """Every exporter's files of an entity, as one table per schema.
 
         An exporter whose files disagree on a column's type is split into
@@ -89,26 +84,26 @@ class FileStage(Stage):
         out = []
         for name in spec.feeds:
             try:
-                out.append(self.group(name, spread))
+                out.append(self.group(name))
             except Exception as exc:
                 if "CANNOT_MERGE_SCHEMAS" not in str(exc):
                     raise
-                out.extend(self._schema_groups(name, spread))
+                out.extend(self._schema_groups(name))
         return out
 
-    def _schema_groups(self, name: str, spread: bool) -> list[DataFrame]:
+    def _schema_groups(self, name: str) -> list[DataFrame]:
         by_schema: dict[str, list[str]] = {}
         for path in _list_files(self.spark, self.path(name)):
             schema = self.spark.read.parquet(path).schema
             by_schema.setdefault(schema.json(), []).append(path)
-        return [self._with_lineage(self.spark.read.parquet(*paths), spread) for paths in by_schema.values()]
+        return [self._with_lineage(self.spark.read.parquet(*paths)) for paths in by_schema.values()]
 
-    def _with_lineage(self, df: DataFrame, spread: bool) -> DataFrame:
+    def _with_lineage(self, df: DataFrame) -> DataFrame:
         if FILE_COLUMN not in df.columns:
             df = df.withColumn(FILE_COLUMN, file_lineage_from_metadata(self.root))
         if ARRIVAL_COLUMN not in df.columns:
             df = df.withColumn(ARRIVAL_COLUMN, F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
-        return spread_small_input(df) if spread else df
+        return df
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")
@@ -147,20 +142,6 @@ def file_lineage_from_metadata(root: str) -> Column:
     return rel
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
-
-    A real stage holds many delivery files, so its scans already run as many
-    tasks and this changes nothing.  A group held in a few large-row-group
-    files would otherwise be cleaned by one task per file; a round-robin
-    repartition lets every core share the per-row work.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def business_columns(df: DataFrame) -> list[str]:
     """The delivered fields of a file group: all but file name and arrival time."""
     return [c for c in df.columns if c not in DELIVERY_COLUMNS]
@@ -172,8 +153,3 @@ def open_stage(spark: SparkSession, root: str) -> Stage:
     if path_exists(spark, f"{root.rstrip('/')}/customer_feed.parquet"):
         return Stage(spark, root)
     return FileStage(spark, root)
-
-
-def stage_scan(spark: SparkSession, root: str, entity: str) -> list[DataFrame]:
-    """Read every file group of ``entity`` under ``root``, no schema declared."""
-    return open_stage(spark, root).groups(entity)

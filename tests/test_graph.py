@@ -58,3 +58,11 @@ def test_identity_clusters_match_union_find(spark, data_dir):
             if digits:
                 edges.add((r.customer_id.upper(), digits))
     assert got == _union_find(nodes, sorted(edges))
+
+
+def test_long_chain_in_the_worst_order(spark):
+    """Links 0-999-1-998-...: neighbours are far apart by name."""
+    order = [x for i in range(500) for x in (i, 999 - i)]
+    links = spark.createDataFrame([(x, t) for t in range(999) for x in order[t : t + 2]], "node long, token long")
+    got = connected_components(spark.range(1001).withColumnRenamed("id", "node"), links)
+    assert {(r["component"], r["count"]) for r in got.groupBy("component").count().collect()} == {(0, 1000), (1000, 1)}

@@ -50,8 +50,8 @@ def test_failed_branch_does_not_stop_the_others(spark, small, out_dir):
     except RefreshFailed as exc:
         raised = exc
     assert raised is not None and set(raised.failures) == {"products"}
-    assert {"silver_customers", "gold_dim_customers", "gold_fact_orders", "gold_dim_calendar"} <= set(raised.counts)
-    assert "gold_dim_products" not in raised.counts
+    assert {"silver_customers", "gold_dim_customers", "gold_dim_calendar"} <= set(raised.counts)
+    assert not {"gold_dim_products", "gold_fact_orders"} & set(raised.counts)
     wh = Warehouse(spark, out)
     assert not wh.exists("silver_products")
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
 from larder.plans import star
 from larder.schemas import DELIVERED_SCHEMAS, FACT_SCHEMA
@@ -30,7 +30,9 @@ from larder.sources.bronze import pack_group
 from larder.sources.tables import conform_to_schema, path_exists
 from larder.streaming.sources import run_available, stage_stream
 
-NO_ORDER_BUCKET = -1
+DAILY_SCHEMA = (
+    StructType().add("date_key", "long").add("n_lines", "long").add("gross_amount", "double").add("net_amount", "double")
+)
 
 
 def stream_bronze_order_details(
@@ -46,12 +48,14 @@ def stream_bronze_order_details(
     return spark.read.parquet(table_root)
 
 
-def _bucket(order_id: Column, width: int, integral: bool) -> Column:
+def _bucket(order_id: Column, width: int, integral: bool, batch_id: int) -> Column:
+    """The bucket of an order id.  Lines without one never meet a header, so
+    each batch's form a bucket of their own that is not built again."""
     if integral:
         b = F.floor(order_id / F.lit(width)).cast("bigint")
     else:
         b = F.pmod(F.xxhash64(order_id), F.lit(width)).cast("bigint")
-    return F.coalesce(b, F.lit(NO_ORDER_BUCKET).cast("bigint"))
+    return F.coalesce(b, F.lit(-1 - batch_id).cast("bigint"))
 
 
 class OrderStreamStore:
@@ -72,22 +76,20 @@ class OrderStreamStore:
             .parquet(self.path(name))
         )
 
-    def _read(self, name: str, buckets: list[int]) -> DataFrame | None:
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        """A store with its declared schema: it may not hold any file yet."""
+        stored = StructType([*schema.fields]).add("bucket", "long")
         if not path_exists(self.spark, self.path(name)):
-            return None
-        return self.spark.read.parquet(self.path(name)).filter(F.col("bucket").isin(buckets))
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).parquet(self.path(name))
 
     def fact(self) -> DataFrame:
-        if not path_exists(self.spark, self.path("fact")):
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        return conform_to_schema(self.spark.read.parquet(self.path("fact")), FACT_SCHEMA)
+        return conform_to_schema(self._read("fact", FACT_SCHEMA), FACT_SCHEMA)
 
     def daily(self) -> DataFrame:
         sums = ["n_lines", "gross_amount", "net_amount"]
-        if not path_exists(self.spark, self.path("daily")):
-            return self.spark.createDataFrame([], "date_key bigint, n_lines bigint, gross_amount double, net_amount double")
         return (
-            self.spark.read.parquet(self.path("daily"))
+            self._read("daily", DAILY_SCHEMA)
             .groupBy("date_key")
             .agg(*[F.sum(c).alias(c) for c in sums])
             .select("date_key", F.col("n_lines").cast("bigint"), "gross_amount", "net_amount")
@@ -96,7 +98,6 @@ class OrderStreamStore:
 
 def process_order_batch(store: OrderStreamStore, batch: DataFrame, batch_id: int, bucket_width: int) -> None:
     """Store one micro-batch of lines and headers and rebuild touched buckets."""
-    spark = batch.sparkSession
     batch = batch.persist()
     line_schema = DELIVERED_SCHEMAS["order_detail_feed"]
     header_schema = DELIVERED_SCHEMAS["order_feed"]
@@ -104,21 +105,16 @@ def process_order_batch(store: OrderStreamStore, batch: DataFrame, batch_id: int
 
     lines = batch.filter(F.col("kind") == "line").select("line.*")
     headers = batch.filter(F.col("kind") == "header").select("header.*")
-    lines = lines.withColumn("bucket", _bucket(F.col("order_id"), bucket_width, integral))
+    lines = lines.withColumn("bucket", _bucket(F.col("order_id"), bucket_width, integral, batch_id))
     headers = headers.filter(F.col("order_id").isNotNull()).withColumn(
-        "bucket", _bucket(F.col("order_id"), bucket_width, integral)
+        "bucket", _bucket(F.col("order_id"), bucket_width, integral, batch_id)
     )
     touched = [r[0] for r in lines.select("bucket").union(headers.select("bucket")).distinct().collect()]
     if touched:
         store._replace_partitions(lines.withColumn("batch_id", F.lit(batch_id)), "lines", "batch_id", "bucket")
         store._replace_partitions(headers.withColumn("batch_id", F.lit(batch_id)), "headers", "batch_id", "bucket")
-        all_lines = store._read("lines", touched).select(*line_schema.fieldNames(), "bucket")
-        stored_headers = store._read("headers", touched)
-        all_headers = (
-            stored_headers.select(*header_schema.fieldNames())
-            if stored_headers is not None
-            else spark.createDataFrame([], header_schema)
-        )
+        all_lines = store._read("lines", line_schema).filter(F.col("bucket").isin(touched))
+        all_headers = store._read("headers", header_schema).filter(F.col("bucket").isin(touched)).drop("bucket")
         fact = star.order_lines(all_lines, all_headers, keep=("bucket",))
         fact = fact.select(*[c for c in FACT_SCHEMA.fieldNames() if c != "created_at"], "bucket").withColumn(
             "created_at", F.localtimestamp()

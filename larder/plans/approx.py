@@ -34,21 +34,20 @@ def order_value_quantiles_approx(lines: DataFrame, accuracy: int = 10000) -> Dat
     ).select(F.col("p").cast("double"), F.col("value").cast("double"), "n_orders")
 
 
-def approx_top_products(line_rows: DataFrame, min_share: float = 0.01) -> DataFrame:
+def approx_top_products(line_rows: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Products on at least ``min_share`` of all order lines, with their share.
 
-    A grouped count with map-side partial aggregation: each task holds one
-    counter per product it sees, the shuffle carries one row per product and
-    task, so memory is bounded by the product count, not the line count.
-    Shares are exact, which is within any error bound.
+    One pass with a frequent-items sketch of at most ``tracked`` products per
+    task, however many there are.  The sketch never counts a product too low,
+    and too high by less than four lines in ``tracked``, so no product is missed.
     """
     fields = TypedFields(line_rows)
     products = line_rows.select(clean_field(fields, "product_id", "text").alias("product_id"))
-    total = line_rows.select(F.count(F.lit(1))).scalar()
+    # No more than this many products can reach a share slightly below the least.
+    most = int(1 / (min_share - min(4 / tracked, min_share / 2))) + 1
+    found = products.agg(F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
     return (
-        products.groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("line_share", F.col("n") / total)
+        found.select(F.inline("top"), "total")
+        .select(F.col("item").alias("product_id"), (F.col("count") / F.col("total")).alias("line_share"))
         .filter(F.col("line_share") >= min_share)
-        .select("product_id", "line_share")
     )

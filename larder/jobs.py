@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.operators.checks import fact_orphans as _fact_orphans
 from larder.operators.checks import key_violations as _key_violations
 from larder.operators.merge import merge_insert_new, merge_update_changed
-from larder.plans import approx, audits, customers, gold, layers, orders, products, refresh, restatement, sales, star
+from larder.plans import approx, audits, customers, gold, layers, orders, products, quarantine, refresh, restatement, sales, star
 from larder.schemas import ARRIVAL_COLUMN, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
 from larder.session import fresh_folder
 from larder.sources.stage import Stage, open_stage
@@ -90,6 +90,13 @@ def silver_order_details(spark: SparkSession, stage_root: str, run_ts=RUN_TS) ->
     return _silver_job(spark, stage_root, ORDER_DETAILS, run_ts)
 
 
+def silver_quarantine(spark: SparkSession, stage_root: str, run_ts=RUN_TS) -> DataFrame:
+    """Load all four silver tables although some numbers are unreadable, and
+    list the rows set aside for repair with the fields that failed."""
+    rows = quarantine.load_with_quarantine(open_stage(spark, stage_root), _warehouse(spark, "silver_with_quarantine"), run_ts)
+    return rows.drop("raw")
+
+
 # --- hashes and merge branches ----------------------------------------------
 
 def customer_hash_diff(spark: SparkSession, stage_root: str) -> DataFrame:
@@ -218,8 +225,9 @@ def _calendar(stage: Stage) -> DataFrame:
 def fact_orphans(spark: SparkSession, stage_root: str) -> DataFrame:
     """Fact customer, product and date keys with no row in their dimension."""
     stage = open_stage(spark, stage_root)
-    target, source = _customer_sides(spark, stage_root)
-    customers = gold.merge_dimension(target, source, CUSTOMERS, RUN_TS)
+    # A merge keeps every key of both sides and adds none.
+    delivered = layers.cleaned_deliveries(stage, CUSTOMERS).select("customer_id")
+    customers = legacy_customer_dimension(stage).select("customer_id").union(delivered)
     return _fact_orphans(
         _lines(stage),
         {
@@ -305,10 +313,11 @@ def shipping_lead_time(spark: SparkSession, stage_root: str) -> DataFrame:
     return orders.shipping_lead_time(open_stage(spark, stage_root).group("order_feed"))
 
 
-def late_shipment_risk(spark: SparkSession, stage_root: str) -> DataFrame:
-    """Chance each open order ships late, from a model of past orders."""
+def late_shipment_risk(spark: SparkSession, stage_root: str, run_date=RUN_TS[:10]) -> DataFrame:
+    """Chance each open order ships late: 1 for overdue orders, else from a
+    model of past orders."""
     stage = open_stage(spark, stage_root)
-    return orders.late_shipment_risk(stage.group("order_feed"), _lines(stage))
+    return orders.late_shipment_risk(stage.group("order_feed"), _lines(stage), run_date)
 
 
 # --- sales reports ------------------------------------------------------------------

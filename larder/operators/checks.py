@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,39 +24,17 @@ def key_violations(df: DataFrame, key: str, table_name: str, version_col: str =
     )
 
 
-def orphan_keys(fact: DataFrame, fact_key: str, dimension: DataFrame, dim_key: str, name: str) -> DataFrame:
-    """Fact key values with no equal dimension key, with their fact row counts.
+def fact_orphans(fact: DataFrame, dimensions: Mapping[str, tuple[str, DataFrame, str]]) -> DataFrame:
+    """For each ``name -> (fact_key, dimension, dim_key)``: fact keys with no
+    equal dimension key, with their fact rows; NULL counts as such a key.
 
-    The fact is first reduced to one row per key value, so the anti join
-    touches each distinct value once; NULL fact keys are left out.
+    The fact is read once: its keys are counted together, one row per key and
+    task before the shuffle, so frequent keys cost no more than others.
     """
-    counts = fact.filter(F.col(fact_key).isNotNull()).groupBy(F.col(fact_key).alias("key_value")).agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    dim_keys = dimension.select(F.col(dim_key).alias("key_value"))
-    return counts.join(dim_keys, on="key_value", how="left_anti").select(
-        F.lit(name).alias("dimension"), F.col("key_value").cast("string"), "n_rows"
-    )
-
+    def keyed(name: str, key: str) -> Column:
+        return F.struct(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key_value"))
 
-def null_key_rows(fact: DataFrame, fact_key: str, name: str) -> DataFrame:
-    """One row with a NULL key value when some fact rows have a NULL key."""
-    return (
-        fact.filter(F.col(fact_key).isNull())
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .filter(F.col("n_rows") > 0)
-        .select(F.lit(name).alias("dimension"), F.lit(None).cast("string").alias("key_value"), "n_rows")
-    )
-
-
-def fact_orphans(fact: DataFrame, dimensions: Mapping[str, tuple[str, DataFrame, str]]) -> DataFrame:
-    """For each ``name -> (fact_key, dimension, dim_key)``: fact keys with no
-    dimension row, plus one NULL-key row when the fact key is sometimes NULL."""
-    parts = []
-    for name, (fact_key, dim, dim_key) in dimensions.items():
-        parts.append(orphan_keys(fact, fact_key, dim, dim_key, name))
-        parts.append(null_key_rows(fact, fact_key, name))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = fact.select(F.inline(F.array(*[keyed(name, key) for name, (key, _, _) in dimensions.items()])))
+    counts = keys.groupBy("dimension", "key_value").agg(F.count(F.lit(1)).alias("n_rows"))
+    known = [dim.select(keyed(name, key).alias("k")).select("k.*") for name, (_, dim, key) in dimensions.items()]
+    return counts.join(reduce(DataFrame.union, known).distinct(), ["dimension", "key_value"], "left_anti")

@@ -128,10 +128,11 @@ def _with_log_freight(df: DataFrame) -> DataFrame:
     return df.withColumn("_log_freight", F.log1p(F.greatest(F.col("freight"), F.lit(0.0))))
 
 
-def late_shipment_risk(order_rows: DataFrame, lines: DataFrame) -> DataFrame:
+def late_shipment_risk(order_rows: DataFrame, lines: DataFrame, run_date) -> DataFrame:
     """Chance that each open order (no readable shipment date, readable
-    required date) ships after its required date, from a logistic model
-    trained on orders whose both dates are readable."""
+    required date) ships after its required date.  Orders whose required date
+    lies before ``run_date`` are late already and get 1; the others are scored
+    by a logistic model trained on orders whose both dates are readable."""
     from pyspark.ml.functions import vector_to_array
 
     feats = _with_log_freight(order_features(order_rows, lines))
@@ -147,7 +148,9 @@ def late_shipment_risk(order_rows: DataFrame, lines: DataFrame) -> DataFrame:
         "n_lines",
         "units",
         "required_date",
-        vector_to_array("_p")[1].alias("late_probability"),
+        F.when(F.col("required_date") < F.lit(str(run_date)).cast("date"), 1.0)
+        .otherwise(vector_to_array("_p")[1])
+        .alias("late_probability"),
     )
 
 

@@ -4,8 +4,8 @@ The fact keeps every delivered order line exactly once.  Each line takes its
 order's *current header* — among the header rows delivered for its order id,
 the one that arrived last (arrival time, then file name) — so re-sent and
 repeated headers never multiply lines.  Headers are reduced to one per order
-before the join, and lines without an order id skip the join entirely, so a
-NULL key can never pile up in one task.
+before the join, and lines without an order id are spread by a second join
+key, so a NULL key never piles up in one task.
 """
 
 from __future__ import annotations

@@ -30,7 +30,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def _entity_groups(stage: Stage):
     for entity in ENTITIES.values():
         for feed in entity.feeds:
-            yield entity, feed, stage.group(feed)
+            for group in stage.feed_groups(feed):
+                yield entity, feed, group
 
 
 def stage_file_inventory(stage: Stage) -> DataFrame:
@@ -166,7 +167,10 @@ def duplicate_deliveries(group: DataFrame, table_name: str) -> DataFrame:
 
 
 def duplicate_delivery_report(stage: Stage) -> DataFrame:
-    return _union([duplicate_deliveries(g, feed) for _, feed, g in _entity_groups(stage)])
+    """The repeats of every feed.  Rows of files with different column types
+    are never equal, so the counts of a feed's groups add up."""
+    counts = _union([duplicate_deliveries(g, feed) for _, feed, g in _entity_groups(stage)])
+    return counts.groupBy("table_name").agg(*[F.sum(c).alias(c) for c in counts.columns[1:]])
 
 
 def default_fill_audit(stage: Stage) -> DataFrame:
@@ -175,8 +179,7 @@ def default_fill_audit(stage: Stage) -> DataFrame:
     parts = []
     for entity in ENTITIES.values():
         defaulted = [n for n, r in entity.fields if r in ("upper", "text", "double", "integer")]
-        for feed in entity.feeds:
-            group = stage.group(feed)
+        for group in stage.groups(entity):
             present = set(group.columns)
             counts = group.agg(
                 F.count(F.lit(1)).alias("n_rows"),
@@ -318,9 +321,12 @@ def order_header_conflicts(order_rows: DataFrame) -> DataFrame:
     per_order = versions.groupBy("order_id").agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_versions"),
-        *[F.count_distinct(F.struct(F.col(f))).alias(f"_d_{i}") for i, f in enumerate(fields)],
+        *[
+            ((F.min(f) < F.max(f)) | F.count(f).between(1, F.count(F.lit(1)) - 1)).alias(f"_d_{i}")
+            for i, f in enumerate(fields)
+        ],
     )
     differing = F.filter(
-        F.array(*[F.when(F.col(f"_d_{i}") > 1, F.lit(f)) for i, f in enumerate(fields)]), lambda x: x.isNotNull()
+        F.array(*[F.when(F.col(f"_d_{i}"), F.lit(f)) for i, f in enumerate(fields)]), lambda x: x.isNotNull()
     )
     return per_order.filter(F.col("n_versions") > 1).select("order_id", "n_rows", "n_versions", differing.alias("differing_fields"))

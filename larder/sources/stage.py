@@ -36,7 +36,11 @@ class Stage:
     def groups(self, entity: str | Entity) -> list[DataFrame]:
         """Every file group of an entity, each with its own schema."""
         spec = ENTITIES[entity] if isinstance(entity, str) else entity
-        return [self.group(name) for name in spec.feeds]
+        return [g for name in spec.feeds for g in self.feed_groups(name)]
+
+    def feed_groups(self, name: str) -> list[DataFrame]:
+        """One exporter's rows, as one table per schema."""
+        return [self.group(name)]
 
     def table(self, name: str) -> DataFrame:
         """Any other table kept at the stage root, such as an inherited dimension."""
@@ -72,24 +76,20 @@ class FileStage(Stage):
         df = self.spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(folder)
         return self._with_lineage(df)
 
-    def groups(self, entity: str | Entity) -> list[DataFrame]:
-        """Every exporter's files of an entity, as one table per schema.
+    def feed_groups(self, name: str) -> list[DataFrame]:
+        """One exporter's files, as one table per schema.
 
         An exporter whose files disagree on a column's type is split into
         groups of files with one schema each, read and returned separately,
         so packing them never needs a common type.  The split reads each
         file's footer, so it is only done when the merged read fails.
         """
-        spec = ENTITIES[entity] if isinstance(entity, str) else entity
-        out = []
-        for name in spec.feeds:
-            try:
-                out.append(self.group(name))
-            except Exception as exc:
-                if "CANNOT_MERGE_SCHEMAS" not in str(exc):
-                    raise
-                out.extend(self._schema_groups(name))
-        return out
+        try:
+            return [self.group(name)]
+        except Exception as exc:
+            if "CANNOT_MERGE_SCHEMAS" not in str(exc):
+                raise
+            return self._schema_groups(name)
 
     def _schema_groups(self, name: str) -> list[DataFrame]:
         by_schema: dict[str, list[str]] = {}

@@ -120,7 +120,7 @@ def test_reorder_alerts_and_stale_stock(spark, data_dir):
         assert r.dim_updated_at <= r.latest_landed_at
 
 
-def test_late_shipment_model_beats_guessing_on_held_out_orders(spark, medium):
+def test_late_shipment_model_is_no_worse_than_guessing_and_overdue_orders_are_late(spark, medium):
     from larder.plans.orders import _with_log_freight, order_features, risk_pipeline
 
     lines_feed, headers = _feeds(spark, medium)
@@ -137,6 +137,9 @@ def test_late_shipment_model_beats_guessing_on_held_out_orders(spark, medium):
     assert accuracy >= max(late_share, 1 - late_share) - 0.01
     risk = jobs.late_shipment_risk(spark, medium)
     assert risk.filter((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
+    overdue = F.col("required_date") < "2024-08-01"
+    assert risk.filter(overdue).agg(F.min("late_probability"), F.count("*")).first()[0] == 1
+    assert risk.filter(~overdue & (F.col("late_probability") == 1)).count() == 0
 
 
 def test_segments_and_forecast_cover_every_customer_and_product(spark, small):

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from larder.operators.checks import fact_orphans as _fact_orphans
 from larder.operators.checks import key_violations as _key_violations
 from larder.operators.merge import merge_insert_new, merge_update_changed
-from larder.plans import approx, audits, customers, gold, layers, orders, products, quarantine, refresh, restatement, sales, star
+from larder.plans import (
+    approx, audits, customers, gold, layers, order_audit, orders, products, quarantine, refresh, restatement, sales, star,
+    stored,
+)
 from larder.schemas import ARRIVAL_COLUMN, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
 from larder.session import fresh_folder
 from larder.sources.stage import Stage, open_stage
@@ -183,6 +186,29 @@ def dim_customers_as_of(spark: SparkSession, stage_root: str, instant=AS_OF_INST
     )
 
 
+def dim_customers_history(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Every version the customer dimension held under hourly merges, with the
+    interval it was valid in."""
+    stage = open_stage(spark, stage_root)
+    return gold.dimension_history(legacy_customer_dimension(stage), layers.hashed_deliveries(stage, CUSTOMERS), CUSTOMERS)
+
+
+def product_refresh_stored_layers(
+    spark: SparkSession, stage_root: str, run_times=(PRODUCT_SPLIT_INSTANT, RUN_TS)
+) -> DataFrame:
+    """Refresh the products once per run time into the same lasting tables,
+    each time with the rows landed before it, unreadable ones left out;
+    returns the product dimension after the last run."""
+    stage, warehouse = open_stage(spark, stage_root), _warehouse(spark, "product_layers")
+    for run_ts in run_times:
+        landed = F.col(ARRIVAL_COLUMN) < F.lit(run_ts).cast("timestamp_ntz")
+        groups = [g.filter(landed) for g in quarantine.delivered_groups(stage, PRODUCTS)]
+        stored.replace_bronze(warehouse, groups, PRODUCTS, run_ts)
+        stored.replace_silver(warehouse, PRODUCTS, run_ts, skip_unreadable=True)
+        dimension = stored.merge_silver(warehouse, PRODUCTS, run_ts)
+    return dimension
+
+
 def key_violations(spark: SparkSession, stage_root: str) -> DataFrame:
     """Cleaned customer and product keys delivered more than once."""
     stage = open_stage(spark, stage_root)
@@ -213,6 +239,11 @@ def _lines(stage: Stage) -> DataFrame:
     return star.order_lines(stage.group("order_detail_feed"), stage.group("order_feed"))
 
 
+def _all_headers(stage: Stage) -> DataFrame:
+    """Order headers with the order desk's later corrections."""
+    return stage.group("order_feed").unionByName(stage.group("order_feed_corrections"))
+
+
 def _product_dimension(stage: Stage) -> DataFrame:
     """The product dimension's attributes as a build from all deliveries gives them."""
     return gold.merge_source(layers.hashed_deliveries(stage, PRODUCTS), PRODUCTS)
@@ -238,6 +269,26 @@ def fact_orphans(spark: SparkSession, stage_root: str) -> DataFrame:
     )
 
 
+def fact_orders_customer_at_order_date(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Every order line with its customer's details as of the order date."""
+    stage = open_stage(spark, stage_root)
+    return order_audit.with_customer_at_order_date(
+        _lines(stage), stage.group("order_feed"), dim_customers_history(spark, stage_root)
+    )
+
+
+def fact_orders_restated_by_batch(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Fact rows whose customer or date key changed from one refresh to the next."""
+    stage = open_stage(spark, stage_root)
+    return order_audit.restated_lines(stage.group("order_detail_feed"), _all_headers(stage))
+
+
+def incomplete_orders(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Orders of which only the header or only the lines have arrived."""
+    stage = open_stage(spark, stage_root)
+    return order_audit.incomplete_orders(stage.group("order_detail_feed"), _all_headers(stage))
+
+
 # --- stage audits -------------------------------------------------------------
 
 def stage_file_inventory(spark: SparkSession, stage_root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from larder.operators.latest import latest_per_key
 
 
-def replay_scd1(
+def row_versions(
     start: DataFrame | None,
     deliveries: DataFrame,
     key: str,
@@ -30,7 +30,9 @@ def replay_scd1(
     arrival: str = "landed_at",
     tie_break: tuple[str, ...] = ("src_file", "hash_diff"),
 ) -> DataFrame:
-    """The dimension after merging every arrival instant in order.
+    """Every row the dimension ever held when each arrival instant is merged
+    in order: the starting rows, inserts and updates, with ``version``
+    numbering each key's rows from 1.
 
     ``deliveries`` holds cleaned, hashed rows with their arrival instant and
     the ``tie_break`` columns.  Per key and instant the row with the
@@ -62,15 +64,31 @@ def replay_scd1(
     changed = (F.col("_is_delivery") == 0) | (
         ~frozen & (first_event | F.coalesce(prev_hash != F.col("hash_diff"), F.lit(False)))
     )
-    last_change = (
-        events.withColumn("_changed", changed)
-        .filter("_changed")
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*values, "updated_at"), F.struct("_is_delivery", "_at")).alias("_row"))
+    held = events.withColumn("_changed", changed).filter("_changed")
+    return held.select(key, *values, "updated_at", F.row_number().over(ordered).cast("bigint").alias("version"))
+
+
+def replay_scd1(start: DataFrame | None, deliveries: DataFrame, key: str, schema: StructType, **how) -> DataFrame:
+    """The dimension after merging every arrival instant in order: each key's
+    last version.  ``how`` goes to :func:`row_versions`."""
+    values = [f.name for f in schema.fields if f.name != key]
+    last = row_versions(start, deliveries, key, schema, **how).groupBy(key).agg(
+        F.max_by(F.struct(*values), "version").alias("_row")
     )
-    return last_change.select(
+    return last.select(
         *[
             (F.col(key) if f.name == key else F.col(f"_row.{f.name}")).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )
+
+
+def replay_scd2(start: DataFrame | None, deliveries: DataFrame, key: str, schema: StructType, **how) -> DataFrame:
+    """The Type 2 history of the same merges: every version of every key,
+    valid from its own change until the next one (NULL for the current
+    version).  ``how`` goes to :func:`row_versions`."""
+    values = [f.name for f in schema.fields if f.name not in (key, "updated_at")]
+    until = F.lead("updated_at").over(Window.partitionBy(key).orderBy("version"))
+    return row_versions(start, deliveries, key, schema, **how).select(
+        key, "version", *values, F.col("updated_at").alias("valid_from"), until.alias("valid_to")
+    )

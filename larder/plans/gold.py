@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.latest import latest_per_key
 from larder.operators.merge import change_detect, scd1_merge
-from larder.operators.replay import replay_scd1
+from larder.operators.replay import replay_scd1, replay_scd2
 from larder.plans.layers import MERGE_SOURCE_ORDER
 from larder.schemas import ARRIVAL_COLUMN, CUSTOMERS, FILE_COLUMN, PRODUCTS, Entity
 from larder.sources.tables import SnapshotStore
@@ -51,9 +51,8 @@ def classify_keys(target: DataFrame, source: DataFrame, entity: Entity) -> DataF
     return change_detect(target, source, entity.key)
 
 
-def replay_dimension(start: DataFrame | None, hashed: DataFrame, entity: Entity) -> DataFrame:
-    """The dimension as hourly merges of every delivery instant would keep it."""
-    return replay_scd1(
+def _replayed(replay, start: DataFrame | None, hashed: DataFrame, entity: Entity) -> DataFrame:
+    return replay(
         start,
         hashed.select(entity.key, *entity.attributes, "hash_diff", FILE_COLUMN, ARRIVAL_COLUMN),
         entity.key,
@@ -63,6 +62,16 @@ def replay_dimension(start: DataFrame | None, hashed: DataFrame, entity: Entity)
     )
 
 
+def replay_dimension(start: DataFrame | None, hashed: DataFrame, entity: Entity) -> DataFrame:
+    """The dimension as hourly merges of every delivery instant would keep it."""
+    return _replayed(replay_scd1, start, hashed, entity)
+
+
+def dimension_history(start: DataFrame | None, hashed: DataFrame, entity: Entity) -> DataFrame:
+    """Every version those merges wrote, with the interval it was valid in."""
+    return _replayed(replay_scd2, start, hashed, entity)
+
+
 def dimension_as_of(start: DataFrame | None, hashed: DataFrame, entity: Entity, instant) -> DataFrame:
     """The replayed dimension using only deliveries that arrived by ``instant``."""
     cutoff = F.lit(str(instant)).cast("timestamp_ntz")

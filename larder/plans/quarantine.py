@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from larder.functions.clean import TypedFields, clean_columns
+from larder.functions.clean import TypedFields, VariantFields, clean_columns
 from larder.plans.audits import STRICT_FIELDS
 from larder.schemas import ARRIVAL_COLUMN, ENTITIES, FILE_COLUMN, Entity
 from larder.sources.bronze import load_timestamp, variant_pack
@@ -54,6 +54,17 @@ def failing_fields(group: DataFrame, entity: Entity) -> Column:
     return F.array_compact(F.array(*failing))
 
 
+def unreadable_in_bronze(entity: Entity) -> Column:
+    """True for bronze rows that :func:`failing_fields` would set aside."""
+    fields, failed = VariantFields("raw"), F.lit(False)
+    for name, kind in STRICT_FIELDS.get(entity.name, ()):
+        failed = failed | fields.rejected(name)
+        if kind == "integer":
+            text = fields.text(name)
+            failed = failed | (text.isNotNull() & text.try_cast("decimal(38,0)").try_cast("bigint").isNull())
+    return failed
+
+
 def load_with_quarantine(stage: Stage, warehouse: Warehouse, run_ts=None) -> DataFrame:
     """Overwrite the four silver tables with the readable rows and the
     quarantine table with the others; returns the quarantine.

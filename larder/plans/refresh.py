@@ -16,10 +16,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from larder.plans import gold, layers, star
+from larder.plans import star, stored
 from larder.schemas import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, Entity
 from larder.sources.stage import Stage, open_stage
-from larder.sources.tables import Warehouse, conform_to_schema
+from larder.sources.tables import Warehouse
 
 COUNTS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("n_rows", LongType())])
 
@@ -38,26 +38,16 @@ def _count(df: DataFrame) -> int:
     return df.count()
 
 
-def _layers(wh: Warehouse, stage: Stage, entity: Entity, run_ts) -> dict[str, int]:
-    counts = {}
-    bronze_name, silver_name = f"bronze_{entity.name}", f"silver_{entity.name}"
-    bronze = wh.overwrite(layers.bronze(stage, entity, run_ts), bronze_name)
-    counts[bronze_name] = _count(bronze)
-    silver = wh.overwrite(layers.silver(bronze, entity, run_ts), silver_name)
-    counts[silver_name] = _count(silver)
+def _entity(wh: Warehouse, stage: Stage, entity: Entity, run_ts, start: DataFrame | None) -> dict[str, int]:
+    counts = {
+        f"bronze_{entity.name}": _count(stored.replace_bronze(wh, stage.groups(entity), entity, run_ts)),
+        f"silver_{entity.name}": _count(stored.replace_silver(wh, entity, run_ts)),
+    }
+    if entity.key is not None:
+        counts[f"gold_dim_{entity.name}"] = _count(stored.merge_silver(wh, entity, run_ts, start))
     return counts
 
 
-def _dimension(wh: Warehouse, stage: Stage, entity: Entity, run_ts, start: DataFrame | None) -> dict[str, int]:
-    name = f"gold_dim_{entity.name}"
-    store = wh.snapshots(name, entity.dimension_schema())
-    if store.current_path() is None and start is not None:
-        store.commit(conform_to_schema(start, entity.dimension_schema()))
-    source = gold.merge_source(layers.hashed_deliveries(stage, entity), entity)
-    written = gold.commit_merge(store, store.current(), source, entity, run_ts)
-    return {name: _count(written)}
-
-
 def hourly_refresh(
     spark: SparkSession,
     stage_root: str,
@@ -74,17 +64,11 @@ def hourly_refresh(
     stage = open_stage(spark, stage_root)
     wh = Warehouse(spark, out_root)
 
-    def branch(entity: Entity, start):
-        counts = _layers(wh, stage, entity, run_ts)
-        if entity.key is not None:
-            counts.update(_dimension(wh, stage, entity, run_ts, start))
-        return counts
-
     starts = {CUSTOMERS.name: customer_start, PRODUCTS.name: product_start}
     counts: dict[str, int] = {}
     failures: dict[str, BaseException] = {}
     with ThreadPoolExecutor(max_workers=4) as pool:
-        futures = {e.name: pool.submit(branch, e, starts.get(e.name)) for e in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_DETAILS)}
+        futures = {e.name: pool.submit(_entity, wh, stage, e, run_ts, starts.get(e.name)) for e in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_DETAILS)}
         for name, fut in futures.items():
             try:
                 counts.update(fut.result())
@@ -92,7 +76,7 @@ def hourly_refresh(
                 failures[name] = exc
 
     def calendar():
-        return {"gold_dim_calendar": _count(wh.overwrite(star.dim_calendar(stage.group("order_feed")), "gold_dim_calendar"))}
+        return {"gold_dim_calendar": _count(wh.overwrite(star.calendar_from_dates(wh.read("silver_orders")), "gold_dim_calendar"))}
 
     def fact():
         rows = star.fact_orders(stage.group("order_detail_feed"), stage.group("order_feed"), run_ts)

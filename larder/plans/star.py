@@ -10,7 +10,7 @@ key, so a NULL key never piles up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -62,6 +62,12 @@ def header_attributes(headers: DataFrame) -> DataFrame:
     )
 
 
+def line_amounts() -> tuple[Column, Column]:
+    """Gross and net amount of a cleaned order line."""
+    gross = F.col("unit_price") * F.col("quantity")
+    return gross, gross * (F.lit(1.0) - F.col("discount"))
+
+
 def order_lines(line_rows: DataFrame, order_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every delivered line with its cleaned measures, amounts and the
     attributes of its current header (NULL where it has none).  ``keep``
@@ -101,7 +107,7 @@ def order_lines(line_rows: DataFrame, order_rows: DataFrame, keep: tuple[str, ..
         (F.col("_line_order_id") == F.col("_header_order_id")) & (F.col("_null_salt") == F.col("_header_salt")),
         "left",
     )
-    gross = F.col("unit_price") * F.col("quantity")
+    gross, net = line_amounts()
     return joined.select(
         "order_id",
         F.coalesce(F.col("header_customer_id"), F.lit(NOT_AVAILABLE)).alias("customer_id"),
@@ -111,7 +117,7 @@ def order_lines(line_rows: DataFrame, order_rows: DataFrame, keep: tuple[str, ..
         "quantity",
         "discount",
         gross.alias("gross_amount"),
-        (gross * (F.lit(1.0) - F.col("discount"))).alias("net_amount"),
+        net.alias("net_amount"),
         "order_date",
         F.coalesce(F.col("employee_id"), F.lit(NOT_AVAILABLE)).alias("employee_id"),
         F.coalesce(F.col("ship_country"), F.lit(NOT_AVAILABLE)).alias("ship_country"),

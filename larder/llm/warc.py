@@ -46,12 +46,13 @@ def write_warc(pages: DataFrame, path: str, written_at: str, key: str = "page_id
 
     A page that repeats another's payload becomes a ``revisit`` record without
     the payload, with its length and digest and the page that has it.  A null
-    payload is an empty one.  ``written_at`` is the date of the records.
+    payload is an empty one, and so is a null key.  ``written_at`` is the date
+    of the records.
     """
     repeats = page_roles(pages, key, payload, least_bytes)
     body = F.coalesce(F.col(payload), F.lit(""))
     revisit = F.col("refers_to").isNotNull()
-    name = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
+    name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     line = lambda label, value: F.concat(F.lit(f"{label}: "), value, F.lit(CRLF))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK" + CRLF), line("Content-Type", F.lit("text/html; charset=utf-8")), line("Content-Length", F.octet_length(body).cast("string")), F.lit(CRLF)
@@ -104,8 +105,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives under ``path``: ``file, at`` (offset),
     ``head`` (its header lines) and ``block`` (its content, binary).
 
-    Text inside a content that looks like a record is left there.  A file is
-    read up to the first place where its chain breaks.
+    Text inside a content that looks like a record is left there.  A file whose
+    chain does not lead to its end is damaged, and reading it fails.
     """
     in_file = Window.partitionBy("file").orderBy("split", "n")
     gap = len(BLANK + MAGIC)
@@ -128,6 +129,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     entries = places.select("file", "run", "at").join(entries, ["file", "at"])
     on = _reached(entries.join(ends, ["file", "run"]).select("file", "at", "next"))
     entered = entries.join(on, ["file", "at"]).groupBy("file", "run").agg(F.min("at").alias("from"))
+    # The blank lines behind the last record may be missing; nothing else may.
+    led = ends.join(entered, ["file", "run"]).groupBy("file").agg(F.max("next").alias("led"))
+    sizes = places.groupBy("file").agg(F.max(F.col("text_at") + F.col("bytes")).alias("size"))
+    whole_file = F.coalesce(F.col("led").between(F.col("size"), F.col("size") + len(BLANK)), F.lit(False))
+    if broken := sizes.join(led, "file", "left").filter(~whole_file).first():
+        raise ValueError(f"{broken['file']}: no record begins at byte {broken['led'] or 0} of {broken['size']}, where one should")
     real = places.join(entered, ["file", "run"], "left").withColumn("real", F.coalesce(F.col("at") >= F.col("from"), F.lit(False)))
     owner = F.last(F.when(F.col("real"), F.col("at")), ignorenulls=True).over(in_file)
     # Pieces of records that hold a look-alike; commonly there are none, and the table is empty.

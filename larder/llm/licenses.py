@@ -1,11 +1,12 @@
 """License notices in documents: stated phrases, and text blocks that hold
 most of a known notice.
 
-Blocks (lines) and notices are sets of word pairs.  Pairs are ordered by how
-often all documents hold them.  A block that contains the share ``threshold``
-of a notice must hold one of the notice's few rarest pairs, be large enough,
-and have enough pairs left after its first match; only such blocks are
-compared in full.
+Blocks are paragraphs, so it does not matter where a notice's lines are
+wrapped; a line without words ends one.  Blocks and notices are sets of word
+pairs.  Pairs are ordered by how often all documents hold them.  A block that
+contains the share ``threshold`` of a notice must hold one of the notice's few
+rarest pairs, be large enough, and have enough pairs left after its first
+match; only such blocks are compared in full.
 """
 
 from __future__ import annotations
@@ -66,6 +67,7 @@ def _scanned(known: np.ndarray, prefix: np.ndarray, phrases: list[np.ndarray]):
             for w in words(batch.column(1)):
                 bounds = w.offsets
                 line = np.concatenate(([0], np.cumsum(w.data == 10)))[w.start]
+                paragraph = np.cumsum(np.diff(line, prepend=0) > 1)
                 places = []
                 for p in phrases:
                     at = np.arange(max(0, len(w.hash) - len(p) + 1))
@@ -79,10 +81,10 @@ def _scanned(known: np.ndarray, prefix: np.ndarray, phrases: list[np.ndarray]):
                 base = pa.StructArray.from_arrays([pa.array(at - bounds[w.row[at]]), pa.array(kind.astype(np.int32))], names=["pos", "phrase"])
 
                 first, h = shingles(w, 2)
-                same = line[first] == line[first + 1]
+                same = paragraph[first] == paragraph[first + 1]
                 first, h = first[same], h[same]
-                # A line end may fall together with a text's end, so a block is known by row and line.
-                start = np.flatnonzero(np.diff(np.stack((w.row[first], line[first])), prepend=-1).any(axis=0))
+                # A paragraph may seem to go on in the next text, so a block is known by row and paragraph.
+                start = np.flatnonzero(np.diff(np.stack((w.row[first], paragraph[first])), prepend=-1).any(axis=0))
                 end = np.append(start[1:], len(first))
                 rows, blocks = [], []
                 for b in np.unique(np.searchsorted(start, np.flatnonzero(np.isin(h, prefix)), side="right") - 1):

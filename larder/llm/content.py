@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +29,22 @@ ASIDE = ("nav", "aside", "footer", "form", "button", "select", "menu", "dialog")
 INLINE = ("a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr")
 #: Elements without an end tag.
 EMPTY = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr")
+#: Elements that a start tag ends if they are open.
+IMPLIED = {
+    **dict.fromkeys(
+        ("address", "article", "aside", "blockquote", "center", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
+         "header", "hgroup", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"), ("p",),
+    ),
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "optgroup": ("option", "optgroup"), "body": ("head",),
+    "td": ("td", "th", "caption"), "th": ("td", "th", "caption"), "tr": ("tr", "td", "th", "caption"),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), ("tbody", "thead", "tfoot", "tr", "td", "th", "caption")),
+}
+#: Elements out of which a tag ends nothing: table cells, unless named here.
+CELLS = ("table", "td", "th", "caption")
+WITHIN = {
+    "html": (), "body": (), "table": (), "li": ("ul", "ol", "menu", *CELLS), "dt": ("dl", *CELLS), "dd": ("dl", *CELLS),
+    **dict.fromkeys(("tbody", "thead", "tfoot", "tr", "td", "th", "caption"), ("table",)),
+}
 #: Words in a class or id that mark adverts, notices and reader comments.
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|comments?|comment-list|consent|cookies?|newsletter|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
 
@@ -74,19 +92,67 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 
 def _shown(tokens: list[tuple[str, str, str]]) -> list[bool]:
-    """Whether each token stands outside menus, notices, adverts and the like."""
-    out, closed = [], []
-    for tag, attributes, _ in tokens:
-        name = tag.lstrip("/")
-        if closed:  # inside such an element: wait for its end
-            out.append(False)
-            if name == closed[0]:
-                closed.append(name) if tag == name else closed.pop()
-        else:
-            if tag and tag == name and name not in EMPTY and not attributes.rstrip().endswith("/") and _aside(tag, attributes):
-                closed = [name]
-            out.append(not closed)
-    return out
+    """Whether each token stands outside menus, notices, adverts and the like.
+
+    An element ends at its end tag, at a tag that implies it, or with its
+    parent.  The page's body, its ``main`` and ``article`` elements and all that
+    is around them stay, whatever they are called; an article within another is
+    a comment on it and is judged like other elements.
+    """
+    opened: list[tuple[str, int, bool]] = []  # name, token, and whether it is an aside
+    places: dict[str, list[int]] = defaultdict(list)  # in ``opened``, by name; those of blocks also under ""
+    kept = 0  # so many of the open elements hold main text
+    change = [0] * (len(tokens) + 1)
+
+    def last(names: tuple[str, ...]) -> int:
+        return max([places[n][-1] for n in names if places[n]], default=-1)
+
+    def end(place: int, token: int) -> None:
+        nonlocal kept
+        while len(opened) > place:
+            name, begin, aside = opened.pop()
+            at = len(opened)
+            for own in (places[name], places[""]):
+                if own and own[-1] == at:
+                    own.pop()
+            if aside and at >= kept:
+                change[begin] += 1
+                change[token] -= 1
+            kept = min(kept, at)
+
+    for i, (tag, attributes, _) in enumerate(tokens):
+        if not tag:
+            continue
+        if tag[0] == "/":
+            name = tag[1:]
+            at = last((name,))
+            if at <= last(WITHIN.get(name, CELLS)):
+                continue
+            if name in INLINE and at < last(("",)):  # blocks inside it go on
+                _, begin, aside = opened[at]
+                if aside and at >= kept:
+                    change[begin] += 1
+                    change[i] -= 1
+                opened[at] = (name, begin, False)
+                places[name].pop()
+            else:
+                end(at, i)
+            continue
+        if tag in IMPLIED:
+            limit = last(WITHIN.get(tag, CELLS))
+            ended = [own[at] for own in (places[n] for n in IMPLIED[tag]) if (at := bisect_right(own, limit)) < len(own)]
+            if ended:
+                end(min(ended), i)
+        if tag in EMPTY or attributes.rstrip().endswith("/"):
+            continue
+        if tag in ("html", "body", "main") or tag == "article" and not places[tag]:
+            kept = len(opened) + 1
+        places[tag].append(len(opened))
+        if tag not in INLINE:
+            places[""].append(len(opened))
+        opened.append((tag, i, _aside(tag, attributes)))
+    end(0, len(tokens))
+    return [depth == 0 for depth in accumulate(change[:-1])]
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:

@@ -20,16 +20,29 @@ from larder.llm.templates import without_boilerplate
 from larder.llm.toxicity import toxicity
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but those whose ``doc_id`` is in ``rejected``.  Documents
-    without an id cannot be named there and stay."""
-    return docs.join(sent_if_small(saved(rejected.select("doc_id").distinct(), "rejected")), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number for each row in ``_row``.  Ids may be
+    missing or shared by different texts, so documents are rejected by row."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The documents with their row numbers as ``doc_id``."""
+    return numbered.drop("doc_id").withColumnRenamed("_row", "doc_id")
+
+
+def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents but those whose row number is a ``doc_id`` of ``rejected``."""
+    rows = saved(rejected.select(F.col("doc_id").alias("_row")).distinct(), "rejected")
+    return numbered.join(sent_if_small(rows), "_row", "left_anti").select(*[c for c in numbered.columns if c != "_row"])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity score does not reject."""
-    scored = toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, scored.filter("predicted = 1"))
+    numbered = _numbered(docs)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").join(numbered.select("doc_id", "_row"), "doc_id")
+    scored = toxicity(_by_row(numbered), saved(labels.select(F.col("_row").alias("doc_id"), "toxic"), "row-labels"))
+    return _without(numbered, scored.filter("predicted = 1"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,18 +55,25 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id.  Of
-    rows with the same id and text, one."""
-    found = saved(near_duplicates(docs), "near-duplicates")
-    kept = _without(docs, found.filter("component_id <> doc_id"))
-    repeated = saved(found.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
-    repeated = sent_if_small(repeated)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
+    rows without words but with the same id and text, one."""
+    numbered = _numbered(docs)
+    found = saved(near_duplicates(_by_row(numbered)), "near-duplicates")
+    others = found.filter("component_id <> doc_id").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("grp"))
+    members = others.union(others.select("grp", "grp").distinct()).join(numbered.select("_row", "doc_id"), "_row")
+    first = members.groupBy("grp").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))["_row"].alias("first"))
+    copies = members.join(first, "grp").filter("_row <> first").select(F.col("_row").alias("doc_id"))
+
+    wordless = numbered.join(found.filter("n_shingles = 0").select(F.col("doc_id").alias("_row")), "_row").filter("doc_id is not null")
+    wordless = wordless.select("_row", "doc_id", F.xxhash64("text", F.col("text").isNull()).alias("print"))
+    once = wordless.groupBy("doc_id", "print").agg(F.min("_row").alias("first"))
+    repeated = wordless.join(once, ["doc_id", "print"]).filter("_row <> first").select(F.col("_row").alias("doc_id"))
+    return _without(numbered, copies.union(repeated))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    return _without(docs, benchmark_hits(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).filter("contaminated"))
+    numbered = _numbered(docs)
+    return _without(numbered, benchmark_hits(_by_row(numbered), spark.read.parquet(f"{folder}/benchmark.parquet")).filter("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,3 +23,29 @@ def test_pipeline_with_repeated_null_and_leaking_rows(spark, out_dir):
 
 def test_pipeline_of_empty_tables(spark, out_dir):
     assert corpus_pipeline.run(spark, _folder(spark, f"{out_dir}/in", [])).count() == 0
+
+
+def test_documents_are_rejected_by_row_not_by_id(spark, out_dir):
+    # Made-up texts.  One id is missing, and one is shared by a leaking and a clean text.
+    leak, copied = "one two three four five six seven eight nine ten eleven", "oak and elm and fir grow by the river that nobody crosses in winter"
+    clean = ["a text about boats on a lake", "a note on bread and how it is baked"]
+    texts = [(None, leak), (7, leak), (7, clean[0]), (None, clean[1])]
+    folder = _folder(spark, f"{out_dir}/in", [(i, t, "en", "a", 1, 1, "x") for i, t in texts])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert sorted(r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()) == sorted(clean)
+    rows = [(None, copied), (9, copied), (8, copied), (9, clean[0]), (None, clean[1]), (5, ""), (5, ""), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, 1, "x") for i, t in rows], DOCS)
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect()]
+    assert sorted(got, key=str) == sorted([(8, copied), (9, clean[0]), (None, clean[1]), (5, ""), (5, None)], key=str)
+
+
+def test_toxic_documents_without_an_id_go(spark, out_dir):
+    # Made-up texts with a made-up insult.
+    plain = [f"birch{i % 7} cedar{i % 5} larch{i % 11} maple{i % 3} willow{i % 13}" for i in range(80)]
+    texts = [(i, t + (" blockhead " if i % 4 == 0 else " ") + plain[-i]) for i, t in enumerate(plain)]
+    texts += [(None, plain[3] + " blockhead " + plain[9]), (None, plain[5])]
+    folder = f"{out_dir}/in"
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(80)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, 1, "x") for i, t in texts], DOCS)
+    got = [r.text for r in corpus_pipeline.drop_toxic(spark, docs, folder).collect()]
+    assert sorted(got) == sorted(t for _, t in texts if "blockhead" not in t)

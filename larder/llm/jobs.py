@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import content, decontaminate, jaccard, language, licenses, mixing, templates, topk, toxicity, warc
+from larder.llm import content, decontaminate, duplicates, jaccard, language, licenses, mixing, phrases, search, templates, topk, toxicity, warc
 from larder.session import fresh_folder
 
 
@@ -74,3 +74,18 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     """Every document without the lines that recur across documents."""
     docs = templates.without_boilerplate(_table(spark, folder, "documents"))
     return docs.select("doc_id", "text", "lines", "dropped_lines")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search.ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def typical_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat another's text, and which one of them stays."""
+    return duplicates.exact_duplicates(_table(spark, folder, "documents"), hash_all=True)

@@ -1,7 +1,9 @@
 """Words of whole texts as arrays, for use inside tasks.
 
 A batch of texts is taken apart a few megabytes at a time with numpy: one
-entry per word, with its row, its place in the bytes and a 64-bit hash.
+entry per word, with its row, its place in the bytes and a 64-bit hash.  A text
+is never split, but a long one is worked through in blocks, so it takes about
+six times its size besides its words' users.
 Letters A-Z count as a-z.  In UTF-8 every byte of a character beyond ASCII is
 above 0x7F, so both word rules can be applied to bytes.
 """
@@ -15,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16  # taken at once within a text, however long it is
 STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
@@ -51,21 +54,13 @@ class Words:
         return b" ".join(self.data[s:e].tobytes() for s, e in zip(self.start[a:b], self.end[a:b])).decode("utf-8", "replace")
 
 
-_tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(BLOCK_BYTES + 1, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of ``STEP`` and of its inverse, kept for the next part of a batch."""
-    if size in _tables:
-        return _tables[size]
-
-    def of(base: int) -> np.ndarray:
-        steps = np.full(size, base, dtype=np.uint64)
-        steps[0] = 1
-        return np.cumprod(steps)
-
-    _tables.clear()
-    return _tables.setdefault(size, (of(STEP), of(pow(STEP, -1, 1 << 64))))
+POWER, INVERSE = _powers(STEP), _powers(pow(STEP, -1, 1 << 64))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -90,21 +85,53 @@ def parts(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.
         a = b
 
 
+def _bounds(raw: np.ndarray, kind: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end; no word runs from one text into the next."""
+    starts, ends, before = [], [], False
+    for a in range(0, len(raw), CHUNK_BYTES):
+        inside = kind[raw[a : a + CHUNK_BYTES]]
+        last = np.concatenate(([before], inside[:-1]))
+        start, end = inside & ~last, last & ~inside
+        cuts = begins[np.searchsorted(begins, a) : np.searchsorted(begins, a + len(inside))] - a
+        start[cuts], end[cuts] = inside[cuts], last[cuts]
+        starts.append((np.flatnonzero(start) + a).astype(np.int32))
+        ends.append((np.flatnonzero(end) + a).astype(np.int32))
+        before = inside[-1]
+    if before:
+        ends.append(np.array([len(raw)], np.int32))
+    none = [np.zeros(0, np.int32)]
+    return np.concatenate(starts or none), np.concatenate(ends or none)
+
+
+def _sums(data: np.ndarray) -> np.ndarray:
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * POWER[: len(data)])))
+
+
+def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    out, a = np.empty(len(start), np.uint64), 0
+    while a < len(start):
+        low = int(start[a])
+        b = int(np.searchsorted(end, low + BLOCK_BYTES, side="right"))
+        if b > a:
+            total = _sums(data[low : end[b - 1]])
+            s = start[a:b] - low
+            out[a:b] = (total[end[a:b] - low] - total[s]) * INVERSE[s]
+        else:  # one word longer than a block
+            b, whole = a + 1, 0
+            for i in range(low, int(end[a]), BLOCK_BYTES):
+                whole += int(_sums(data[i : min(i + BLOCK_BYTES, int(end[a]))])[-1]) * pow(STEP, i - low, 1 << 64)
+            out[a] = whole % (1 << 64)
+        a = b
+    return mixed(out)
+
+
 def words(column: pa.Array, kind: np.ndarray = PLAIN, limit: int = CHUNK_BYTES) -> Iterator[Words]:
     for first, begins, raw in parts(column, limit):
-        rows, size = len(begins) - 1, len(raw)
         data = FOLD[raw]
-        inside = np.concatenate(([False], kind[raw], [False]))
-        cuts = begins[(begins > 0) & (begins < size)]
-        start, end = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
-        start[cuts] = inside[1:-1][cuts]
-        end[cuts - 1] = inside[1:-1][cuts - 1]
-        start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
-        power, inverse = _powers(1 << max(16, int(size + 1).bit_length()))
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:size])))
-        found = mixed((total[end] - total[start]) * inverse[start])
-        row = np.searchsorted(begins, start, side="right") - 1
-        yield Words(first, rows, data, row, start, end, found, begins)
+        start, end = _bounds(raw, kind, begins)
+        rows = len(begins) - 1
+        row = np.repeat(np.arange(rows, dtype=np.int32), np.diff(np.searchsorted(start, begins)))
+        yield Words(first, rows, data, row, start, end, _hashes(data, start, end), begins)
 
 
 def phrase_hash(hashes: np.ndarray, k: int) -> np.ndarray:

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import content, decontaminate, duplicates, jaccard, language, licenses, mixing, phrases, search, templates, topk, toxicity, warc
+from larder.llm.storage import small_batches
 from larder.session import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

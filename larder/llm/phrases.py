@@ -27,7 +27,7 @@ from larder.llm.words import Words, mixed, words
 LONGEST = 5
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 WORD = ~(BREAKS | np.isin(np.arange(256), [0x20, 0x09]))
-TASK_ENTRIES = 2_000_000  # counters that a task holds at once
+TASK_ENTRIES = 1_500_000  # counters that a task holds at once
 RUN_ENTRIES = 500_000  # most counters that all tasks together put into one run
 
 
@@ -47,7 +47,7 @@ def _ids(w: Words, langs: pa.Array) -> np.ndarray:
 
 def _vocabulary(batches):
     for batch in batches:
-        for w in words(batch.column(1), WORD, 8 << 20):
+        for w in words(batch.column(1), WORD, 4 << 20):
             ids, at, n = np.unique(_ids(w, batch.column(0)), return_index=True, return_counts=True)
             lang = batch.column(0).take(pa.array(w.row[at] + w.first))
             yield pa.RecordBatch.from_arrays([lang, pa.array(ids.view(np.int64)), _texts(w, at), pa.array(n)], names=["lang", "id", "word", "n"])
@@ -73,12 +73,14 @@ def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(keys):
         return keys, n
     order = np.argsort(keys[:, 0], kind="stable")
-    new = (keys[order][1:] != keys[order][:-1])
+    keys, n = keys[order], n[order]
+    new = keys[1:] != keys[:-1]
     if (new[:, 1:].any(axis=1) & ~new[:, 0]).any():  # one first number, different others
         order = np.lexsort(keys.T[::-1])
-        new = (keys[order][1:] != keys[order][:-1])
+        keys, n = keys[order], n[order]
+        new = keys[1:] != keys[:-1]
     first = np.flatnonzero(np.concatenate(([True], new.any(axis=1))))
-    return keys[order][first], np.add.reduceat(n[order], first)
+    return keys[first], np.add.reduceat(n, first)
 
 
 def packed(keys: np.ndarray, n: np.ndarray, bits: int) -> pa.RecordBatch:
@@ -114,7 +116,9 @@ def _phrases(lengths: range, known: np.ndarray, bits: int):
         size = dict.fromkeys(lengths, 0)
 
         def merged(k):
-            keys, n = summed(np.concatenate([h[0] for h in held[k]]), np.concatenate([h[1] for h in held[k]]))
+            keys, n = (np.concatenate(x) for x in zip(*held[k]))
+            held[k] = []
+            keys, n = summed(keys, n)
             held[k], size[k] = [(keys, n)], len(keys)
             return keys, n
 

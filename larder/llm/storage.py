@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.session import fresh_folder
@@ -24,3 +24,11 @@ def sent_if_small(stored: DataFrame, most_rows: int = 500_000) -> DataFrame:
     at most ``most_rows`` rows, so the text need not move; beyond that the
     planner joins the two sides by shuffling them."""
     return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
+def small_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
+    """Let the session hand texts to Python a few megabytes at a time, not
+    64 as Spark does by default.  A limit that the session has set stays."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit) == f"{64 << 20}b":
+        spark.conf.set(limit, str(most_bytes))

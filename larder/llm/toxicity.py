@@ -194,16 +194,17 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, parts: int = 3, held: int = 1, sample_rows: int = 20_000, threshold: float = 0.7, window: int = 8) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, parts: int = 3, held: int | None = 1, sample_rows: int = 20_000, threshold: float = 0.7, window: int = 8) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``.
 
     Learns from at most ``sample_rows`` rows of ``labels`` (``doc_id, toxic``)
-    outside the held-out fold.  The score depends on the text alone; null and
+    outside the held-out fold, or of all with ``held=None``.  The score depends on the text alone; null and
     empty texts have no matches and get the score of such texts.  Without any
     label every score is 0.5.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
-    chosen = fixed_sample(labels.filter("toxic is not null and doc_id is not null").select("doc_id", "toxic").filter(remainder("doc_id", parts) != held), "doc_id", sample_rows)
+    is_held = F.lit(False) if held is None else F.coalesce(remainder("doc_id", parts) == held, F.lit(False))
+    chosen = fixed_sample(labels.filter("toxic is not null and doc_id is not null").select("doc_id", "toxic").filter(~is_held), "doc_id", sample_rows)
     chosen = saved(chosen, "toxicity-labels")
     # At most sample_rows rows of two numbers.
     sample = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
@@ -216,5 +217,5 @@ def toxicity(docs: DataFrame, labels: DataFrame, parts: int = 3, held: int = 1,
     linear = F.aggregate(F.zip_with("x", F.array(*[F.lit(float(v)) for v in w[:-1]]), lambda a, b: a * b), F.lit(float(w[-1])), lambda a, b: a + b)
     score = 1 / (1 + F.exp(-linear))
     return docs.select("doc_id", "text").mapInArrow(features, schema).select(
-        "doc_id", F.coalesce(remainder("doc_id", parts) == held, F.lit(False)).alias("held_out"), score.alias("score"), (score >= threshold).cast("int").alias("predicted")
+        "doc_id", is_held.alias("held_out"), score.alias("score"), (score >= threshold).cast("int").alias("predicted")
     )

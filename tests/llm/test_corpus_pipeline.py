@@ -1,5 +1,7 @@
 """The corpus pipeline on tables with odd rows and on empty ones."""
 
+import zlib
+
 import corpus_pipeline
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row long, print string"
@@ -49,3 +51,30 @@ def test_toxic_documents_without_an_id_go(spark, out_dir):
     docs = spark.createDataFrame([(i, t, "en", "a", 1, 1, "x") for i, t in texts], DOCS)
     got = [r.text for r in corpus_pipeline.drop_toxic(spark, docs, folder).collect()]
     assert sorted(got) == sorted(t for _, t in texts if "blockhead" not in t)
+
+
+def test_held_out_labels_never_change_what_goes(spark, out_dir):
+    # Made-up texts with made-up insults.
+    held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 3 == 1]
+    plain = [f"birch{i % 7} cedar{i % 5} larch{i % 11} maple{i % 3} willow{i % 13}" for i in range(400)]
+    texts = [(i, t + (" blockhead " if i % 4 == 0 else " nitwit " if i in held else " ") + plain[-i]) for i, t in enumerate(plain)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, 1, "x") for i, t in texts], DOCS)
+    found = []
+    for name, label in (("as-given", 0), ("turned", 1)):
+        labels = [(i, 1, label if i in held else int(i % 4 == 0)) for i in range(400)]
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{out_dir}/{name}/labels.parquet")
+        # Another order of the rows must not change anything either.
+        given = docs if label else docs.repartition(5, "text")
+        found.append(sorted(r.doc_id for r in corpus_pipeline.drop_toxic(spark, given, f"{out_dir}/{name}").collect()))
+    assert found[0] == found[1] == [i for i in range(400) if i % 4]
+
+
+def test_columns_may_have_the_names_that_stages_add(spark, out_dir):
+    names = ["target", "copies", "copy", "times", "lines", "dropped_lines", "size", "_drop", "taken"]
+    rows = [(i, f"word{i} and some more words of text {i}\nanother line {i}", "a", *range(len(names))) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{n}` int" for n in names))
+    cleaned = corpus_pipeline.drop_boilerplate(spark, docs, out_dir)
+    assert sorted(map(tuple, cleaned.collect())) == sorted(rows)
+    mixed = corpus_pipeline.mix_sources(spark, docs, out_dir)
+    assert [c for c in docs.columns if c != "copy"] + ["copy"] == mixed.columns
+    assert {r.times for r in mixed.collect()} == {names.index("times")}

@@ -9,13 +9,14 @@ mix takes them, numbered by ``copy``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.decontaminate import benchmark_hits
 from larder.llm.jaccard import near_duplicates
 from larder.llm.mixing import mixed_documents
-from larder.llm.storage import saved, sent_if_small
+from larder.llm.sampling import fixed_sample, remainder
+from larder.llm.storage import saved, sent_if_small, small_batches
 from larder.llm.templates import without_boilerplate
 from larder.llm.toxicity import toxicity
 
@@ -23,6 +24,7 @@ from larder.llm.toxicity import toxicity
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs``, stored with a number for each row in ``_row``.  Ids may be
     missing or shared by different texts, so documents are rejected by row."""
+    small_batches(docs.sparkSession)
     return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
 
 
@@ -37,20 +39,34 @@ def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
     return numbered.join(sent_if_small(rows), "_row", "left_anti").select(*[c for c in numbered.columns if c != "_row"])
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` and all others in one, so that no name of theirs
+    meets one that an operator adds."""
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in used]).alias("_others"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> list[Column]:
+    return [F.col(c) if c in packed.columns else F.col("_others")[c].alias(c) for c in columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity score does not reject."""
+    """Documents that the toxicity score does not reject.  The labels of one
+    document in three, told by its id, are never learned from."""
     numbered = _numbered(docs)
-    labels = spark.read.parquet(f"{folder}/labels.parquet").join(numbered.select("doc_id", "_row"), "doc_id")
-    scored = toxicity(_by_row(numbered), saved(labels.select(F.col("_row").alias("doc_id"), "toxic"), "row-labels"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic is not null").filter(remainder("doc_id", 3) != 1)
+    labels = fixed_sample(labels.select("doc_id", "toxic"), "doc_id", 20_000).join(numbered.select("doc_id", "_row"), "doc_id")
+    scored = toxicity(_by_row(numbered), saved(labels.select(F.col("_row").alias("doc_id"), "toxic"), "row-labels"), held=None)
     return _without(numbered, scored.filter("predicted = 1"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that recur across documents."""
-    cleaned = without_boilerplate(docs)
+    small_batches(spark)
+    packed = _packed(docs, "text")
+    cleaned = without_boilerplate(packed).select(*_unpacked(packed, docs.columns))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+    return cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -77,8 +93,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training mix: documents as often as their source's target asks."""
-    return mixed_documents(docs)
+    """The training mix: documents as often as their source's target asks,
+    numbered by ``copy``."""
+    packed = _packed(docs, "doc_id", "source", "text")
+    return mixed_documents(packed).select(*_unpacked(packed, [c for c in docs.columns if c != "copy"]), "copy")
 
 
 STAGES = [

@@ -15,11 +15,12 @@ from larder.operators.checks import fact_orphans as _fact_orphans
 from larder.operators.checks import key_violations as _key_violations
 from larder.operators.merge import merge_insert_new, merge_update_changed
 from larder.plans import (
-    approx, audits, customers, gold, layers, order_audit, orders, products, quarantine, refresh, restatement, sales, star,
+    approx, audits, customers, gold, layers, month_refresh, order_audit, orders, products, quarantine, refresh, restatement, sales, star,
     stored,
 )
 from larder.schemas import ARRIVAL_COLUMN, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
 from larder.session import fresh_folder
+from larder.sources.parts import PartTable
 from larder.sources.stage import Stage, open_stage
 from larder.sources.tables import Warehouse, conform_to_schema
 
@@ -27,6 +28,7 @@ RUN_TS = "2024-08-01 00:00:00"
 LEGACY_CUSTOMER_DIM = "customer_dim_legacy"
 PRODUCT_SPLIT_INSTANT = "2024-01-01 00:00:00"
 AS_OF_INSTANT = "2024-01-01 00:00:00"
+LAST_MONTH_INSTANT = "2024-07-01 00:00:00"
 
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -283,6 +285,20 @@ def fact_orders_restated_by_batch(spark: SparkSession, stage_root: str) -> DataF
     return order_audit.restated_lines(stage.group("order_detail_feed"), _all_headers(stage))
 
 
+def fact_orders_month_refresh(
+    spark: SparkSession, stage_root: str, run_times=(LAST_MONTH_INSTANT, RUN_TS)
+) -> DataFrame:
+    """Refresh the fact, kept by month, once per run time with the rows landed by
+    then; returns rows, net amount and load time of every stored month."""
+    stage = open_stage(spark, stage_root)
+    lines = layers.cleaned_deliveries(stage, ORDER_DETAILS)
+    headers = layers.cleaned(_all_headers(stage), ORDERS)
+    table = PartTable(spark, fresh_folder(spark, "fact-months"), star.FACT_SCHEMA)
+    for since, until in zip((None, *run_times), run_times):
+        month_refresh.refresh_fact_months(table, lines, headers, since, until)
+    return month_refresh.month_summary(table.read())
+
+
 def incomplete_orders(spark: SparkSession, stage_root: str) -> DataFrame:
     """Orders of which only the header or only the lines have arrived."""
     stage = open_stage(spark, stage_root)

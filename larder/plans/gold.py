@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from larder.operators.latest import latest_per_key
 from larder.operators.merge import change_detect, scd1_merge
 from larder.operators.replay import replay_scd1, replay_scd2
 from larder.plans.layers import MERGE_SOURCE_ORDER
 from larder.schemas import ARRIVAL_COLUMN, CUSTOMERS, FILE_COLUMN, PRODUCTS, Entity
+from larder.sources.parts import KeyedTable
 from larder.sources.tables import SnapshotStore
 
 CUSTOMER_DIM_SCHEMA = CUSTOMERS.dimension_schema()
@@ -46,6 +48,47 @@ def commit_merge(store: SnapshotStore, target: DataFrame, source: DataFrame, ent
         source.unpersist()
 
 
+def delivered_schema(entity: Entity) -> StructType:
+    """The dimension with the last delivery of every key."""
+    return StructType([*entity.dimension_schema().fields, StructField(ARRIVAL_COLUMN, TimestampNTZType()), StructField(FILE_COLUMN, StringType())])
+
+
+def changed_parts(table: KeyedTable, source: DataFrame) -> list[str]:
+    """Parts in which ``source`` has other last deliveries than the dimension.
+
+    Both sides are added up part by part as hashes of key and delivery, so no
+    row of either side is moved to find out.
+    """
+    def sums(rows: DataFrame, sign: int) -> DataFrame:
+        delivery = F.xxhash64(table.key, ARRIVAL_COLUMN, FILE_COLUMN, "hash_diff").cast("decimal(20,0)")
+        return rows.filter(F.col(ARRIVAL_COLUMN).isNotNull()).select(table.part().alias("part"), (F.lit(sign) * delivery).alias("s"), F.lit(sign).alias("n"))
+
+    both = sums(table.read(), -1).union(sums(source, 1)).groupBy("part").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    return [r["part"] for r in both.filter("s <> 0 or n <> 0").collect()]
+
+
+def merge_deliveries(table: KeyedTable, hashed: DataFrame, entity: Entity, run_ts=None, whole: bool = False) -> None:
+    """Merge cleaned, hashed deliveries into a dimension kept in parts (with
+    :func:`delivered_schema`).
+
+    Only parts that hold a delivered key are read and written.  Deliveries may
+    come in any order and again: the latest one of each key decides.  ``whole`` says that
+    these are all deliveries so far, as after a full load; then parts without
+    a new one are left alone.
+    """
+    delivery = (ARRIVAL_COLUMN, FILE_COLUMN)
+    source = latest_per_key(hashed, [entity.key], MERGE_SOURCE_ORDER, [*entity.attributes, "hash_diff", *delivery])
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = changed_parts(table, source) if whole else table.parts_of(source)
+        if touched:
+            source_part = source.filter(table.part().isin(touched))
+            merged = scd1_merge(table.read(touched), source_part, entity.key, table.schema, run_ts, delivery=delivery)
+            table.replace(merged, table.part(), touched)
+    finally:
+        source.unpersist()
+
+
 def classify_keys(target: DataFrame, source: DataFrame, entity: Entity) -> DataFrame:
     """insert / update / unchanged / retained for every key of either side."""
     return change_detect(target, source, entity.key)

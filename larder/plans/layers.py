@@ -41,22 +41,24 @@ def silver(bronze_rows: DataFrame, entity: str | Entity, run_ts=None, keep: tupl
     )
 
 
+def cleaned(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Cleaned rows of one exporter with their file and arrival time."""
+    return rows.select(*clean_columns(TypedFields(rows), entity), F.col(FILE_COLUMN), F.col(ARRIVAL_COLUMN))
+
+
 def cleaned_deliveries(stage: Stage, entity: str | Entity) -> DataFrame:
     """Cleaned rows of an entity straight from the stage, keeping each row's
     file and arrival time.  Same values as silver, without the variant round
     trip; file groups with clashing types are cleaned one by one."""
     spec = ENTITIES[entity] if isinstance(entity, str) else entity
-    parts = []
-    for group in stage.groups(spec):
-        fields = TypedFields(group)
-        parts.append(group.select(*clean_columns(fields, spec), F.col(FILE_COLUMN), F.col(ARRIVAL_COLUMN)))
+    parts = [cleaned(group, spec) for group in stage.groups(spec)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def with_hash(cleaned: DataFrame, entity: Entity) -> DataFrame:
+def with_hash(rows: DataFrame, entity: Entity) -> DataFrame:
     """Add ``hash_diff`` over the entity's tracked attributes, in order."""
     cols = []
     for name in entity.tracked:
@@ -64,7 +66,7 @@ def with_hash(cleaned: DataFrame, entity: Entity) -> DataFrame:
         if entity.rule(name) == "double":
             c = number_text(c)
         cols.append(c)
-    return cleaned.withColumn("hash_diff", hash_diff(cols))
+    return rows.withColumn("hash_diff", hash_diff(cols))
 
 
 def hashed_deliveries(stage: Stage, entity: str | Entity) -> DataFrame:

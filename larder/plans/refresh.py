@@ -5,8 +5,10 @@ The four entity branches share no data, so they are submitted from driver
 threads and run as concurrent Spark jobs.  A failing branch does not stop
 the others; whatever depends on it is skipped, and the refresh raises once
 everything it could do is done.  Bronze, silver, calendar and fact are
-overwritten; dimensions get a new snapshot only when complete, so a rerun
-after a stop converges to the same tables (the merge is idempotent).
+overwritten; dimensions change only when a merge is complete, so a rerun
+after a stop converges to the same tables (the merge is idempotent).  Only
+bronze reads the stage: a file that lands during a refresh reaches all layers
+of its entity or none.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from larder.plans import star, stored
-from larder.schemas import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, Entity
+from larder.schemas import CUSTOMERS, FILE_COLUMN, ORDER_DETAILS, ORDERS, PRODUCTS, Entity
 from larder.sources.stage import Stage, open_stage
 from larder.sources.tables import Warehouse
 
@@ -58,8 +60,8 @@ def hourly_refresh(
 ) -> DataFrame:
     """Run one refresh into ``out_root`` and return ``(table_name, n_rows)``.
 
-    ``customer_start`` / ``product_start`` seed a dimension that has no
-    snapshot yet (an inherited dimension); an existing snapshot wins.
+    ``customer_start`` / ``product_start`` seed a dimension that does
+    not exist yet (an inherited dimension); an existing one wins.
     """
     stage = open_stage(spark, stage_root)
     wh = Warehouse(spark, out_root)
@@ -79,8 +81,8 @@ def hourly_refresh(
         return {"gold_dim_calendar": _count(wh.overwrite(star.calendar_from_dates(wh.read("silver_orders")), "gold_dim_calendar"))}
 
     def fact():
-        rows = star.fact_orders(stage.group("order_detail_feed"), stage.group("order_feed"), run_ts)
-        return {"gold_fact_orders": _count(wh.overwrite(rows, "gold_fact_orders"))}
+        lines, headers = (wh.read(f"silver_{e.name}").withColumnRenamed("filename", FILE_COLUMN) for e in (ORDER_DETAILS, ORDERS))
+        return {"gold_fact_orders": _count(wh.overwrite(star.fact_of_cleaned(lines, headers, run_ts), "gold_fact_orders"))}
 
     # The calendar needs the orders; the fact needs every entity and the calendar.
     for name, job, needs in (

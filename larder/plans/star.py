@@ -134,6 +134,26 @@ def fact_orders(line_rows: DataFrame, order_rows: DataFrame, run_ts=None) -> Dat
     return conform_to_schema(lines, FACT_SCHEMA)
 
 
+def headers_of_orders(headers: DataFrame) -> DataFrame:
+    """``order_id, customer_id, date_key`` of each order's current header, from
+    cleaned headers with their arrival and file."""
+    dated = headers.filter(F.col("order_id") != NOT_AVAILABLE).withColumn("date_key", date_key(F.col("order_date")))
+    return latest_per_key(dated, ["order_id"], [ARRIVAL_COLUMN, FILE_COLUMN, "customer_id", "date_key"], ["customer_id", "date_key"])
+
+
+def fact_of_cleaned(lines: DataFrame, headers: DataFrame, run_ts=None) -> DataFrame:
+    """The order-line fact from cleaned lines and headers, such as silver's."""
+    # Lines without an order match no header and would all meet in one task.
+    known = F.col("order_id") != NOT_AVAILABLE
+    with_order = lines.filter(known).join(headers_of_orders(headers), "order_id", "left")
+    without = lines.filter(~known).withColumns({"customer_id": F.lit(None).cast("string"), "date_key": F.lit(None).cast("long")})
+    gross, net = line_amounts()
+    rows = with_order.unionByName(without).withColumns({
+        "customer_id": F.coalesce("customer_id", F.lit(NOT_AVAILABLE)), "gross_amount": gross, "net_amount": net, "created_at": load_timestamp(run_ts),
+    })
+    return conform_to_schema(rows, FACT_SCHEMA)
+
+
 def calendar_from_dates(dates: DataFrame, column: str = "order_date") -> DataFrame:
     """One row per day from the earliest to the latest date, both included.
 

@@ -18,7 +18,8 @@ from larder.plans import gold, layers
 from larder.plans.quarantine import unreadable_in_bronze
 from larder.schemas import ARRIVAL_COLUMN, FILE_COLUMN, Entity
 from larder.sources.bronze import land
-from larder.sources.tables import Warehouse, conform_to_schema
+from larder.sources.parts import KeyedTable
+from larder.sources.tables import Warehouse
 
 
 def replace_bronze(warehouse: Warehouse, groups: Sequence[DataFrame], entity: Entity, run_ts=None) -> DataFrame:
@@ -36,12 +37,17 @@ def replace_silver(warehouse: Warehouse, entity: Entity, run_ts=None, skip_unrea
     return warehouse.overwrite(layers.silver(rows, entity, run_ts, keep=("filename", ARRIVAL_COLUMN)), f"silver_{entity.name}")
 
 
+def dimension(warehouse: Warehouse, entity: Entity) -> KeyedTable:
+    """The entity's stored dimension, with the last delivery of every key."""
+    return KeyedTable(warehouse.spark, warehouse.path(f"gold_dim_{entity.name}"), gold.delivered_schema(entity), entity.key)
+
+
 def merge_silver(warehouse: Warehouse, entity: Entity, run_ts=None, start: DataFrame | None = None) -> DataFrame:
-    """Merge stored silver into the stored dimension and return its new
-    snapshot.  ``start`` seeds a dimension that has none yet."""
-    store = warehouse.snapshots(f"gold_dim_{entity.name}", entity.dimension_schema())
-    if start is not None and store.current_path() is None:
-        store.commit(conform_to_schema(start, entity.dimension_schema()))
-    silver = warehouse.read(f"silver_{entity.name}").withColumn(FILE_COLUMN, F.col("filename"))
-    source = gold.merge_source(layers.with_hash(silver, entity), entity)
-    return gold.commit_merge(store, store.current(), source, entity, run_ts)
+    """Merge stored silver into the stored dimension and return the dimension.
+    ``start`` seeds a dimension that does not exist yet."""
+    table = dimension(warehouse, entity)
+    if start is not None and not table.exists():
+        table.fill(start.withColumns({ARRIVAL_COLUMN: F.lit(None), FILE_COLUMN: F.lit(None)}))
+    silver = warehouse.read(f"silver_{entity.name}").withColumnRenamed("filename", FILE_COLUMN)
+    gold.merge_deliveries(table, layers.with_hash(silver, entity), entity, run_ts, whole=True)
+    return table.read().select(*entity.dimension_schema().names)

@@ -2,9 +2,10 @@
 
 Each micro-batch is cleaned and hashed like the batch load, reduced to one
 row per key (latest arrival, then file name, then hash), merged into the
-current dimension snapshot and written as a new snapshot.  The merge is
-idempotent, so a batch replayed after a failure changes nothing, and the
-file checkpoint makes sure every file is merged once.
+dimension.  A batch reads and writes only the parts of the dimension that hold
+its keys.  The dimension remembers the last delivery of every key, so it ends
+the same however the files fall into batches, in whatever order they come, and
+when a batch is replayed after a failure.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from larder.functions.clean import TypedFields, clean_columns
 from larder.plans import gold, layers
 from larder.schemas import ARRIVAL_COLUMN, ENTITIES, FILE_COLUMN, Entity
-from larder.sources.tables import SnapshotStore, conform_to_schema
+from larder.sources.parts import KeyedTable
 from larder.streaming.sources import run_available, stage_stream
 
 
@@ -26,12 +27,6 @@ def _cleaned(stream: DataFrame, entity: Entity) -> DataFrame:
     return stream.select(*clean_columns(fields, entity), F.col(FILE_COLUMN), F.col(ARRIVAL_COLUMN))
 
 
-def merge_batch(store: SnapshotStore, batch: DataFrame, entity: Entity) -> None:
-    """Merge one micro-batch of cleaned rows into the dimension snapshot."""
-    source = gold.merge_source(layers.with_hash(batch, entity), entity)
-    gold.commit_merge(store, store.current(), source, entity, run_ts=None)
-
-
 def stream_dimension(
     spark: SparkSession,
     entity: str | Entity,
@@ -42,21 +37,21 @@ def stream_dimension(
     max_files: int | None = None,
 ) -> DataFrame:
     """Merge every newly landed file of ``entity`` into its dimension and
-    return the current snapshot.
+    return the current dimension.
 
     All exporters of the entity are read as one stream: each is cleaned to
     the silver types first, so clashing delivered types never meet.
-    ``start`` seeds a dimension that has no snapshot yet.
+    ``start`` seeds a dimension that does not exist yet.
     """
     spec = ENTITIES[entity] if isinstance(entity, str) else entity
-    store = SnapshotStore(spark, dimension_root, spec.dimension_schema())
-    if store.current_path() is None and start is not None:
-        store.commit(conform_to_schema(start, spec.dimension_schema()))
+    table = KeyedTable(spark, dimension_root, gold.delivered_schema(spec), spec.key)
+    if not table.exists() and start is not None:
+        table.fill(start.withColumns({ARRIVAL_COLUMN: F.lit(None), FILE_COLUMN: F.lit(None)}))
     streams = [_cleaned(stage_stream(spark, stage_root, g, max_files), spec) for g in spec.feeds]
     rows = reduce(DataFrame.unionByName, streams)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(store, batch, spec)
+        gold.merge_deliveries(table, layers.with_hash(batch, spec), spec)
 
     run_available(rows.writeStream.foreachBatch(each_batch), checkpoint, spark)
-    return store.current()
+    return table.read().select(*spec.dimension_schema().names)

@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from larder import jobs
 from larder.jobs import RUN_TS, legacy_customer_dimension
 from larder.plans.refresh import RefreshFailed, hourly_refresh
+from larder.plans.stored import dimension
 from larder.schemas import CUSTOMERS, PRODUCTS
 from larder.sources.stage import Stage
 from larder.sources.tables import Warehouse
@@ -30,10 +32,14 @@ def test_refresh_writes_all_tables_and_reruns_identically(spark, small, out_dir)
     assert counts["silver_customers"] == counts["bronze_customers"] == feeds["customer_feed"]
     assert counts["silver_products"] == feeds["product_feed"] + feeds["product_feed_legacy"]
     assert counts["gold_fact_orders"] == feeds["order_detail_feed"]
-    store = Warehouse(spark, out_dir).snapshots("gold_dim_customers", CUSTOMERS.dimension_schema())
-    dim_before = sorted(store.current().collect())
+    table = dimension(Warehouse(spark, out_dir), CUSTOMERS)
+    dim_before, folders = sorted(map(str, table.read().collect())), table.folders()
     assert _run(spark, small, out_dir) == counts
-    assert sorted(store.current().collect()) == dim_before
+    assert sorted(map(str, table.read().collect())) == dim_before
+    assert table.folders() == folders  # without new deliveries no part is written
+    fact = spark.read.parquet(os.path.join(out_dir, "gold_fact_orders"))
+    want = jobs.fact_orders(spark, small, RUN_TS)
+    assert fact.exceptAll(want).count() == 0 and want.exceptAll(fact).count() == 0
 
 
 def test_failed_branch_does_not_stop_the_others(spark, small, out_dir):
@@ -86,7 +92,6 @@ def test_refresh_over_delivery_files_equals_refresh_over_tables(spark, small, ou
         for r in hourly_refresh(spark, files, os.path.join(out_dir, "from-files"), RUN_TS, customer_start=start).collect()
     }
     assert by_files == by_tables
-    for name, entity in (("gold_dim_customers", CUSTOMERS), ("gold_dim_products", PRODUCTS)):
-        a = Warehouse(spark, os.path.join(out_dir, "from-tables")).snapshots(name, entity.dimension_schema()).current()
-        b = Warehouse(spark, os.path.join(out_dir, "from-files")).snapshots(name, entity.dimension_schema()).current()
+    for entity in (CUSTOMERS, PRODUCTS):
+        a, b = (dimension(Warehouse(spark, os.path.join(out_dir, run)), entity).read() for run in ("from-tables", "from-files"))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

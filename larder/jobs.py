@@ -15,7 +15,7 @@ from larder.operators.checks import fact_orphans as _fact_orphans
 from larder.operators.checks import key_violations as _key_violations
 from larder.operators.merge import merge_insert_new, merge_update_changed
 from larder.plans import (
-    approx, audits, customers, gold, layers, month_refresh, order_audit, orders, products, quarantine, refresh, restatement, sales, star,
+    approx, audits, customers, gold, layers, month_refresh, order_audit, orders, products, quarantine, recommendations, refresh, restatement, sales, star,
     stored,
 )
 from larder.schemas import ARRIVAL_COLUMN, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
@@ -299,6 +299,11 @@ def fact_orders_month_refresh(
     return month_refresh.month_summary(table.read())
 
 
+def customer_product_recommendations(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Ten products for every customer that they have not bought yet."""
+    return recommendations.recommendations(recommendations.purchases(_lines(open_stage(spark, stage_root))))
+
+
 def incomplete_orders(spark: SparkSession, stage_root: str) -> DataFrame:
     """Orders of which only the header or only the lines have arrived."""
     stage = open_stage(spark, stage_root)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.clean import NOT_AVAILABLE, TypedFields, clean_columns, date_key, fill_text, lenient_date
+from larder.operators.asof import last_before
 from larder.operators.latest import latest_per_key
 from larder.plans.star import line_amounts
 from larder.schemas import ARRIVAL_COLUMN, FILE_COLUMN, ORDER_DETAILS
@@ -87,12 +88,9 @@ def with_customer_at_order_date(lines: DataFrame, header_rows: DataFrame, histor
         fill_text(F.col("customer_id")).alias("customer_id"),
         lenient_date(TypedFields(header_rows).text("order_date")).alias("order_date"),
     ).filter("order_date IS NOT NULL").distinct()
-    versions = (
-        ordered.join(history.select("customer_id", "version", "valid_from", *details), "customer_id")
-        .filter(F.col("valid_from") < F.date_add("order_date", 1).cast("timestamp_ntz"))
-        .groupBy("customer_id", "order_date")
-        .agg(F.max_by(F.struct(*details, "valid_from"), "version").alias("then"))
-    )
+    ends = ordered.select("customer_id", F.date_add("order_date", 1).cast("timestamp_ntz").alias("day_end"))
+    found = last_before(ends, history.select("customer_id", "valid_from", "version", *details), "customer_id", "day_end", "valid_from")
+    versions = found.select("customer_id", F.date_sub(F.to_date("day_end"), 1).alias("order_date"), F.col("version").alias("then"))
     return lines.join(versions, ["customer_id", "order_date"], "left").select(
         "order_id", "customer_id", "product_id", "date_key", "quantity", "net_amount",
         *[F.when(F.col("then").isNull(), NOT_AVAILABLE).otherwise(F.col(f"then.{c}")).alias(c) for c in details],

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from larder.functions.clean import NOT_AVAILABLE
 from larder.operators.ranking import running_totals
 from larder.plans.star import LENIENT_DATE_SQL
+from larder.session import shared_dir
+
 
 def dated():
     """Lines whose order date could be read."""
@@ -208,6 +210,9 @@ def product_rank_in_category(lines: DataFrame, products: DataFrame) -> DataFrame
     """
     per = lines.groupBy("product_id").agg(F.sum("net_amount").alias("net_amount"))
     per = _with_product_attribute(per, products, "category_id").withColumn("_level", F.round(F.col("net_amount"), 2))
+    # Sums of doubles may differ from run to run in their last digit, so ranks and rows come from one run.
+    shared_dir(lines.sparkSession)
+    per = per.checkpoint()
     levels = per.select("category_id", "_level").distinct().withColumn("_one", F.lit(1))
     numbered = running_totals(
         levels, [F.col("category_id").asc(), F.col("_level").desc()], "_one", position_as="_pos", running_as="_run"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.jobs import legacy_customer_dimension
-from larder.operators.merge import DuplicateKeyError, change_detect, merge_insert_new, merge_update_changed, scd1_merge
+from larder.operators.merge import DuplicateKeyError, change_detect, change_detect_in_ranges, merge_insert_new, merge_update_changed, scd1_merge
 from larder.plans import gold, layers
 from larder.schemas import CUSTOMERS, PRODUCTS
 from larder.sources.stage import Stage
@@ -139,3 +139,14 @@ def test_dimension_merge_from_stage_obeys_laws(spark, data_dir):
     frozen = target.filter(F.col("hash_diff").isNull()).collect()
     kept = {r.customer_id: r for r in merged.collect()}
     assert all(kept[r.customer_id] == r for r in frozen)
+
+
+def test_changes_found_by_range_equal_those_of_a_whole_join(spark):
+    rows = lambda items: spark.createDataFrame([(f"k{i}", h) for i, h in items], "id string, hash_diff string")
+    old = [(i, None if i % 50 == 0 else str(i)) for i in range(400)]
+    new = [(i, "changed" if i % 97 == 0 else None if i % 50 == 0 else str(i)) for i in range(3, 410)]
+    for source in (new, old, []):
+        whole = change_detect(rows(old), rows(source), "id")
+        for ranges in (1, 64, 1 << 18):
+            found = change_detect_in_ranges(rows(old), rows(source), "id", ranges)
+            assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))

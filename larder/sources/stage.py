@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -81,8 +83,8 @@ class FileStage(Stage):
 
         An exporter whose files disagree on a column's type is split into
         groups of files with one schema each, read and returned separately,
-        so packing them never needs a common type.  The split reads each
-        file's footer, so it is only done when the merged read fails.
+        so packing them never needs a common type.  Tasks read the schemas;
+        this is only done when the merged read fails.
         """
         try:
             return [self.group(name)]
@@ -92,11 +94,9 @@ class FileStage(Stage):
             return self._schema_groups(name)
 
     def _schema_groups(self, name: str) -> list[DataFrame]:
-        by_schema: dict[str, list[str]] = {}
-        for path in _list_files(self.spark, self.path(name)):
-            schema = self.spark.read.parquet(path).schema
-            by_schema.setdefault(schema.json(), []).append(path)
-        return [self._with_lineage(self.spark.read.parquet(*paths)) for paths in by_schema.values()]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path(name))
+        groups = files.select("path", "content").mapInArrow(_schemas(), "path string, schema string").groupBy("schema").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+        return [self._with_lineage(self.spark.read.parquet(*g["paths"])) for g in groups.orderBy("schema").collect()]
 
     def _with_lineage(self, df: DataFrame) -> DataFrame:
         if FILE_COLUMN not in df.columns:
@@ -109,19 +109,16 @@ class FileStage(Stage):
         return self.spark.read.parquet(f"{self.root}/{name}")
 
 
-def _list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Data files under ``folder`` (names starting with '_' or '.' skipped)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(hpath, True)
-    out = []
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            out.append(status.getPath().toString())
-    return sorted(out)
+def _schemas():
+    """Path and schema of Parquet files given whole, which suits the small files
+    of hourly deliveries."""
+
+    def schemas(batches):
+        for batch in batches:
+            found = [pq.read_schema(pa.BufferReader(c.as_buffer())).remove_metadata().to_string() for c in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], names=["path", "schema"])
+
+    return schemas
 
 
 def _has_files(spark: SparkSession, folder: str) -> bool:

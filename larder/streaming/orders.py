@@ -2,20 +2,18 @@
 
 Lines and headers arrive independently; a header may land weeks after its
 lines, and a re-sent header replaces an earlier one.  The order stream keeps
-three stores, all split into *buckets* of order ids:
-
-  lines/batch_id=N/bucket=B     cleaned lines, by the batch that landed them
-  headers/batch_id=N/bucket=B   delivered headers, by the batch that landed them
-  fact/bucket=B                 the fact rows of every order in the bucket
-  daily/bucket=B                the bucket's sums per order day
-
-Each micro-batch appends its lines and headers, then rebuilds the fact and
-daily sums of only the buckets it touched, from everything stored for them:
-a late header therefore re-dates lines written long before.  Every write
-replaces whole partitions, so a replayed batch writes the same files again
-and no line is lost or repeated.  Buckets are ranges of numeric order ids,
-so a batch of recent orders touches few buckets; ``bucket_width`` sets their
-size.
+four tables in parts, one for each *bucket* of order ids: delivered lines,
+delivered headers, the fact rows of every order in the bucket and the bucket's
+sums per order day.
+
+Each micro-batch adds its lines and headers to the parts they belong to and
+rebuilds the fact and daily sums of only these, from everything stored for
+them: a late header therefore re-dates lines written long before.  A part is
+written whole each time, so it never consists of many small files however many
+batches it has seen.  Rows remember their batch, and a replayed batch replaces
+its own, so no line is lost or repeated.  Buckets are ranges of numeric order
+ids, so a batch of recent orders touches few of them; ``bucket_width`` sets
+their size.
 """
 
 from __future__ import annotations
@@ -27,12 +25,13 @@ from pyspark.sql.types import IntegralType, StructType
 from larder.plans import star
 from larder.schemas import DELIVERED_SCHEMAS, FACT_SCHEMA
 from larder.sources.bronze import pack_group
-from larder.sources.tables import conform_to_schema, path_exists
+from larder.sources.parts import PartTable
 from larder.streaming.sources import run_available, stage_stream
 
 DAILY_SCHEMA = (
     StructType().add("date_key", "long").add("n_lines", "long").add("gross_amount", "double").add("net_amount", "double")
 )
+BATCHES_TOGETHER = 64  # whose lines without an order id share a bucket
 
 
 def stream_bronze_order_details(
@@ -48,48 +47,36 @@ def stream_bronze_order_details(
     return spark.read.parquet(table_root)
 
 
-def _bucket(order_id: Column, width: int, integral: bool, batch_id: int) -> Column:
-    """The bucket of an order id.  Lines without one never meet a header, so
-    each batch's form a bucket of their own that is not built again."""
-    if integral:
-        b = F.floor(order_id / F.lit(width)).cast("bigint")
+def _bucket(width: int) -> Column:
+    """The bucket of a stored row.  Lines without an order id never meet a
+    header; those of some batches together form a bucket of their own."""
+    if isinstance(DELIVERED_SCHEMAS["order_feed"]["order_id"].dataType, IntegralType):
+        b = F.floor(F.col("order_id") / F.lit(width)).cast("bigint")
     else:
-        b = F.pmod(F.xxhash64(order_id), F.lit(width)).cast("bigint")
-    return F.coalesce(b, F.lit(-1 - batch_id).cast("bigint"))
+        b = F.pmod(F.xxhash64("order_id"), F.lit(width)).cast("bigint")
+    return F.coalesce(b, -1 - F.floor(F.col("batch_id") / F.lit(BATCHES_TOGETHER))).cast("string")
 
 
 class OrderStreamStore:
-    """The folders the order stream keeps its state and results in."""
+    """The tables the order stream keeps its state and results in."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _replace_partitions(self, df: DataFrame, name: str, *partition_cols: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols)
-            .parquet(self.path(name))
-        )
+        def table(name: str, schema: StructType) -> PartTable:
+            return PartTable(spark, f"{root.rstrip('/')}/{name}", schema)
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        """A store with its declared schema: it may not hold any file yet."""
-        stored = StructType([*schema.fields]).add("bucket", "long")
-        if not path_exists(self.spark, self.path(name)):
-            return self.spark.createDataFrame([], stored)
-        return self.spark.read.schema(stored).parquet(self.path(name))
+        delivered = {n: StructType([*DELIVERED_SCHEMAS[n].fields]).add("batch_id", "long") for n in ("order_detail_feed", "order_feed")}
+        self.lines = table("lines", delivered["order_detail_feed"])
+        self.headers = table("headers", delivered["order_feed"])
+        self.fact_rows = table("fact", FACT_SCHEMA)
+        self.day_sums = table("daily", DAILY_SCHEMA)
 
     def fact(self) -> DataFrame:
-        return conform_to_schema(self._read("fact", FACT_SCHEMA), FACT_SCHEMA)
+        return self.fact_rows.read()
 
     def daily(self) -> DataFrame:
         sums = ["n_lines", "gross_amount", "net_amount"]
         return (
-            self._read("daily", DAILY_SCHEMA)
+            self.day_sums.read()
             .groupBy("date_key")
             .agg(*[F.sum(c).alias(c) for c in sums])
             .select("date_key", F.col("n_lines").cast("bigint"), "gross_amount", "net_amount")
@@ -99,33 +86,25 @@ class OrderStreamStore:
 def process_order_batch(store: OrderStreamStore, batch: DataFrame, batch_id: int, bucket_width: int) -> None:
     """Store one micro-batch of lines and headers and rebuild touched buckets."""
     batch = batch.persist()
-    line_schema = DELIVERED_SCHEMAS["order_detail_feed"]
-    header_schema = DELIVERED_SCHEMAS["order_feed"]
-    integral = isinstance(header_schema["order_id"].dataType, IntegralType)
-
-    lines = batch.filter(F.col("kind") == "line").select("line.*")
-    headers = batch.filter(F.col("kind") == "header").select("header.*")
-    lines = lines.withColumn("bucket", _bucket(F.col("order_id"), bucket_width, integral, batch_id))
-    headers = headers.filter(F.col("order_id").isNotNull()).withColumn(
-        "bucket", _bucket(F.col("order_id"), bucket_width, integral, batch_id)
-    )
-    touched = [r[0] for r in lines.select("bucket").union(headers.select("bucket")).distinct().collect()]
+    bucket = _bucket(bucket_width)
+    lines = batch.filter(F.col("kind") == "line").select("line.*", F.lit(batch_id).cast("long").alias("batch_id"))
+    headers = batch.filter(F.col("kind") == "header").select("header.*", F.lit(batch_id).cast("long").alias("batch_id"))
+    headers = headers.filter(F.col("order_id").isNotNull())
+    touched = [r[0] for r in lines.select(bucket).union(headers.select(bucket)).distinct().collect()]
     if touched:
-        store._replace_partitions(lines.withColumn("batch_id", F.lit(batch_id)), "lines", "batch_id", "bucket")
-        store._replace_partitions(headers.withColumn("batch_id", F.lit(batch_id)), "headers", "batch_id", "bucket")
-        all_lines = store._read("lines", line_schema).filter(F.col("bucket").isin(touched))
-        all_headers = store._read("headers", header_schema).filter(F.col("bucket").isin(touched)).drop("bucket")
-        fact = star.order_lines(all_lines, all_headers, keep=("bucket",))
-        fact = fact.select(*[c for c in FACT_SCHEMA.fieldNames() if c != "created_at"], "bucket").withColumn(
-            "created_at", F.localtimestamp()
-        ).persist()
-        store._replace_partitions(fact, "fact", "bucket")
+        for table, rows in ((store.lines, lines), (store.headers, headers)):
+            # If this batch was stopped and runs again, it may have stored rows before.
+            table.replace(table.read(touched).filter(F.col("batch_id") != batch_id).unionByName(rows), bucket, touched)
+        all_lines = store.lines.read(touched).withColumn("bucket", bucket)
+        fact = star.order_lines(all_lines, store.headers.read(touched), keep=("bucket",))
+        fact = fact.withColumn("created_at", F.localtimestamp()).select(*FACT_SCHEMA.fieldNames(), "bucket").persist()
+        store.fact_rows.replace(fact, F.col("bucket"), touched)
         daily = (
             fact.filter(F.col("date_key").isNotNull())
             .groupBy("bucket", "date_key")
             .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("gross_amount").alias("gross_amount"), F.sum("net_amount").alias("net_amount"))
         )
-        store._replace_partitions(daily, "daily", "bucket")
+        store.day_sums.replace(daily, F.col("bucket"), touched)
         fact.unpersist()
     batch.unpersist()
 

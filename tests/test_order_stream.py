@@ -10,22 +10,47 @@ from larder.schemas import DELIVERED_SCHEMAS
 from larder.streaming.orders import OrderStreamStore, process_order_batch
 
 
-@pytest.mark.parametrize("first", ["line", "header"])
-def test_one_sided_first_batch_gives_the_same_fact(spark, data_dir, out_dir, first):
-    feeds = {"line": "order_detail_feed", "header": "order_feed"}
-    rows = {k: spark.read.parquet(os.path.join(data_dir, "odd", f"{t}.parquet")) for k, t in feeds.items()}
+FEEDS = {"line": "order_detail_feed", "header": "order_feed"}
+
+
+def delivered(spark, data_dir):
+    return {k: spark.read.parquet(os.path.join(data_dir, "odd", f"{t}.parquet")) for k, t in FEEDS.items()}
 
-    def batch(kind):
-        part = {k: F.lit(None).cast(DELIVERED_SCHEMAS[t]).alias(k) for k, t in feeds.items()}
-        names = DELIVERED_SCHEMAS[feeds[kind]].fieldNames()
-        part[kind] = F.struct(*names).cast(DELIVERED_SCHEMAS[feeds[kind]]).alias(kind)
-        return rows[kind].select(F.lit(kind).alias("kind"), part["line"], part["header"])
 
+def batch(rows, kind):
+    part = {k: F.lit(None).cast(DELIVERED_SCHEMAS[t]).alias(k) for k, t in FEEDS.items()}
+    names = DELIVERED_SCHEMAS[FEEDS[kind]].fieldNames()
+    part[kind] = F.struct(*names).cast(DELIVERED_SCHEMAS[FEEDS[kind]]).alias(kind)
+    return rows.select(F.lit(kind).alias("kind"), part["line"], part["header"])
+
+
+@pytest.mark.parametrize("first", ["line", "header"])
+def test_one_sided_first_batch_gives_the_same_fact(spark, data_dir, out_dir, first):
+    rows = delivered(spark, data_dir)
     store = OrderStreamStore(spark, out_dir)
     for number, kind in enumerate([first, "header" if first == "line" else "line"]):
-        process_order_batch(store, batch(kind), number, 1000)
+        process_order_batch(store, batch(rows[kind], kind), number, 1000)
         assert store.fact().count() == (0 if (first, number) == ("header", 0) else rows["line"].count())
         assert store.daily().count() >= 0
     want = star.fact_orders(rows["line"], rows["header"]).drop("created_at")
     got = store.fact().drop("created_at")
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_many_batches_leave_few_files_and_a_stopped_one_can_run_again(spark, data_dir, out_dir, monkeypatch):
+    rows = delivered(spark, data_dir)
+    store = OrderStreamStore(spark, out_dir)
+    dealt = lambda n: F.pmod(F.xxhash64("order_id", "src_file"), F.lit(5)) == n
+    for n in range(5):
+        both = batch(rows["line"].filter(dealt(n)), "line").union(batch(rows["header"].filter(dealt(n)), "header"))
+        if n == 3:
+            with monkeypatch.context() as m:
+                m.setattr(store.headers, "replace", lambda *a: 1 / 0)  # stops after the lines are stored
+                with pytest.raises(ZeroDivisionError):
+                    process_order_batch(store, both, n, 100_000)
+        process_order_batch(store, both, n, 100_000)
+    want = star.fact_orders(rows["line"], rows["header"]).drop("created_at")
+    got = store.fact().drop("created_at")
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    for table in (store.lines, store.headers, store.fact_rows, store.day_sums):
+        assert all(sum(f.endswith(".parquet") for f in os.listdir(f"{table.root}/{folder}".removeprefix("file:"))) == 1 for folder in table.folders().values())

@@ -27,6 +27,8 @@ HIDDEN = ("script", "style", "noscript", "template", "textarea", "svg", "title",
 ASIDE = ("nav", "aside", "footer", "form", "button", "select", "menu", "dialog")
 #: Elements within a line of text; all others begin a new block.
 INLINE = ("a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr")
+#: Elements that only group or lay out text, of an article as of anything else.
+GROUPS = ("blockquote", "dd", "div", "dl", "dt", "figure", "li", "ol", "p", "pre", "section", "table", "tbody", "td", "th", "thead", "tr", "ul")
 #: Elements without an end tag.
 EMPTY = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr")
 #: Elements that a start tag ends if they are open.
@@ -48,8 +50,13 @@ WITHIN = {
 #: Words in a class or id that mark adverts, notices and reader comments.
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|comments?|comment-list|consent|cookies?|newsletter|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
 
+#: The rest of a tag.  As in browsers, quotes only count right after an equals
+#: sign, and a tag that nothing ends takes the rest of the page.  Nothing is read
+#: twice, so time grows with the page.
+REST = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(" + "|".join(HIDDEN) + r")\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN) + r")(?=[\s/>])" + REST + r".*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)" + REST + r"|<[!?/][^>]*+(?:>|\Z)|[^<]++|<", re.S | re.I
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -58,8 +65,8 @@ def _tokens(page: str) -> list[tuple[str, str, str]]:
     """``(tag, attributes, text)``: text has no tag, an end tag begins with a slash."""
     out = []
     for m in TOKEN.finditer(page):
-        if m[3]:
-            out.append((m[2] + m[3].lower(), m[4], ""))
+        if m[4]:
+            out.append((m[3] + m[4].lower(), m[5], ""))
         elif m[0][0] != "<" or m[0] == "<":
             out.append(("", "", m[0]))
     return out
@@ -158,7 +165,10 @@ def _shown(tokens: list[tuple[str, str, str]]) -> list[bool]:
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     tokens = _tokens(page or "")
     shown = _shown(tokens)
-    begin, end = best_stretch([weights.get(t[0], 0.0) if t[0] else float(s and len(t[2].split())) for t, s in zip(tokens, shown)])
+    low, high = _marked(tokens) or (0, 0)
+    # Where the page marks its main text, tags within it say nothing against it.
+    costs = [0.0 if low <= i < high else weights.get(t[0], 0.0) for i, t in enumerate(tokens)]
+    begin, end = best_stretch([c if t[0] else float(s and len(t[2].split())) for t, s, c in zip(tokens, shown, costs)])
     blocks, line = [], []
     for (tag, _, text), s in zip(tokens[begin:end], shown[begin:end]):
         if not tag and s:
@@ -190,17 +200,20 @@ def tag_weights(pages: DataFrame, sample_rows: int = 2000) -> dict[str, float]:
 
     A tag found only outside costs as many words as usually stand outside on a
     page, so no stretch gains by crossing it; one found inside costs nothing.
+    Elements that only hold others (``GROUPS``) cost little wherever they stand.
     Without marked pages, the elements named above count as outside.
     """
-    sample = fixed_sample(pages.filter(F.col("html").rlike(r"(?i)<(article|main)\b")).select("html", "page_id"), "page_id", sample_rows)
-    rows = saved(sample, "marked-pages").select("html").mapInArrow(_tag_counts, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside"), F.sum("outside")).collect()
+    marks = pages.filter(F.col("html").rlike(r"(?i)<(article|main)\b"))
+    chosen = saved(fixed_sample(marks.select("page_id"), "page_id", sample_rows), "marked-pages")
+    rows = marks.join(F.broadcast(chosen.distinct()), "page_id", "left_semi").select("html").mapInArrow(_tag_counts, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside"), F.sum("outside")).collect()
     count = {r[0]: (r[1], r[2]) for r in rows}
     marked, words_outside = count.pop(None, (0, 0))[0], count.pop("", (0, 0))[1]
     if not marked:
         return {f"{slash}{t}": -50.0 for t in (*ASIDE, "header", "li") for slash in ("", "/")}
     cost = 2.0 + 4.0 * words_outside / marked
     # Links and emphasis are part of prose, wherever the sample has them.
-    return {tag: -(2.0 if tag.lstrip("/") in INLINE else cost) * max(0.0, 1 - 2 * i / (i + o)) for tag, (i, o) in count.items()}
+    costs = {**dict.fromkeys(INLINE, 2.0), **dict.fromkeys(GROUPS, 0.4)}  # a group of one word still gains
+    return {tag: -costs.get(tag.lstrip("/"), cost) * max(0.0, 1 - 2 * i / (i + o)) for tag, (i, o) in count.items()}
 
 
 def main_texts(pages: DataFrame, sample_rows: int = 2000) -> DataFrame:

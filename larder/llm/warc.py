@@ -30,23 +30,27 @@ def sha1_base32(data: Column) -> Column:
 
 
 def page_roles(pages: DataFrame, key: str = "page_id", payload: str = "html", least_bytes: int = 0) -> DataFrame:
-    """Pages whose payload an earlier page (smaller id) has too: ``key`` and
-    ``refers_to``, that page.  Payloads under ``least_bytes`` are not compared."""
+    """Pages whose payload an earlier page (smaller id) has too: ``key``, the
+    payload's ``_digest`` and ``refers_to``, that page.  Payloads under
+    ``least_bytes`` are not compared."""
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
     digests = saved(
         pages.select(F.col(key).alias("page"), sha1_base32(body).alias("digest"), F.octet_length(body).alias("bytes")).filter(F.col("bytes") >= least_bytes),
         "payload-digests",
     )
     first = digests.groupBy("digest").agg(F.min("page").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return saved(digests.join(first, "digest").filter("page <> refers_to").select(F.col("page").alias(key), "refers_to"), "payload-repeats")
+    repeats = digests.join(first, "digest").filter("page <> refers_to")
+    return saved(repeats.select(F.col("page").alias(key), F.col("digest").alias("_digest"), "refers_to").distinct(), "payload-repeats")
 
 
 def write_warc(pages: DataFrame, path: str, written_at: str, key: str = "page_id", url: str = "url", payload: str = "html", least_bytes: int = 0) -> None:
     """One record per page, in as many files as ``pages`` has partitions.
 
     A page that repeats another's payload becomes a ``revisit`` record without
-    the payload, with its length and digest and the page that has it.  A null
-    payload is an empty one, and so is a null key.  ``written_at`` is the date
+    the payload, with its length and digest and the page that has it.  Every row
+    makes a record, also where rows share an id: of those with equal payloads too,
+    each is what one alone would be.  A null payload is an empty one, and so is a
+    null key.  ``written_at`` is the date
     of the records.
     """
     repeats = page_roles(pages, key, payload, least_bytes)
@@ -66,12 +70,13 @@ def write_warc(pages: DataFrame, path: str, written_at: str, key: str = "page_id
         F.when(revisit, line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"))).otherwise(F.lit("")),
         line("WARC-Target-URI", F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]+", "%0D%0A")),
         line("WARC-Date", F.lit(written_at)),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(body.cast("binary")))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("_digest"))),
         line("Content-Type", F.lit("application/http;msgtype=response")),
         line("Content-Length", F.octet_length(block).cast("string")),
         F.lit(CRLF), block,
     )
-    pages.join(repeats, key, "left").select(record.alias("value")).write.option("lineSep", BLANK).text(path)
+    rows = pages.select(key, url, payload, sha1_base32(body.cast("binary")).alias("_digest"))
+    rows.join(repeats, [key, "_digest"], "left").select(record.alias("value")).write.option("lineSep", BLANK).text(path)
 
 
 def _candidates(spark: SparkSession, path: str) -> DataFrame:

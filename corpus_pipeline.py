@@ -79,8 +79,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     first = members.groupBy("grp").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))["_row"].alias("first"))
     copies = members.join(first, "grp").filter("_row <> first").select(F.col("_row").alias("doc_id"))
 
-    wordless = numbered.join(found.filter("n_shingles = 0").select(F.col("doc_id").alias("_row")), "_row").filter("doc_id is not null")
-    wordless = wordless.select("_row", "doc_id", F.xxhash64("text", F.col("text").isNull()).alias("print"))
+    # Prints are taken before the join, so that no text is moved.
+    prints = numbered.filter("doc_id is not null").select("_row", "doc_id", F.xxhash64("text", F.col("text").isNull()).alias("print"))
+    wordless = prints.join(found.filter("n_shingles = 0").select(F.col("doc_id").alias("_row")), "_row")
     once = wordless.groupBy("doc_id", "print").agg(F.min("_row").alias("first"))
     repeated = wordless.join(once, ["doc_id", "print"]).filter("_row <> first").select(F.col("_row").alias("doc_id"))
     return _without(numbered, copies.union(repeated))

@@ -25,34 +25,50 @@ QUOTES = ('"', "“", "”", "„", "«", "»")
 EXACT, FUZZY = 1, 2
 
 
+def _letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of UTF-8 bytes, and for each byte and the end how many
+    characters begin before it."""
+    begins = (data & 0xC0) != 0x80
+    number = np.concatenate(([0], np.cumsum(begins)))
+    at = np.flatnonzero(begins)
+    letters = data[at].astype(np.int32)
+    long = np.flatnonzero(letters >= 0x80)
+    size = np.diff(np.append(at, len(data)))[long]
+    point = letters[long] & (0x7F >> size)
+    for i in range(1, 4):
+        more = np.flatnonzero(size > i)
+        point[more] = (point[more] << 6) | (data[at[long[more]] + i] & 0x3F)
+    letters[long] = point
+    return letters, number
+
+
 class Matcher:
-    """A trie of byte strings, whole terms and stems (ending in ``*``), that
-    accepts whole terms with at most one edit."""
+    """A trie of whole terms and stems (ending in ``*``), that accepts whole
+    terms with at most one letter added, left out or changed."""
 
     def __init__(self, terms: list[str]):
-        children: list[dict[int, int]] = [{}]
+        children: list[dict[str, int]] = [{}]
         term, stem, fuzzy = set(), set(), set()
         for t in terms:
-            raw, node = t.removesuffix("*").encode(), 0
+            text, node = t.removesuffix("*"), 0
             path = [0]
-            for b in raw:
-                if b not in children[node]:
-                    children[node][b] = len(children)
+            for letter in text:
+                if letter not in children[node]:
+                    children[node][letter] = len(children)
                     children.append({})
-                node = children[node][b]
+                node = children[node][letter]
                 path.append(node)
             (stem if t.endswith("*") else term).add(node)
-            if len(raw) >= FUZZY_LETTERS and not t.endswith("*"):
+            if len(text) >= FUZZY_LETTERS and not t.endswith("*"):
                 fuzzy.update(path)
-        letters = sorted({b for c in children for b in c})
-        self.classes = np.zeros(256, dtype=np.int32)
-        self.classes[letters] = np.arange(1, len(letters) + 1)
+        letters = sorted({letter for c in children for letter in c})
+        self.letters = np.array([ord(letter) for letter in letters] + [0x110000])  # closed by what no text holds
 
         def closed(state: set[tuple[int, int]]) -> frozenset:
             """With letters of terms that the word leaves out."""
             return frozenset(state | {(c, 1) for n, e in state if e == 0 and n in fuzzy for c in children[n].values() if c in fuzzy})
 
-        def step(state: frozenset, letter: int) -> frozenset:
+        def step(state: frozenset, letter: str) -> frozenset:
             out = set()
             for n, e in state:
                 if n in stem and e == 0:
@@ -70,7 +86,7 @@ class Matcher:
         number, queue, table = {begin: 0}, [begin], []
         for state in queue:
             line = []
-            for letter in [-1, *letters]:
+            for letter in ["", *letters]:
                 after = step(state, letter)
                 if after not in number:
                     number[after] = len(queue)
@@ -84,10 +100,14 @@ class Matcher:
 
     def match(self, w: Words) -> np.ndarray:
         """0, ``EXACT`` or ``FUZZY`` for each word."""
-        state, length = np.zeros(len(w.start), dtype=np.int32), w.end - w.start
+        letters, number = _letters(w.data)
+        place = np.searchsorted(self.letters, letters)
+        letters = np.where(self.letters[place] == letters, place + 1, 0)
+        begin = number[w.start]
+        state, length = np.zeros(len(w.start), dtype=np.int32), number[w.end] - begin
         order = np.argsort(-length, kind="stable")
         many = np.searchsorted(-length[order], -np.arange(1, length.max(initial=0) + 1), side="right")
-        letters, start, s = self.classes[w.data], w.start[order], state[order]
+        start, s = begin[order], state[order]
         for i, n in enumerate(many):
             s[:n] = self.table[s[:n], letters[start[:n] + i]]
         state[order] = s
@@ -113,12 +133,12 @@ def _term_counts():
     return count
 
 
-def learned_terms(sample: DataFrame, support: int = 5, purity: float = 0.97, most: int = 2000) -> tuple[list[str], list[str]]:
+def learned_terms(sample: DataFrame, support: int = 5, purity: float = 0.97, most: int | None = 2000) -> tuple[list[str], list[str]]:
     """Terms and stems of toxic texts, and words near them that clean texts use.
 
     ``sample`` has ``text, toxic``.  A term needs ``support`` different contexts
     in toxic texts, and ``purity`` after weighing both kinds of text alike; the
-    ``most`` frequent are kept.
+    ``most`` frequent are kept, or all with ``None``.
     """
     balance = sample.agg(F.sum("toxic"), F.count("*")).first()
     weight = (balance[0] or 0) / max(1, balance[1] - (balance[0] or 0))
@@ -137,7 +157,8 @@ def learned_terms(sample: DataFrame, support: int = 5, purity: float = 0.97, mos
         # A stem has several forms; a term with one rare by-form is no stem.
         .filter(pure & (F.col("forms") >= 3))
     )
-    ranked = lambda df: [r["term"] for r in df.orderBy(F.col("bad").desc(), "term").limit(most).collect()]
+    ordered = lambda df: df.orderBy(F.col("bad").desc(), "term")
+    ranked = lambda df: [r["term"] for r in (ordered(df) if most is None else ordered(df).limit(most)).collect()]
     short: list[str] = []
     for s in sorted(ranked(stems), key=lambda s: (len(s), s)):
         if not s.startswith(tuple(short)):
@@ -194,13 +215,14 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, parts: int = 3, held: int | None = 1, sample_rows: int = 20_000, threshold: float = 0.7, window: int = 8) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, parts: int = 3, held: int | None = 1, sample_rows: int = 20_000, threshold: float = 0.7, window: int = 8, most_terms: int | None = 2000) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``.
 
     Learns from at most ``sample_rows`` rows of ``labels`` (``doc_id, toxic``)
-    outside the held-out fold, or of all with ``held=None``.  The score depends on the text alone; null and
-    empty texts have no matches and get the score of such texts.  Without any
-    label every score is 0.5.
+    outside the held-out fold, or of all with ``held=None``, and matches the
+    ``most_terms`` most frequent terms found in them (``None``: all).  The score
+    depends on the text alone; null and empty texts have no matches and get the
+    score of such texts.  Without any label every score is 0.5.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     is_held = F.lit(False) if held is None else F.coalesce(remainder("doc_id", parts) == held, F.lit(False))
@@ -208,7 +230,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, parts: int = 3, held: int | Non
     chosen = saved(chosen, "toxicity-labels")
     # At most sample_rows rows of two numbers.
     sample = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
-    terms, fine = learned_terms(sample)
+    terms, fine = learned_terms(sample, most=most_terms)
     fine_hashes = np.concatenate([next(words(pa.array([t]))).hash for t in fine]) if fine else np.zeros(0, np.uint64)
     features = _features(Matcher(terms), fine_hashes, window)
     schema = f"doc_id {key}, x array<double>"

@@ -13,7 +13,8 @@ written whole each time, so it never consists of many small files however many
 batches it has seen.  Rows remember their batch, and a replayed batch replaces
 its own, so no line is lost or repeated.  Buckets are ranges of numeric order
 ids, so a batch of recent orders touches few of them; ``bucket_width`` sets
-their size.
+their size.  Ranges far apart share a bucket, so that ids with wide gaps do not
+lead to countless small parts.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from larder.streaming.sources import run_available, stage_stream
 DAILY_SCHEMA = (
     StructType().add("date_key", "long").add("n_lines", "long").add("gross_amount", "double").add("net_amount", "double")
 )
+MOST_BUCKETS = 61  # a prime, so that ranges at even distances spread over all of them
 BATCHES_TOGETHER = 64  # whose lines without an order id share a bucket
 
 
@@ -51,9 +53,9 @@ def _bucket(width: int) -> Column:
     """The bucket of a stored row.  Lines without an order id never meet a
     header; those of some batches together form a bucket of their own."""
     if isinstance(DELIVERED_SCHEMAS["order_feed"]["order_id"].dataType, IntegralType):
-        b = F.floor(F.col("order_id") / F.lit(width)).cast("bigint")
+        b = F.pmod(F.floor(F.col("order_id") / F.lit(width)).cast("bigint"), F.lit(MOST_BUCKETS))
     else:
-        b = F.pmod(F.xxhash64("order_id"), F.lit(width)).cast("bigint")
+        b = F.pmod(F.xxhash64("order_id"), F.lit(min(width, MOST_BUCKETS))).cast("bigint")
     return F.coalesce(b, -1 - F.floor(F.col("batch_id") / F.lit(BATCHES_TOGETHER))).cast("string")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.plans import star
 from larder.schemas import DELIVERED_SCHEMAS
-from larder.streaming.orders import OrderStreamStore, process_order_batch
+from larder.streaming.orders import OrderStreamStore, _bucket, process_order_batch
 
 
 FEEDS = {"line": "order_detail_feed", "header": "order_feed"}
@@ -54,3 +54,8 @@ def test_many_batches_leave_few_files_and_a_stopped_one_can_run_again(spark, dat
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
     for table in (store.lines, store.headers, store.fact_rows, store.day_sums):
         assert all(sum(f.endswith(".parquet") for f in os.listdir(f"{table.root}/{folder}".removeprefix("file:"))) == 1 for folder in table.folders().values())
+
+
+def test_order_ids_with_wide_gaps_share_few_buckets(spark):
+    orders = spark.range(500).select((F.col("id") * 10**9).alias("order_id"), F.lit(0).alias("batch_id"))
+    assert 50 <= orders.select(_bucket(1000)).distinct().count() <= 61

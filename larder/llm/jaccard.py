@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.bits import hash_filter, may_hold
+from larder.llm.bits import BITS, hash_filter, may_hold
 from larder.llm.storage import saved, sent_if_small
 from larder.llm.words import SPACED, lists, mixed, phrase_hash, shingles, words
 from larder.operators.graph import linked_components
@@ -33,6 +33,10 @@ COLUMNS = 1024  # tokens compared at a time
 RARE_SHARE = 0.6  # of a set's tokens, for which parts are planned
 MARK_BYTES = 5
 SLOT_MARKS = 2_500_000  # part marks that one task sorts at a time
+PAGE = 1 << 13  # counters that are added up together
+MOST_COUNTED = (1 << 16) - 1
+FEW = 8  # sets that may hold a token without making it common
+MOST_COMMON = 0.05  # of all counters
 
 
 def _sets(column: pa.Array, k: int):
@@ -62,16 +66,45 @@ def _sums(values: np.ndarray, key: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _counted(k: int):
-    """Tokens with the number of sets that hold them, by part of a batch."""
+def _tallies(k: int):
+    """How many sets hold the tokens of each counter, by page of counters."""
 
-    def counted(batches):
+    def tallies(batches):
+        total = np.zeros(1 << BITS, np.uint16)
         for batch in batches:
             for _, _, _, h in _sets(batch.column(0), k):
-                h, n = np.unique(h, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"h": h.view(np.int64), "n": n})
+                place, n = np.unique(h >> np.uint64(64 - BITS), return_counts=True)
+                total[place] = np.minimum(total[place] + n, MOST_COUNTED)
+        pages = total.reshape(-1, PAGE)
+        used = np.flatnonzero(pages.any(axis=1))
+        for some in np.array_split(used, len(used) // 64 + 1):
+            yield pa.RecordBatch.from_pydict({"page": some, "counts": pa.array([pages[i].tobytes() for i in some], pa.binary())})
 
-    return counted
+    return tallies
+
+
+def _added(table: pa.Table) -> pa.Table:
+    """The sum of a page's counts over all tasks."""
+    total = np.zeros(PAGE, np.int64)
+    for counts in table.column("counts"):
+        total += np.frombuffer(counts.as_buffer(), np.uint16)
+    total = np.minimum(total, MOST_COUNTED).astype(np.uint16)
+    return pa.table({"page": table.column("page").slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
+
+
+def common_tokens(texts: DataFrame, k: int) -> np.ndarray:
+    """A filter for the tokens that most sets hold, counted over all ``texts``.
+
+    Tokens share a fixed number of counters.  Common are those whose counter
+    exceeds ``FEW`` and is among the fullest, so the filter never fills up,
+    however many texts there are."""
+    counts = np.zeros(1 << BITS, np.uint16)
+    pages = texts.select("text").mapInArrow(_tallies(k), "page long, counts binary").groupBy("page").applyInArrow(_added, "page long, counts binary")
+    for p in pages.collect():
+        counts[p["page"] * PAGE : (p["page"] + 1) * PAGE] = np.frombuffer(bytes(p["counts"]), np.uint16)
+    below = np.cumsum(np.bincount(counts, minlength=MOST_COUNTED + 1))
+    least = max(FEW, int(np.searchsorted(below, (1 - MOST_COMMON) * len(counts))))
+    return np.packbits(counts > least, bitorder="little")
 
 
 def _set_print(h: np.ndarray, row: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -273,7 +306,7 @@ def _links_between(k: int, num: int, den: int):
     return links
 
 
-def near_duplicates(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100, sample_one_in: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     Documents are linked when ``den`` times the size of the intersection of
@@ -281,8 +314,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100,
     ``component_id`` is the smallest ``doc_id`` reachable by links.  A text of
     fewer than k words is one shingle.  Null texts and texts without words have
     none and are linked with nothing.  Sets count as equal when their 64-bit
-    prints are.  Frequent tokens are looked for in one of ``sample_one_in``
-    sets; that share has no influence on the result, only on the work.
+    prints are.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     text = docs.select("doc_id", "text")
@@ -294,9 +326,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100,
 
     total = classes.agg(F.sum("n")).first()[0] or 0
     slots = max(1, math.ceil(4 * total * (den - num) / den / SLOT_MARKS), docs.sparkSession.sparkContext.defaultParallelism)
-    sample = one_each.filter(F.pmod(F.xxhash64("doc_id"), F.lit(sample_one_in)) == 0)
-    seen = sample.select("text").mapInArrow(_counted(k), "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-    common = hash_filter(seen.filter("n > 1"), "h")
+    common = common_tokens(one_each, k)
     met = one_each.select("text").mapInArrow(_marks(k, num, den, slots, common), "slot long, marks binary, prints array<long>").groupBy("slot").applyInArrow(_met, "u long, v long")
     families = linked_components(met)
 

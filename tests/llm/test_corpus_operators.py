@@ -8,9 +8,12 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from larder.llm.bits import may_hold
 from larder.llm import content, decontaminate, jaccard, language, licenses, mixing, templates, topk, toxicity, warc
+from larder.llm.bits import may_hold
 
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -141,6 +144,13 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, k, num):
     assert got == {i: (len(sets[i]), component[i]) for i in range(len(texts))}
 
 
+def test_common_tokens_are_counted_in_all_texts(spark):
+    texts = [f"seen often seen{i} once" for i in range(jaccard.FEW + 1)] + ["held by few"] * jaccard.FEW
+    common = jaccard.common_tokens(table(spark, texts).repartition(4), 2)
+    hashes = {t: next(jaccard._sets(pa.array([t]), 2))[3] for t in ("seen often", "held by", "seen1 once")}
+    assert {t: bool(may_hold(common, h)[0]) for t, h in hashes.items()} == {"seen often": True, "held by": False, "seen1 once": False}
+
+
 def test_license_phrases_and_near_quotes(spark):
     texts = ["Released under the MIT License. Under the mit license", "This work was licensed under the GNU General Public License, version 3.", None, prose(3, 50)]
     got = {r.doc_id: r for r in licenses.license_notices(table(spark, texts)).collect()}

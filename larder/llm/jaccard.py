@@ -10,7 +10,7 @@ Within a family sets are kept in groups of bounded size, each with the union
 of its tokens.  How many of its tokens a set has in a group's union bounds its
 overlap with every member, so it is compared only with groups that reach the
 needed overlap.  Groups report the links that connect their members, never
-all pairs.
+all pairs, and sets that are connected already are not compared again.
 """
 
 from __future__ import annotations
@@ -125,8 +125,8 @@ def _prints(k: int):
     return prints
 
 
-def _marks(k: int, num: int, den: int, slots: int, common: np.ndarray):
-    """Marks of the parts of each set, dealt into slots by hash.
+def _part_marks(k: int, num: int, den: int, common: np.ndarray):
+    """Marks of the parts of each set, with the set's print, by part of a batch.
 
     Sets of similar size share a scheme: with sizes up to M, linked sets differ
     in at most 2M(1-t)/(1+t) tokens, and so in no more parts.  That also holds
@@ -168,26 +168,33 @@ def _marks(k: int, num: int, den: int, slots: int, common: np.ndarray):
                 break
         return out
 
-    def marks(batches):
+    def marks(texts: pa.Array):
+        for _, rows, row, h in _sets(texts, k):
+            n = np.bincount(row, minlength=rows)
+            ends = np.cumsum(n)
+            prints = _set_print(h, row, n)
+            found, owner = [], []
+            for r in np.flatnonzero(n):
+                scheme = int(math.log(n[r]) / growth + 1e-9)
+                for own in (m for s in (scheme, scheme + 1) for m in deal(h[ends[r] - n[r] : ends[r]], s)):
+                    found.append(own)
+                    owner.append(np.full(len(own), prints[r]))
+            if found:
+                yield np.concatenate(found), np.concatenate(owner)
+
+    return marks
+
+
+def _packed_marks(part_marks, slots: int):
+    """Part marks dealt into slots by hash."""
+
+    def packed(batches):
         for batch in batches:
-            for _, rows, row, h in _sets(batch.column(0), k):
-                n = np.bincount(row, minlength=rows)
-                ends = np.cumsum(n)
-                prints = _set_print(h, row, n)
-                found, owner = [], []
-                for r in np.flatnonzero(n):
-                    scheme = int(math.log(n[r]) / growth + 1e-9)
-                    for own in (m for s in (scheme, scheme + 1) for m in deal(h[ends[r] - n[r] : ends[r]], s)):
-                        found.append(own)
-                        owner.append(np.full(len(own), prints[r]))
-                if not found:
-                    continue
-                mark, owner = np.concatenate(found), np.concatenate(owner)
+            for mark, owner in part_marks(batch.column(0)):
                 slot = (mark % np.uint64(slots)).astype(np.int64)
                 order = np.argsort(slot, kind="stable")
                 mark, owner, slot = mark[order], owner[order], slot[order]
-                start = np.flatnonzero(np.concatenate(([True], slot[1:] != slot[:-1])))
-                length = np.diff(np.append(start, len(slot)))
+                start, length = _runs(slot)
                 # Within a slot the upper bytes of a mark are enough: sets that meet by chance only join a family.
                 upper = np.ascontiguousarray(mark.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :MARK_BYTES])
                 ends = pa.py_buffer((np.append(start, len(slot)) * MARK_BYTES).astype(np.int32))
@@ -195,7 +202,16 @@ def _marks(k: int, num: int, den: int, slots: int, common: np.ndarray):
                     [pa.array(slot[start]), pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, ends, pa.py_buffer(upper)]), lists(pa.array(owner.view(np.int64)), length)], names=["slot", "marks", "prints"]
                 )
 
-    return marks
+    return packed
+
+
+def _marks_as_rows(part_marks):
+    def rows(batches):
+        for batch in batches:
+            for mark, owner in part_marks(batch.column(0)):
+                yield pa.RecordBatch.from_pydict({"mark": mark.view(np.int64), "node": owner.view(np.int64)})
+
+    return rows
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -306,6 +322,45 @@ def _links_between(k: int, num: int, den: int):
     return links
 
 
+def _family_links(near: DataFrame, members: DataFrame, between, marks) -> DataFrame:
+    """Links that connect the linked sets of every family.
+
+    ``near`` holds the texts of ``members``.  Each group is compared with
+    itself.  In families of several groups, the group with the largest class of
+    linked sets then meets all others, since what links many sets also links
+    the rest.  After that only sets that are not connected yet but share a mark
+    are compared, so that a text is not sent to every group of its family.
+    """
+
+    def compared(rows: DataFrame) -> DataFrame:
+        pairs = rows.select("component", F.least("grp", "other").alias("low"), F.greatest("grp", "other").alias("high"), "grp", "text")
+        return saved(pairs.groupBy("component", "low", "high").applyInArrow(between, "u long, v long"), "set-links")
+
+    def classes(links: DataFrame) -> DataFrame:
+        found = linked_components(links).select("node", F.col("component").alias("class"))
+        return saved(large.join(found, "node", "left").withColumn("class", F.coalesce("class", "node")), "set-links-found")
+
+    links = compared(near.withColumn("other", F.col("grp")))
+    large = members.filter("grps > 1").select("node", "component", "grp")
+    if large.isEmpty():
+        return links
+
+    sizes = classes(links).groupBy("component", "grp", "class").count()
+    lead = saved(sizes.groupBy("component").agg(F.max_by("grp", F.struct("count", "grp")).alias("lead")), "set-leads")
+    near_large = near.filter("grps > 1")
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("grps") - 1), F.col("lead"))
+    met = near_large.join(sent_if_small(lead), "component").withColumn("other", F.explode(F.when(F.col("grp") == F.col("lead"), others).otherwise(F.array("lead"))))
+    links = links.union(compared(met))
+
+    marked = near_large.select("text").mapInArrow(marks, "mark long, node long").distinct().join(classes(links), "node")
+    bounds = [F.min("class").alias("least"), F.max("class").alias("most")]
+    apart = marked.groupBy("component", "mark").agg(*bounds).filter("least <> most").select("component", "mark")
+    marked = saved(marked.join(apart, ["component", "mark"]), "set-marks")
+    places = marked.groupBy("component", "mark", F.col("grp").alias("other")).agg(*bounds)
+    visits = marked.join(places, ["component", "mark"]).filter("grp <> other and (least <> class or most <> class)").select("node", "other").distinct()
+    return links.union(compared(near_large.join(sent_if_small(saved(visits, "set-visits")), "node")))
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -327,7 +382,8 @@ def near_duplicates(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100)
     total = classes.agg(F.sum("n")).first()[0] or 0
     slots = max(1, math.ceil(4 * total * (den - num) / den / SLOT_MARKS), docs.sparkSession.sparkContext.defaultParallelism)
     common = common_tokens(one_each, k)
-    met = one_each.select("text").mapInArrow(_marks(k, num, den, slots, common), "slot long, marks binary, prints array<long>").groupBy("slot").applyInArrow(_met, "u long, v long")
+    part_marks = _part_marks(k, num, den, common)
+    met = one_each.select("text").mapInArrow(_packed_marks(part_marks, slots), "slot long, marks binary, prints array<long>").groupBy("slot").applyInArrow(_met, "u long, v long")
     families = linked_components(met)
 
     fill = Window.partitionBy("component").orderBy("n", "node")
@@ -340,12 +396,8 @@ def near_duplicates(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100)
     # Few texts have such a partner; the filter spares moving the others.
     own = F.xxhash64("doc_id").alias("h")
     near = text.select("doc_id", "text", own).mapInArrow(_only(hash_filter(members.select(own), "h")), f"doc_id {key}, text string, h long")
-    met = (
-        near.drop("h").join(sent_if_small(members), "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("grps") - 1)))
-        .select("component", F.least("grp", "other").alias("low"), F.greatest("grp", "other").alias("high"), "grp", "text")
-    )
-    links = met.groupBy("component", "low", "high").applyInArrow(_links_between(k, num, den), "u long, v long")
+    near = near.drop("h").join(sent_if_small(members), "doc_id")
+    links = _family_links(near, members, _links_between(k, num, den), _marks_as_rows(part_marks))
     found = linked_components(links).select(F.col("node").alias("print"), "component")
     classes = classes.join(found, "print", "left").withColumn("component", F.coalesce("component", "print"))
     smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))

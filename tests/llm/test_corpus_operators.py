@@ -144,6 +144,29 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, k, num):
     assert got == {i: (len(sets[i]), component[i]) for i in range(len(texts))}
 
 
+def test_families_of_many_groups_equal_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "GROUP_TOKENS", 600)
+    rng = random.Random(5)
+    texts = []
+    for base in range(4):
+        words = prose(200 + base, 60).split()
+        for _ in range(30):
+            copy = list(words)
+            for _ in range(rng.choice([1, 2, 3, 8, 15])):
+                copy[rng.randrange(len(copy))] = "changed" + str(rng.randrange(300))
+            texts.append(" ".join(copy))
+    sets = [{tuple(w) for w in zip(t.split(), t.split()[1:], t.split()[2:])} for t in texts]
+    component = list(range(len(texts)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if 100 * len(x & y) >= 80 * len(x | y) and component[a] != component[b]:
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(table(spark, texts), k=3, num=80).collect()}
+    assert got == dict(enumerate(component))
+    assert 4 < len(set(component)) < len(texts)
+
+
 def test_common_tokens_are_counted_in_all_texts(spark):
     texts = [f"seen often seen{i} once" for i in range(jaccard.FEW + 1)] + ["held by few"] * jaccard.FEW
     common = jaccard.common_tokens(table(spark, texts).repartition(4), 2)

@@ -11,7 +11,6 @@ import re
 import pyarrow as pa
 import pytest
 
-from larder.llm.bits import may_hold
 from larder.llm import content, decontaminate, jaccard, language, licenses, mixing, templates, topk, toxicity, warc
 from larder.llm.bits import may_hold
 

@@ -21,6 +21,17 @@ PART = "part"
 LIST_SCHEMA = StructType([StructField(PART, StringType()), StructField("folder", StringType())])
 
 
+def _gathered(rows: DataFrame, parts: int) -> DataFrame:
+    """``rows`` dealt to tasks by part, so that a part has few files.
+
+    Adaptive execution also splits a part too large for one task.  Without it
+    Spark ignores that hint, and every task would write a file for every part.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", PART)
+    return rows.repartition(max(1, parts), PART)
+
+
 class PartTable:
     """A table whose rows are told apart by the name of their part."""
 
@@ -52,8 +63,7 @@ class PartTable:
         replaced = set(replaced)
         written = f"rows/{uuid.uuid4().hex[:12]}"
         fitted = conform_to_schema(rows.withColumn("_part", part), StructType([*self.schema.fields, StructField("_part", StringType())]))
-        # Few files for small parts; a part too large for one task is split.
-        fitted.withColumnRenamed("_part", PART).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.root}/{written}")
+        _gathered(fitted.withColumnRenamed("_part", PART), len(replaced)).write.partitionBy(PART).parquet(f"{self.root}/{written}")
         new = {f.removeprefix(f"{PART}="): f"{written}/{f}" for f in list_folders(self.spark, f"{self.root}/{written}") if f.startswith(f"{PART}=")}
         if not set(new) <= replaced:
             raise ValueError(f"rows of parts that are not to be replaced: {sorted(set(new) - replaced)[:5]}")

@@ -19,7 +19,7 @@ from larder.functions.clean import TypedFields, clean_columns
 from larder.plans import gold, layers
 from larder.schemas import ARRIVAL_COLUMN, ENTITIES, FILE_COLUMN, Entity
 from larder.sources.parts import KeyedTable
-from larder.streaming.sources import run_available, stage_stream
+from larder.streaming.sources import adaptive, run_available, stage_stream
 
 
 def _cleaned(stream: DataFrame, entity: Entity) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_dimension(
     rows = reduce(DataFrame.unionByName, streams)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        gold.merge_deliveries(table, layers.with_hash(batch, spec), spec)
+        gold.merge_deliveries(table, layers.with_hash(adaptive(batch, spark), spec), spec)
 
     run_available(rows.writeStream.foreachBatch(each_batch), checkpoint, spark)
     return table.read().select(*spec.dimension_schema().names)

@@ -76,3 +76,17 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, out_dir):
     assert table.read().collect() == [(6, "a")]
     table.replace(spark.createDataFrame([], schema), F.col("grp"), ["a"])
     assert table.exists() and table.read().count() == 0
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_part_has_few_files_however_many_tasks_write(spark, out_dir, adaptive):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        rows = spark.range(4000, numPartitions=40).withColumn("grp", (F.col("id") % 4).cast("string"))
+        table = PartTable(spark, out_dir, rows.schema)
+        table.replace(rows, F.col("grp"), ["0", "1", "2", "3"])
+        assert table.read().count() == 4000
+        assert [sum(n.endswith(".parquet") for n in os.listdir(f"{out_dir}/{f}")) for f in table.folders().values()] == [1] * 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

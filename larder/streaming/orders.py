@@ -27,7 +27,7 @@ from larder.plans import star
 from larder.schemas import DELIVERED_SCHEMAS, FACT_SCHEMA
 from larder.sources.bronze import pack_group
 from larder.sources.parts import PartTable
-from larder.streaming.sources import run_available, stage_stream
+from larder.streaming.sources import adaptive, run_available, stage_stream
 
 DAILY_SCHEMA = (
     StructType().add("date_key", "long").add("n_lines", "long").add("gross_amount", "double").add("net_amount", "double")
@@ -87,7 +87,7 @@ class OrderStreamStore:
 
 def process_order_batch(store: OrderStreamStore, batch: DataFrame, batch_id: int, bucket_width: int) -> None:
     """Store one micro-batch of lines and headers and rebuild touched buckets."""
-    batch = batch.persist()
+    # Not kept in memory: lines and headers come from different files, and each write reads only its own.
     bucket = _bucket(bucket_width)
     lines = batch.filter(F.col("kind") == "line").select("line.*", F.lit(batch_id).cast("long").alias("batch_id"))
     headers = batch.filter(F.col("kind") == "header").select("header.*", F.lit(batch_id).cast("long").alias("batch_id"))
@@ -108,7 +108,6 @@ def process_order_batch(store: OrderStreamStore, batch: DataFrame, batch_id: int
         )
         store.day_sums.replace(daily, F.col("bucket"), touched)
         fact.unpersist()
-    batch.unpersist()
 
 
 def run_order_stream(
@@ -130,7 +129,7 @@ def run_order_stream(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        process_order_batch(store, batch, batch_id, bucket_width)
+        process_order_batch(store, adaptive(batch, spark), batch_id, bucket_width)
 
     run_available(lines.unionByName(headers).writeStream.foreachBatch(each_batch), checkpoint, spark)
     return store

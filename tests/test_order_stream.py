@@ -59,3 +59,14 @@ def test_many_batches_leave_few_files_and_a_stopped_one_can_run_again(spark, dat
 def test_order_ids_with_wide_gaps_share_few_buckets(spark):
     orders = spark.range(500).select((F.col("id") * 10**9).alias("order_id"), F.lit(0).alias("batch_id"))
     assert 50 <= orders.select(_bucket(1000)).distinct().count() <= 61
+
+
+def test_a_batch_is_not_kept_in_memory(spark, data_dir, out_dir, monkeypatch):
+    lines = batch(delivered(spark, data_dir)["line"], "line")
+    kept = []
+    persist = type(lines).persist
+    monkeypatch.setattr(type(lines), "persist", lambda df, *level: (kept.append(df.columns), persist(df, *level))[1])
+    store = OrderStreamStore(spark, out_dir)
+    process_order_batch(store, lines, 0, 1000)
+    assert store.lines.read().count() == lines.count()
+    assert lines.columns not in kept

@@ -32,7 +32,7 @@ LEAST_FILL = 100  # tokens that a set counts for at least, so that groups of sho
 COLUMNS = 1024  # tokens compared at a time
 RARE_SHARE = 0.6  # of a set's tokens, for which parts are planned
 MARK_BYTES = 5
-SLOT_MARKS = 2_500_000  # part marks that one task sorts at a time
+SLOT_MARKS = 1_000_000  # part marks that one task sorts at a time
 PAGE = 1 << 13  # counters that are added up together
 MOST_COUNTED = (1 << 16) - 1
 FEW = 8  # sets that may hold a token without making it common
@@ -205,13 +205,16 @@ def _packed_marks(part_marks, slots: int):
     return packed
 
 
-def _marks_as_rows(part_marks):
-    def rows(batches):
+def _marks_by_set(part_marks):
+    """The marks of each set in one row."""
+
+    def by_set(batches):
         for batch in batches:
             for mark, owner in part_marks(batch.column(0)):
-                yield pa.RecordBatch.from_pydict({"mark": mark.view(np.int64), "node": owner.view(np.int64)})
+                start, length = _runs(owner)
+                yield pa.RecordBatch.from_arrays([pa.array(owner[start].view(np.int64)), lists(pa.array(mark.view(np.int64)), length)], names=["node", "marks"])
 
-    return rows
+    return by_set
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -352,7 +355,8 @@ def _family_links(near: DataFrame, members: DataFrame, between, marks) -> DataFr
     met = near_large.join(sent_if_small(lead), "component").withColumn("other", F.explode(F.when(F.col("grp") == F.col("lead"), others).otherwise(F.array("lead"))))
     links = links.union(compared(met))
 
-    marked = near_large.select("text").mapInArrow(marks, "mark long, node long").distinct().join(classes(links), "node")
+    marked = near_large.select("text").mapInArrow(marks, "node long, marks array<long>").dropDuplicates(["node"])
+    marked = saved(marked.join(classes(links), "node"), "marked-sets").withColumn("mark", F.explode("marks")).drop("marks")
     bounds = [F.min("class").alias("least"), F.max("class").alias("most")]
     apart = marked.groupBy("component", "mark").agg(*bounds).filter("least <> most").select("component", "mark")
     marked = saved(marked.join(apart, ["component", "mark"]), "set-marks")
@@ -397,7 +401,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100)
     own = F.xxhash64("doc_id").alias("h")
     near = text.select("doc_id", "text", own).mapInArrow(_only(hash_filter(members.select(own), "h")), f"doc_id {key}, text string, h long")
     near = near.drop("h").join(sent_if_small(members), "doc_id")
-    links = _family_links(near, members, _links_between(k, num, den), _marks_as_rows(part_marks))
+    links = _family_links(near, members, _links_between(k, num, den), _marks_by_set(part_marks))
     found = linked_components(links).select(F.col("node").alias("print"), "component")
     classes = classes.join(found, "print", "left").withColumn("component", F.coalesce("component", "print"))
     smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -8,6 +8,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -143,6 +144,15 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, k, num):
     assert got == {i: (len(sets[i]), component[i]) for i in range(len(texts))}
 
 
+def test_marks_of_a_set_stay_in_one_row():
+    texts = pa.array([prose(i, 60) for i in range(5)])
+    marks = jaccard._part_marks(3, 80, 100, np.zeros((1 << jaccard.BITS) // 8, np.uint8))
+    rows = pa.Table.from_batches(jaccard._marks_by_set(marks)([pa.RecordBatch.from_arrays([texts], names=["text"])]))
+    each = np.concatenate([m for m, _ in marks(texts)]).view(np.int64)
+    assert rows.num_rows == len(set(rows.column("node").to_pylist())) == 5
+    assert rows.column("marks").combine_chunks().flatten().to_pylist() == each.tolist()
+
+
 def test_families_of_many_groups_equal_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "GROUP_TOKENS", 600)
     rng = random.Random(5)

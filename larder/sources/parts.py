@@ -8,6 +8,7 @@ parts that a write does not name are neither read nor written.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from larder.sources.tables import SnapshotStore, conform_to_schema, list_folders
+from larder.sources.tables import SnapshotStore, conform_to_schema, empty_table, list_folders
 
 PART = "part"
 LIST_SCHEMA = StructType([StructField(PART, StringType()), StructField("folder", StringType())])
@@ -32,6 +33,12 @@ def _gathered(rows: DataFrame, parts: int) -> DataFrame:
     return rows.repartition(max(1, parts), PART)
 
 
+def _part_list(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """The list of parts as one constant, which needs no Python process to be written."""
+    listed = F.from_json(F.lit(json.dumps(folders)), "map<string, string>")
+    return spark.range(0, 1, 1, 1).select(F.explode(listed).alias(*LIST_SCHEMA.fieldNames()))
+
+
 class PartTable:
     """A table whose rows are told apart by the name of their part."""
 
@@ -54,7 +61,7 @@ class PartTable:
         chosen = folders.values() if only is None else [folders[p] for p in set(only) if p in folders]
         paths = [f"{self.root}/{f}" for f in sorted(chosen)]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, part: Column, replaced: Iterable[str]) -> None:
@@ -68,7 +75,7 @@ class PartTable:
         if not set(new) <= replaced:
             raise ValueError(f"rows of parts that are not to be replaced: {sorted(set(new) - replaced)[:5]}")
         kept = {p: f for p, f in self.folders().items() if p not in replaced}
-        self.lists.commit(self.spark.createDataFrame(sorted((kept | new).items()), LIST_SCHEMA).coalesce(1))
+        self.lists.commit(_part_list(self.spark, kept | new))
 
 
 class KeyedTable(PartTable):
@@ -89,9 +96,9 @@ class KeyedTable(PartTable):
     def names(self) -> list[str]:
         return [f"{i}-of-{self.parts}" for i in range(self.parts)]
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts to which the keys of ``rows`` belong."""
-        return [r[0] for r in rows.select(self.part()).distinct().collect()]
+    def parts_of(self, rows: DataFrame) -> list[str | None]:
+        """The parts to which the keys of ``rows`` belong; None for a NULL key."""
+        return [r[0] for r in rows.select(F.when(F.col(self.key).isNotNull(), self.part())).distinct().collect()]
 
     def fill(self, rows: DataFrame) -> None:
         """Replace the whole table."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder import jobs
-from larder.operators.merge import scd1_merge
+from larder.operators.merge import DuplicateKeyError, scd1_merge
 from larder.plans import gold, layers
 from larder.schemas import CUSTOMERS, PRODUCTS
 from larder.sources.parts import KeyedTable, PartTable
@@ -90,3 +90,29 @@ def test_a_part_has_few_files_however_many_tasks_write(spark, out_dir, adaptive)
         assert [sum(n.endswith(".parquet") for n in os.listdir(f"{out_dir}/{f}")) for f in table.folders().values()] == [1] * 4
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_merging_few_deliveries_runs_few_tasks(spark, small, out_dir):
+    hashed = layers.hashed_deliveries(Stage(spark, small), PRODUCTS)
+    table = _table(spark, out_dir, PRODUCTS)
+    sc, before = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    sc.setJobGroup("few deliveries", "")
+    try:
+        gold.merge_deliveries(table, hashed, PRODUCTS, RUN_TS)
+        tracker = sc.statusTracker()
+        stages = {s for j in tracker.getJobIdsForGroup("few deliveries") for s in tracker.getJobInfo(j).stageIds}
+        tasks = [i.numCompletedTasks for i in map(tracker.getStageInfo, stages) if i]
+        assert 0 < sum(tasks) < 150
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        sc.setJobGroup("", "")
+    assert table.read().count() == hashed.select("product_id").distinct().count()
+
+
+def test_a_delivery_without_a_key_stops_the_merge(spark, small, out_dir):
+    hashed = layers.hashed_deliveries(Stage(spark, small), PRODUCTS)
+    table = _table(spark, out_dir, PRODUCTS)
+    with pytest.raises(DuplicateKeyError):
+        gold.merge_deliveries(table, hashed.withColumn("product_id", F.lit(None).cast("string")), PRODUCTS, RUN_TS)
+    assert not table.exists()

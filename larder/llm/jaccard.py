@@ -33,6 +33,8 @@ COLUMNS = 1024  # tokens compared at a time
 RARE_SHARE = 0.6  # of a set's tokens, for which parts are planned
 MARK_BYTES = 5
 SLOT_MARKS = 1_000_000  # part marks that one task sorts at a time
+TASKS_PER_CORE = 2  # that go through the slots
+HELD_LINKS = 2_000_000  # links that such a task keeps to spare repeated ones
 PAGE = 1 << 13  # counters that are added up together
 MOST_COUNTED = (1 << 16) - 1
 FEW = 8  # sets that may hold a token without making it common
@@ -223,10 +225,21 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, np.diff(np.append(start, len(values)))
 
 
-def _met(table: pa.Table) -> pa.Table:
-    """Sets that share a mark, linked with the smallest set that has it.  A set
-    that meets several such sets is linked with the smallest of them, and so are
-    the others, which spares most links of large families."""
+def _fewest(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same sets as the given ones.  A set linked with
+    several smaller ones keeps the smallest, and so do the others, which spares
+    most links of large families."""
+    order = np.lexsort((v, u))
+    u, v = u[order], v[order]
+    del order
+    start, length = _runs(u)
+    least = np.repeat(v[start], length)
+    also = np.unique(np.stack((v, least))[:, v != least], axis=1)
+    return np.concatenate((u[start], also[0])), np.concatenate((v[start], also[1]))
+
+
+def _met(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sets that share a mark of the slot, linked with the smallest set that has it."""
     owner = table.column("prints").combine_chunks().flatten().to_numpy()
     whole = np.zeros((len(owner), 8), np.uint8)
     at = 0
@@ -244,15 +257,46 @@ def _met(table: pa.Table) -> pa.Table:
     del mark
     least = np.repeat(np.minimum.reduceat(owner, start), length) if len(start) else owner
     far = owner != least
-    u, v = owner[far], least[far]
-    del owner, least, far
-    order = np.lexsort((v, u))
-    u, v = u[order], v[order]
-    del order
-    start, length = _runs(u)
-    least = np.repeat(v[start], length)
-    also = np.unique(np.stack((v, least))[:, v != least], axis=1)
-    return pa.table({"u": np.concatenate((u[start], also[0])), "v": np.concatenate((v[start], also[1]))})
+    return _fewest(owner[far], least[far])
+
+
+def _slot_tables(batches):
+    """The rows of each slot as one table; they must come slot by slot."""
+    rows, slot = [], None
+    for batch in batches:
+        slots = batch.column(0).to_numpy()
+        for at, n in zip(*_runs(slots)):
+            if rows and slots[at] != slot:
+                yield pa.Table.from_batches(rows)
+                rows = []
+            slot = slots[at]
+            rows.append(batch.slice(at, n))
+    if rows:
+        yield pa.Table.from_batches(rows)
+
+
+def _met_in_slots(batches):
+    """The links of all slots of a task.  Sets of a family meet in most slots;
+    their link is kept and given once, not for every slot."""
+    u = v = np.zeros(0, np.int64)
+    for table in _slot_tables(batches):
+        more = _met(table)
+        u, v = _fewest(np.concatenate((u, more[0])), np.concatenate((v, more[1])))
+        if len(u) > HELD_LINKS:
+            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
+            u = v = np.zeros(0, np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
+
+
+def _sets_met(texts: DataFrame, part_marks, slots: int) -> DataFrame:
+    """Links ``u, v`` between the sets of ``texts`` that share a mark.
+
+    The number of slots grows with the marks, that of the tasks does not, so the
+    links of a set do not become more with the number of texts."""
+    tasks = min(slots, TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
+    packed = texts.select("text").mapInArrow(_packed_marks(part_marks, slots), "slot long, marks binary, prints array<long>")
+    dealt = packed.repartitionById(tasks, (F.col("slot") % tasks).cast("int")).sortWithinPartitions("slot")
+    return dealt.mapInArrow(_met_in_slots, "u long, v long")
 
 
 def _only(wanted: np.ndarray):
@@ -387,8 +431,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100)
     slots = max(1, math.ceil(4 * total * (den - num) / den / SLOT_MARKS), docs.sparkSession.sparkContext.defaultParallelism)
     common = common_tokens(one_each, k)
     part_marks = _part_marks(k, num, den, common)
-    met = one_each.select("text").mapInArrow(_packed_marks(part_marks, slots), "slot long, marks binary, prints array<long>").groupBy("slot").applyInArrow(_met, "u long, v long")
-    families = linked_components(met)
+    families = linked_components(_sets_met(one_each, part_marks, slots))
 
     fill = Window.partitionBy("component").orderBy("n", "node")
     members = saved(
